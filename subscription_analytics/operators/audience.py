@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import is_active_at, month_name, pct, ratio
+from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
 from subscription_analytics.operators.calendar import (
     month_end,
     month_index,
@@ -282,3 +283,139 @@ def tenure_to_inactivity(subscribers: DataFrame) -> DataFrame:
 def active_at(subscribers: DataFrame, day: str) -> DataFrame:
     """Subscriber rows active at ``day`` (signed up, last-active date null or later)."""
     return subscribers.where(is_active_at(F.lit(day).cast("date")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# each analysis's result independently of the Spark code above.
+
+TOTAL_USERS_SQL = """
+SELECT platform, CAST(count(DISTINCT user_id) AS BIGINT) AS total_users
+FROM subscribers GROUP BY platform
+"""
+
+MONTHLY_USER_GROWTH_SQL = f"""
+WITH m AS (
+  SELECT platform, CAST(month(subscription_date) AS INTEGER) AS month_number,
+         monthname(subscription_date) AS month_name, CAST(count(user_id) AS BIGINT) AS new_users
+  FROM subscribers GROUP BY ALL),
+l AS (
+  SELECT *, lag(new_users) OVER (PARTITION BY platform ORDER BY month_number NULLS FIRST) AS prev_month_users
+  FROM m)
+SELECT platform, month_number, month_name, new_users, prev_month_users,
+       {pct_sql("new_users - prev_month_users", "prev_month_users")} AS growth_pct
+FROM l
+"""
+
+USER_DEMOGRAPHICS_SQL = """
+SELECT platform, age_group, city_tier, subscription_plan, CAST(count(DISTINCT user_id) AS BIGINT) AS total_users
+FROM subscribers GROUP BY ALL
+"""
+
+
+def _share_sql(key: str) -> str:
+    return f"""
+WITH g AS (SELECT platform, {key}, count(DISTINCT user_id) AS users FROM subscribers GROUP BY ALL),
+t AS (SELECT platform, count(DISTINCT user_id) AS total FROM subscribers GROUP BY ALL)
+SELECT g.platform, g.{key}, CAST(g.users AS BIGINT) AS users, {pct_sql("g.users", "t.total")} AS share_pct
+FROM g JOIN t USING (platform)
+"""
+
+
+AGE_GROUP_SHARE_SQL = _share_sql("age_group")
+CITY_TIER_SHARE_SQL = _share_sql("city_tier")
+PLAN_MIX_SQL = _share_sql("subscription_plan")
+
+SIGNUPS_BY_YEAR_MONTH_SQL = f"""
+WITH d AS (
+  SELECT platform, year(subscription_date) * 12 + month(subscription_date) - 1 AS m, user_id
+  FROM subscribers WHERE subscription_date IS NOT NULL),
+span AS (SELECT platform, min(m) AS lo, max(m) AS hi FROM d GROUP BY platform),
+grid AS (SELECT platform, unnest(range(lo, hi + 1)) AS m FROM span),
+c AS (SELECT platform, m, count(user_id) AS n FROM d GROUP BY ALL),
+f AS (SELECT g.platform, g.m, coalesce(c.n, 0) AS new_users FROM grid g LEFT JOIN c USING (platform, m)),
+l AS (SELECT *, lag(new_users) OVER (PARTITION BY platform ORDER BY m) AS prev FROM f)
+SELECT platform, CAST(m // 12 AS INTEGER) AS year, CAST(m % 12 + 1 AS INTEGER) AS month_number,
+       CAST(new_users AS BIGINT) AS new_users, CAST(prev AS BIGINT) AS prev_month_users,
+       {pct_sql("new_users - prev", "prev")} AS growth_pct
+FROM l
+"""
+
+ROLLING_SIGNUPS_3M_SQL = """
+WITH k AS (
+  SELECT platform, year(subscription_date) * 12 + month(subscription_date) - 1 AS m
+  FROM subscribers WHERE user_id IS NOT NULL AND subscription_date IS NOT NULL),
+p AS (SELECT DISTINCT platform FROM k),
+g AS (SELECT platform, unnest(range(1, 13)) AS month_number FROM p)
+SELECT g.platform, CAST(g.month_number AS INTEGER) AS month_number,
+       CAST(count(CASE WHEN k.m = 2024 * 12 + g.month_number - 1 THEN 1 END) AS BIGINT) AS new_users,
+       CAST(count(k.m) AS BIGINT) AS rolling_3m
+FROM g LEFT JOIN k ON k.platform = g.platform
+  AND k.m BETWEEN 2024 * 12 + g.month_number - 3 AND 2024 * 12 + g.month_number - 1
+GROUP BY ALL
+"""
+
+_MONTH_ENDS_2024 = "SELECT last_day(make_date(2024, i, 1)) AS month_end FROM range(1, 12) t(i)"
+
+CUMULATIVE_USER_BASE_SQL = f"""
+WITH ends AS ({_MONTH_ENDS_2024}),
+p AS (SELECT DISTINCT platform FROM subscribers)
+SELECT p.platform, CAST(ends.month_end AS DATE) AS month_end,
+       CAST(count(DISTINCT s.user_id) AS BIGINT) AS users_to_date
+FROM p CROSS JOIN ends
+LEFT JOIN subscribers s ON s.platform = p.platform AND s.subscription_date <= ends.month_end
+GROUP BY ALL
+"""
+
+MONTHLY_ACTIVE_BASE_SQL = f"""
+WITH ends AS ({_MONTH_ENDS_2024}),
+p AS (SELECT DISTINCT platform FROM subscribers),
+c AS (
+  SELECT p.platform, ends.month_end,
+         count(DISTINCT CASE WHEN s.last_active_date IS NULL OR s.last_active_date > ends.month_end
+                             THEN s.user_id END) AS active_users,
+         count(DISTINCT s.user_id) AS signed_up_users
+  FROM p CROSS JOIN ends
+  LEFT JOIN subscribers s ON s.platform = p.platform AND s.subscription_date <= ends.month_end
+  GROUP BY ALL)
+SELECT platform, CAST(month_end AS DATE) AS month_end, CAST(active_users AS BIGINT) AS active_users,
+       CAST(signed_up_users AS BIGINT) AS signed_up_users, {pct_sql("active_users", "signed_up_users")} AS active_pct
+FROM c
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH c AS (
+  SELECT platform, user_id, subscription_date, last_active_date, month(subscription_date) AS cm
+  FROM subscribers WHERE year(subscription_date) = 2024 AND month(subscription_date) <= 11),
+cu AS (SELECT platform, cm, count(DISTINCT user_id) AS cohort_users FROM c GROUP BY ALL
+       HAVING count(DISTINCT user_id) > 0),
+g AS (SELECT platform, cm, cohort_users, unnest(range(0, 12 - cm)) AS k FROM cu),
+r AS (
+  SELECT g.platform, g.cm, g.k, g.cohort_users,
+         count(DISTINCT CASE WHEN c.subscription_date <= last_day(make_date(2024, g.cm + g.k, 1))
+                              AND (c.last_active_date IS NULL
+                                   OR c.last_active_date > last_day(make_date(2024, g.cm + g.k, 1)))
+                             THEN c.user_id END) AS retained
+  FROM g JOIN c ON c.platform = g.platform AND c.cm = g.cm GROUP BY ALL)
+SELECT platform, CAST(cm AS INTEGER) AS cohort_month, CAST(k AS INTEGER) AS months_since,
+       CAST(cohort_users AS BIGINT) AS cohort_users, CAST(retained AS BIGINT) AS retained_users,
+       {pct_sql("retained", "cohort_users")} AS retention_pct
+FROM r
+"""
+
+MONTHLY_INACTIVATIONS_SQL = """
+SELECT platform, subscription_plan, CAST(month(last_active_date) AS INTEGER) AS month_number,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS inactivated_users
+FROM subscribers WHERE year(last_active_date) = 2024 GROUP BY ALL
+"""
+
+TENURE_TO_INACTIVITY_SQL = f"""
+WITH d AS (
+  SELECT platform, subscription_plan, CAST(last_active_date - subscription_date AS BIGINT) AS days
+  FROM subscribers
+  WHERE subscription_date IS NOT NULL AND last_active_date IS NOT NULL
+    AND last_active_date >= subscription_date)
+SELECT platform, subscription_plan, CAST(count(*) AS BIGINT) AS inactive_rows,
+       CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days,
+       {ratio_sql("sum(days)", "count(*)")} AS avg_days
+FROM d GROUP BY ALL
+"""

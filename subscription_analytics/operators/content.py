@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+
 def content_library(contents: DataFrame) -> DataFrame:
     """Distinct titles per platform, language and content type."""
     keys = ["platform", "language", "content_type"]
@@ -47,3 +48,27 @@ def catalogue_conflicts(contents: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("listings"))
             .where((F.col("languages") >= 2) | (F.col("content_types") >= 2))
             .orderBy("platform", "content_id"))
+
+
+# Reference SQL (DuckDB) stating each analysis's result independently of the Spark code.
+
+CONTENT_LIBRARY_SQL = """
+SELECT platform, language, content_type, CAST(count(DISTINCT content_id) AS BIGINT) AS total_content
+FROM contents GROUP BY ALL
+"""
+
+CONTENT_LIBRARY_PIVOT_SQL = """
+SELECT language, content_type,
+       CAST(count(DISTINCT CASE WHEN platform = 'platform_a' THEN content_id END) AS BIGINT) AS platform_a_titles,
+       CAST(count(DISTINCT CASE WHEN platform = 'platform_b' THEN content_id END) AS BIGINT) AS platform_b_titles,
+       CAST(count(DISTINCT CASE WHEN platform = 'platform_a' THEN content_id END)
+            + count(DISTINCT CASE WHEN platform = 'platform_b' THEN content_id END) AS BIGINT) AS combined_titles
+FROM contents WHERE platform IN ('platform_a', 'platform_b') GROUP BY ALL
+"""
+
+CATALOGUE_CONFLICTS_SQL = """
+SELECT platform, content_id, CAST(count(DISTINCT language) AS BIGINT) AS languages,
+       CAST(count(DISTINCT content_type) AS BIGINT) AS content_types, CAST(count(*) AS BIGINT) AS listings
+FROM contents WHERE content_id IS NOT NULL GROUP BY ALL
+HAVING count(DISTINCT language) >= 2 OR count(DISTINCT content_type) >= 2
+"""

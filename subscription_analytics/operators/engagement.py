@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import activity_status, hours, pct, ratio
+from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
 
 
 def _viewing_per_user(views: DataFrame, *extra: str) -> DataFrame:
@@ -185,3 +186,94 @@ def orphan_viewing(subscribers: DataFrame, views: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("orphan_users"),
                  F.sum("mins").alias("orphan_mins"))
             .orderBy("platform"))
+
+
+# Reference SQL (DuckDB) stating each analysis's result independently of the Spark code:
+# it joins the raw rows, where the Spark code reduces before joining.
+
+ACTIVITY_RATES_SQL = f"""
+SELECT platform, subscription_plan, age_group,
+       {pct_sql("count_if(last_active_date IS NULL)", "count(*)")} AS active_rate_pct,
+       {pct_sql("count_if(last_active_date IS NOT NULL)", "count(*)")} AS inactive_rate_pct
+FROM subscribers GROUP BY ALL
+"""
+
+WATCH_TIME_SQL = f"""
+SELECT c.platform, s.city_tier, c.device_type,
+       {ratio_sql("sum(c.total_watch_time_mins)", "count(DISTINCT c.user_id) * 60")} AS avg_watch_time_hours
+FROM content_consumption c JOIN subscribers s ON c.platform = s.platform AND c.user_id = s.user_id
+GROUP BY ALL
+"""
+
+DEVICE_WATCH_TOTALS_SQL = f"""
+SELECT c.platform, c.device_type, CAST(count(DISTINCT c.user_id) AS BIGINT) AS viewers,
+       {ratio_sql("sum(c.total_watch_time_mins)", "60")} AS total_watch_hours
+FROM content_consumption c JOIN subscribers s ON c.platform = s.platform AND c.user_id = s.user_id
+GROUP BY ALL
+"""
+
+WATCH_TIME_BY_PLAN_SQL = f"""
+SELECT c.platform, s.subscription_plan, CAST(count(DISTINCT c.user_id) AS BIGINT) AS viewers,
+       {ratio_sql("sum(c.total_watch_time_mins)", "count(DISTINCT c.user_id) * 60")} AS avg_watch_time_hours
+FROM content_consumption c JOIN subscribers s ON c.platform = s.platform AND c.user_id = s.user_id
+GROUP BY ALL
+"""
+
+_STATUS = "CASE WHEN s.last_active_date IS NULL THEN 'Active' ELSE 'Inactive' END"
+
+INACTIVITY_WATCH_TIME_SQL = f"""
+SELECT s.platform, {_STATUS} AS user_status, s.subscription_plan, s.age_group,
+       {pct_sql(f"count(DISTINCT CASE WHEN {_STATUS} = 'Inactive' THEN s.user_id END)",
+                "count(DISTINCT s.user_id)")} AS inactivity_rate_pct,
+       {ratio_sql("sum(c.total_watch_time_mins)", "count(DISTINCT s.user_id) * 60")} AS avg_watch_time_hours
+FROM subscribers s LEFT JOIN content_consumption c ON s.platform = c.platform AND s.user_id = c.user_id
+GROUP BY ALL
+"""
+
+ENGAGEMENT_GAP_SQL = f"""
+WITH j AS (
+  SELECT s.platform, s.last_active_date IS NULL AS active, s.user_id, c.total_watch_time_mins AS mins
+  FROM subscribers s LEFT JOIN content_consumption c ON s.platform = c.platform AND s.user_id = c.user_id),
+a AS (
+  SELECT platform,
+         coalesce(sum(CASE WHEN active THEN mins END), 0) AS am,
+         coalesce(sum(CASE WHEN NOT active THEN mins END), 0) AS im,
+         count(DISTINCT CASE WHEN active THEN user_id END) AS au,
+         count(DISTINCT CASE WHEN NOT active THEN user_id END) AS iu
+  FROM j GROUP BY platform)
+SELECT platform, {ratio_sql("am", "au * 60")} AS active_hours, {ratio_sql("im", "iu * 60")} AS inactive_hours,
+       {ratio_sql("am * iu", "im * au")} AS watch_ratio
+FROM a
+"""
+
+
+def _inactivity_by_sql(key: str) -> str:
+    return f"""
+SELECT platform, {key}, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT CASE WHEN last_active_date IS NOT NULL THEN user_id END) AS BIGINT) AS inactive_users,
+       {pct_sql("count(DISTINCT CASE WHEN last_active_date IS NOT NULL THEN user_id END)",
+                "count(DISTINCT user_id)")} AS inactivity_rate_pct
+FROM subscribers GROUP BY ALL
+"""
+
+
+INACTIVITY_BY_PLAN_SQL = _inactivity_by_sql("subscription_plan")
+INACTIVITY_BY_AGE_SQL = _inactivity_by_sql("age_group")
+
+NON_VIEWERS_SQL = """
+SELECT s.platform, s.user_id, CAST(count(*) AS BIGINT) AS subscriber_rows,
+       bool_or(s.last_active_date IS NOT NULL) AS any_inactive
+FROM subscribers s
+WHERE s.user_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM content_consumption c WHERE c.platform = s.platform AND c.user_id = s.user_id)
+GROUP BY ALL
+"""
+
+ORPHAN_VIEWING_SQL = """
+SELECT c.platform, CAST(count(*) AS BIGINT) AS orphan_rows, CAST(count(DISTINCT c.user_id) AS BIGINT) AS orphan_users,
+       CAST(sum(c.total_watch_time_mins) AS BIGINT) AS orphan_mins
+FROM content_consumption c
+WHERE c.user_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM subscribers s WHERE s.platform = c.platform AND s.user_id = c.user_id)
+GROUP BY ALL
+"""

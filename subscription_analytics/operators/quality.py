@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.functions import utc_date
 from subscription_analytics.plans.catalogue import PlanCatalogue
+from subscription_analytics.sources.tables import SCHEMAS
 
 
 def _rules(catalogue_level: str) -> list[tuple[str, F.Column]]:
@@ -88,3 +89,45 @@ def load_lag_report(subscribers: DataFrame, late_after_days: int = 30) -> DataFr
                  F.count_if(F.col("lag_days") > late_after_days).alias("late_rows"),
                  F.max("lag_days").cast("int").alias("max_lag_days"))
             .orderBy("platform", "load_month"))
+
+
+# Reference SQL (DuckDB) stating each report's result independently of the Spark code.
+
+SUBSCRIBER_VALIDATION_SQL = """
+WITH v AS (
+  SELECT s.platform, 'null_user_id' AS rule, s.user_id FROM subscribers s WHERE s.user_id IS NULL
+  UNION ALL
+  SELECT s.platform, 'null_subscription_date', s.user_id FROM subscribers s WHERE s.subscription_date IS NULL
+  UNION ALL
+  SELECT s.platform, 'unknown_plan', s.user_id FROM subscribers s
+  WHERE NOT EXISTS (SELECT 1 FROM plan_catalogue p WHERE p.platform = s.platform AND p.plan = s.subscription_plan)
+  UNION ALL
+  SELECT s.platform, 'change_before_signup', s.user_id FROM subscribers s
+  WHERE s.plan_change_date < s.subscription_date
+  UNION ALL
+  SELECT s.platform, 'inactive_before_signup', s.user_id FROM subscribers s
+  WHERE s.last_active_date < s.subscription_date
+  UNION ALL
+  SELECT s.platform, 'change_without_plan', s.user_id FROM subscribers s
+  WHERE s.plan_change_date IS NOT NULL AND s.new_subscription_plan IS NULL)
+SELECT platform, rule, CAST(count(*) AS BIGINT) AS violations, CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM v GROUP BY ALL
+"""
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+       CAST(count(*) AS BIGINT) AS row_count, CAST(count(*) - count("{column}") AS BIGINT) AS nulls,
+       CAST(count(DISTINCT "{column}") AS BIGINT) AS distinct_values,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS repeated_rows
+FROM {table}"""
+    for table, schema in SCHEMAS.items() for column in schema.fieldNames())
+
+LOAD_LAG_REPORT_SQL = """
+WITH d AS (
+  SELECT platform, CAST(timezone('UTC', loaded_at) AS DATE) AS load_day, subscription_date
+  FROM subscribers WHERE subscription_date IS NOT NULL)
+SELECT platform, CAST(date_trunc('month', load_day) AS DATE) AS load_month, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count_if(load_day - subscription_date > 30) AS BIGINT) AS late_rows,
+       CAST(max(load_day - subscription_date) AS INTEGER) AS max_lag_days
+FROM d GROUP BY ALL
+"""

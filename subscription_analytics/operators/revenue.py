@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import completed_months, pct, ratio
+from subscription_analytics.functions.sqltext import months_sql, pct_sql, ratio_sql
 from subscription_analytics.operators.calendar import (
     month_end,
     month_index,
@@ -262,3 +263,135 @@ def merger_kpi_summary(subscribers: DataFrame, views: DataFrame, catalogue: Plan
                         ratio(F.col("mins"), F.lit(60)).alias("watch_hours"),
                         pct(F.col("paid_users"), F.col("users")).alias("paid_pct"))
             .orderBy(F.col("platform") == combined_label, "platform"))
+
+
+# Reference SQL (DuckDB) stating each analysis's result independently of the Spark code.
+
+_PAID = "subscription_plan IN ('Basic', 'Premium', 'VIP')"
+_PRICED = """
+SELECT s.*, coalesce(p.price, 0) AS price
+FROM subscribers s LEFT JOIN plan_catalogue p ON s.platform = p.platform AND s.subscription_plan = p.plan
+"""
+
+PAID_USER_DISTRIBUTION_SQL = f"""
+SELECT platform, city_tier, age_group,
+       {pct_sql(f"count(DISTINCT CASE WHEN {_PAID} THEN user_id END)", "count(DISTINCT user_id)")} AS paid_user_pct,
+       {pct_sql("count(DISTINCT CASE WHEN subscription_plan = 'Premium' THEN user_id END)",
+                "count(DISTINCT user_id)")} AS premium_user_pct
+FROM subscribers GROUP BY ALL
+"""
+
+MONETIZATION_SUMMARY_SQL = f"""
+SELECT platform, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       {pct_sql(f"count(DISTINCT CASE WHEN {_PAID} THEN user_id END)", "count(DISTINCT user_id)")} AS paid_user_pct,
+       {pct_sql("count(DISTINCT CASE WHEN subscription_plan = 'Free' THEN user_id END)",
+                "count(DISTINCT user_id)")} AS free_user_pct
+FROM subscribers GROUP BY ALL
+"""
+
+TOTAL_REVENUE_SQL = f"""
+SELECT platform, CAST(sum(price) AS BIGINT) AS total_revenue FROM ({_PRICED}) GROUP BY platform
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT platform, CAST(month(subscription_date) AS INTEGER) AS month_number, monthname(subscription_date) AS month_name,
+       CAST(sum(price) AS BIGINT) AS monthly_revenue
+FROM ({_PRICED}) WHERE year(subscription_date) = 2024 GROUP BY ALL
+"""
+
+REVENUE_PER_USER_SQL = f"""
+SELECT platform, CAST(sum(price) AS BIGINT) AS total_revenue, CAST(count(DISTINCT user_id) AS BIGINT) AS total_users,
+       {ratio_sql("sum(price)", "count(DISTINCT user_id)")} AS revenue_per_user
+FROM ({_PRICED}) GROUP BY platform
+"""
+
+REVENUE_BY_SEGMENT_SQL = f"""
+WITH g AS (
+  SELECT platform, city_tier, age_group, sum(price) AS revenue, count(DISTINCT user_id) AS users
+  FROM ({_PRICED}) GROUP BY ALL)
+SELECT platform, city_tier, age_group, CAST(revenue AS BIGINT) AS revenue, CAST(users AS BIGINT) AS users,
+       {pct_sql("revenue", "sum(revenue) OVER (PARTITION BY platform)")} AS revenue_share_pct
+FROM g
+"""
+
+REVENUE_AT_RISK_SQL = f"""
+WITH g AS (
+  SELECT platform, subscription_plan,
+         count(DISTINCT CASE WHEN last_active_date IS NOT NULL THEN user_id END) AS inactive_users,
+         coalesce(sum(CASE WHEN last_active_date IS NOT NULL THEN price END), 0) AS at_risk,
+         sum(price) AS revenue
+  FROM ({_PRICED}) GROUP BY ALL)
+SELECT platform, subscription_plan, CAST(inactive_users AS BIGINT) AS inactive_users,
+       CAST(at_risk AS BIGINT) AS revenue_at_risk,
+       {pct_sql("at_risk", "sum(revenue) OVER (PARTITION BY platform)")} AS risk_share_pct
+FROM g
+"""
+
+PLAN_REVENUE_RANK_SQL = f"""
+WITH g AS (SELECT platform, subscription_plan, sum(price) AS revenue FROM ({_PRICED}) GROUP BY ALL)
+SELECT platform, subscription_plan, CAST(revenue AS BIGINT) AS revenue,
+       CAST(dense_rank() OVER (PARTITION BY platform ORDER BY revenue DESC) AS INTEGER) AS revenue_rank
+FROM g
+"""
+
+_TWO_PRICES = """
+SELECT s.*, coalesce(o.price, 0) AS old_price, coalesce(n.price, 0) AS new_price
+FROM subscribers s
+LEFT JOIN plan_catalogue o ON s.platform = o.platform AND s.subscription_plan = o.plan
+LEFT JOIN plan_catalogue n ON s.platform = n.platform AND s.new_subscription_plan = n.plan
+"""
+
+TENURE_REVENUE_SQL = f"""
+WITH r AS (
+  SELECT *,
+         CASE WHEN last_active_date IS NULL OR last_active_date > DATE '2024-11-30'
+              THEN DATE '2024-11-30' ELSE last_active_date END AS stop,
+         new_subscription_plan IS NOT NULL AND plan_change_date IS NOT NULL AS changed,
+         CASE WHEN subscription_date > DATE '2024-01-01' THEN subscription_date ELSE DATE '2024-01-01' END AS old_start,
+         CASE WHEN plan_change_date > DATE '2024-01-01' THEN plan_change_date ELSE DATE '2024-01-01' END AS new_start
+  FROM ({_TWO_PRICES})),
+e AS (
+  SELECT *, CASE WHEN changed AND plan_change_date < stop THEN plan_change_date ELSE stop END AS old_end FROM r)
+SELECT platform, CAST(sum(CASE WHEN subscription_date IS NULL THEN 0 ELSE
+         {months_sql("old_start", "old_end")} * old_price
+         + CASE WHEN changed THEN {months_sql("new_start", "stop")} * new_price ELSE 0 END END) AS BIGINT)
+       AS tenure_revenue
+FROM e GROUP BY platform
+"""
+
+MONTHLY_RECURRING_REVENUE_SQL = """
+WITH ends AS (SELECT last_day(make_date(2024, i, 1)) AS month_end FROM range(1, 12) t(i)),
+p AS (SELECT DISTINCT platform FROM subscribers),
+r AS (""" + _TWO_PRICES + """)
+SELECT p.platform, CAST(ends.month_end AS DATE) AS month_end, CAST(count(r.platform) AS BIGINT) AS active_rows,
+       CAST(coalesce(sum(CASE WHEN r.new_subscription_plan IS NOT NULL AND r.plan_change_date IS NOT NULL
+                                   AND r.plan_change_date <= ends.month_end
+                              THEN r.new_price ELSE r.old_price END), 0) AS BIGINT) AS mrr
+FROM p CROSS JOIN ends
+LEFT JOIN r ON r.platform = p.platform AND r.subscription_date <= ends.month_end
+  AND (r.last_active_date IS NULL OR r.last_active_date > ends.month_end)
+GROUP BY ALL
+"""
+
+MERGER_KPI_SUMMARY_SQL = f"""
+WITH u AS (
+  SELECT platform, count(DISTINCT user_id) AS users,
+         count(DISTINCT CASE WHEN {_PAID} THEN user_id END) AS paid_users
+  FROM subscribers GROUP BY platform),
+rv AS (SELECT platform, sum(price) AS revenue FROM ({_PRICED}) GROUP BY platform),
+m AS (
+  SELECT c.platform, sum(c.total_watch_time_mins) AS mins FROM content_consumption c
+  WHERE EXISTS (SELECT 1 FROM subscribers s WHERE s.platform = c.platform AND s.user_id = c.user_id)
+  GROUP BY c.platform),
+pp AS (
+  SELECT rv.platform, coalesce(u.users, 0) AS users, coalesce(u.paid_users, 0) AS paid_users, rv.revenue, m.mins
+  FROM rv LEFT JOIN u USING (platform) LEFT JOIN m USING (platform)),
+allp AS (
+  SELECT platform, users, paid_users, revenue, mins FROM pp
+  UNION ALL
+  SELECT 'combined', sum(users), sum(paid_users), sum(revenue), sum(mins) FROM pp)
+SELECT platform, CAST(users AS BIGINT) AS users, CAST(paid_users AS BIGINT) AS paid_users,
+       CAST(revenue AS BIGINT) AS revenue, {ratio_sql("mins", "60")} AS watch_hours,
+       {pct_sql("paid_users", "users")} AS paid_pct
+FROM allp
+"""

@@ -81,3 +81,20 @@ def upsert_current_state(updates: DataFrame, target: str, buckets: int = DEFAULT
     (merged.repartition("platform", "bucket").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("platform", "bucket").parquet(target))
+
+
+# Reference SQL (DuckDB): the latest record of each (platform, user_id), ties
+# broken by the remaining columns in table order, a null lowest.
+SUBSCRIBER_CURRENT_STATE_SQL = """
+SELECT user_id, platform, age_group, city_tier, subscription_date, subscription_plan, new_subscription_plan,
+       plan_change_date, last_active_date, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY platform, user_id
+    ORDER BY loaded_at DESC NULLS LAST, age_group DESC NULLS LAST, city_tier DESC NULLS LAST,
+             subscription_date DESC NULLS LAST, subscription_plan DESC NULLS LAST,
+             new_subscription_plan DESC NULLS LAST, plan_change_date DESC NULLS LAST,
+             last_active_date DESC NULLS LAST) AS rn
+  FROM subscribers WHERE platform IS NOT NULL AND user_id IS NOT NULL)
+WHERE rn = 1
+"""

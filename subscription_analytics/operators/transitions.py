@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import pct
+from subscription_analytics.functions.sqltext import pct_sql
 from subscription_analytics.operators.markov import STATIONARY_SCHEMA, long_run_share
 from subscription_analytics.plans.catalogue import PlanCatalogue, classify_plan_changes
 
@@ -181,3 +182,104 @@ def plan_stationary_share(subscribers: DataFrame, catalogue: PlanCatalogue) -> D
     return (counts.unionByName(listed).groupBy("platform")
             .applyInPandas(long_run_share, STATIONARY_SCHEMA)
             .orderBy("platform", "plan"))
+
+
+# Reference SQL (DuckDB) stating each analysis's result independently of the Spark code.
+
+_LEVELS = """
+SELECT s.*, o.level AS old_level, n.level AS new_level,
+       CASE WHEN s.new_subscription_plan IS NULL THEN 'none'
+            WHEN o.level IS NULL OR n.level IS NULL THEN 'unranked'
+            WHEN n.level > o.level THEN 'upgrade'
+            WHEN n.level < o.level THEN 'downgrade'
+            ELSE 'same' END AS change_kind
+FROM subscribers s
+LEFT JOIN plan_catalogue o ON s.platform = o.platform AND s.subscription_plan = o.plan
+LEFT JOIN plan_catalogue n ON s.platform = n.platform AND s.new_subscription_plan = n.plan
+"""
+
+DOWNGRADE_TRENDS_SQL = f"""
+WITH k AS (SELECT * FROM ({_LEVELS}) WHERE new_subscription_plan IS NOT NULL AND old_level IS NOT NULL)
+SELECT platform,
+       CAST(count(DISTINCT CASE WHEN new_level < old_level THEN user_id END) AS BIGINT) AS total_downgrade_count,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS total_users,
+       {pct_sql("count(DISTINCT CASE WHEN new_level < old_level THEN user_id END)",
+                "count(DISTINCT user_id)")} AS downgrade_pct
+FROM k GROUP BY platform
+"""
+
+
+def _paths_sql(cmp: str, path: str, count: str, share: str) -> str:
+    return f"""
+WITH k AS (
+  SELECT platform, subscription_plan || ' → ' || new_subscription_plan AS {path}, user_id
+  FROM ({_LEVELS}) WHERE new_level {cmp} old_level),
+g AS (SELECT platform, {path}, count(DISTINCT user_id) AS n FROM k GROUP BY ALL)
+SELECT platform, {path}, CAST(n AS BIGINT) AS {count},
+       {pct_sql("n", "sum(n) OVER (PARTITION BY platform)")} AS {share}
+FROM g
+"""
+
+
+UPGRADE_PATTERNS_SQL = _paths_sql(">", "upgrade_path", "upgrade_count", "pct_of_platform_upgrades")
+DOWNGRADE_PATHS_SQL = _paths_sql("<", "downgrade_path", "downgrade_count", "pct_of_platform_downgrades")
+
+PLAN_CHANGE_CLASSIFICATION_SQL = f"""
+SELECT platform, user_id, subscription_plan, new_subscription_plan, CAST(old_level AS INTEGER) AS old_level,
+       CAST(new_level AS INTEGER) AS new_level, change_kind
+FROM ({_LEVELS})
+"""
+
+PLAN_TRANSITION_MATRIX_SQL = f"""
+WITH k AS (SELECT * FROM ({_LEVELS}) WHERE new_subscription_plan IS NOT NULL),
+t AS (SELECT platform, count(DISTINCT user_id) AS changers FROM k GROUP BY platform),
+g AS (
+  SELECT platform, subscription_plan AS from_plan, new_subscription_plan AS to_plan, change_kind AS direction,
+         count(DISTINCT user_id) AS users
+  FROM k GROUP BY ALL)
+SELECT g.platform, from_plan, to_plan, direction, CAST(users AS BIGINT) AS users,
+       {pct_sql("users", "changers")} AS share_pct
+FROM g JOIN t USING (platform)
+"""
+
+MONTHLY_PLAN_CHANGES_SQL = """
+WITH k AS (
+  SELECT * FROM (""" + _LEVELS + """)
+  WHERE new_subscription_plan IS NOT NULL AND year(plan_change_date) = 2024),
+g AS (
+  SELECT platform, CAST(month(plan_change_date) AS INTEGER) AS month_number,
+         count(DISTINCT user_id) AS changers,
+         count(DISTINCT CASE WHEN change_kind = 'upgrade' THEN user_id END) AS upgrades,
+         count(DISTINCT CASE WHEN change_kind = 'downgrade' THEN user_id END) AS downgrades
+  FROM k GROUP BY ALL)
+SELECT platform, month_number, CAST(changers AS BIGINT) AS changers, CAST(upgrades AS BIGINT) AS upgrades,
+       CAST(downgrades AS BIGINT) AS downgrades, CAST(upgrades - downgrades AS BIGINT) AS net_upgrades
+FROM g
+"""
+
+PAID_CONVERSION_BY_SIGNUP_MONTH_SQL = f"""
+WITH k AS (SELECT * FROM ({_LEVELS}) WHERE year(subscription_date) = 2024),
+g AS (
+  SELECT platform, CAST(month(subscription_date) AS INTEGER) AS month_number, count(DISTINCT user_id) AS users,
+         count(DISTINCT CASE WHEN change_kind = 'upgrade' THEN user_id END) AS upgraded
+  FROM k GROUP BY ALL)
+SELECT platform, month_number, CAST(users AS BIGINT) AS users, CAST(upgraded AS BIGINT) AS upgraded_users,
+       {pct_sql("upgraded", "users")} AS conversion_pct
+FROM g
+"""
+
+UPGRADE_REVENUE_UPLIFT_SQL = """
+WITH k AS (
+  SELECT s.platform, s.user_id, coalesce(n.price, 0) - coalesce(o.price, 0) AS delta
+  FROM subscribers s
+  LEFT JOIN plan_catalogue o ON s.platform = o.platform AND s.subscription_plan = o.plan
+  LEFT JOIN plan_catalogue n ON s.platform = n.platform AND s.new_subscription_plan = n.plan
+  WHERE s.new_subscription_plan IS NOT NULL)
+SELECT platform, CAST(count(*) AS BIGINT) AS changed_rows,
+       CAST(count(DISTINCT CASE WHEN delta > 0 THEN user_id END) AS BIGINT) AS gaining_users,
+       CAST(count(DISTINCT CASE WHEN delta < 0 THEN user_id END) AS BIGINT) AS losing_users,
+       CAST(coalesce(sum(CASE WHEN delta > 0 THEN delta END), 0) AS BIGINT) AS price_gain,
+       CAST(coalesce(sum(CASE WHEN delta < 0 THEN -delta END), 0) AS BIGINT) AS price_loss,
+       CAST(sum(delta) AS BIGINT) AS net_price_change
+FROM k GROUP BY platform
+"""

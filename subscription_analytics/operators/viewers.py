@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import pct
+from subscription_analytics.functions.sqltext import pct_sql
 from subscription_analytics.operators.ranking import number_within
 
 
@@ -133,3 +134,81 @@ def approx_viewer_minutes_quantiles(views: DataFrame, quantiles: tuple[float, ..
     return (sketched.select("platform", F.posexplode("_values").alias("_i", "value"))
             .select("platform", qs[F.col("_i")].alias("q"), F.col("value").cast("long").alias("value"))
             .orderBy("platform", "q"))
+
+
+# Reference SQL (DuckDB) stating each analysis's result independently of the Spark code.
+
+_VIEWER_TOTALS = """
+SELECT platform, user_id, count(*) AS view_rows, coalesce(sum(total_watch_time_mins), 0) AS total_mins,
+       count(DISTINCT device_type) AS devices
+FROM content_consumption WHERE user_id IS NOT NULL GROUP BY ALL
+"""
+
+USER_WATCH_TOTALS_SQL = f"""
+SELECT platform, user_id, CAST(view_rows AS BIGINT) AS view_rows, CAST(total_mins AS BIGINT) AS total_mins,
+       CAST(devices AS BIGINT) AS devices
+FROM ({_VIEWER_TOTALS})
+"""
+
+TOP_WATCHERS_SQL = f"""
+WITH r AS (
+  SELECT platform, user_id, total_mins,
+         row_number() OVER (PARTITION BY platform ORDER BY total_mins DESC, user_id ASC) AS rn
+  FROM ({_VIEWER_TOTALS}))
+SELECT platform, CAST(rn AS INTEGER) AS watcher_rank, user_id, CAST(total_mins AS BIGINT) AS total_mins
+FROM r WHERE rn <= 10
+"""
+
+PRIMARY_DEVICE_SQL = f"""
+WITH d AS (
+  SELECT platform, user_id, device_type, coalesce(sum(total_watch_time_mins), 0) AS mins
+  FROM content_consumption WHERE user_id IS NOT NULL AND device_type IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY platform, user_id ORDER BY mins DESC, device_type ASC) AS rn,
+         sum(mins) OVER (PARTITION BY platform, user_id) AS all_mins
+  FROM d)
+SELECT platform, user_id, device_type AS primary_device, CAST(mins AS BIGINT) AS device_mins,
+       {pct_sql("mins", "all_mins")} AS share_pct
+FROM r WHERE rn = 1
+"""
+
+MULTI_DEVICE_USERS_SQL = f"""
+WITH v AS ({_VIEWER_TOTALS})
+SELECT platform, CAST(count(*) AS BIGINT) AS viewers,
+       CAST(count_if(devices >= 2) AS BIGINT) AS multi_device_viewers,
+       {pct_sql("count_if(devices >= 2)", "count(*)")} AS multi_device_pct
+FROM v GROUP BY platform
+"""
+
+HEAVY_USER_SHARE_SQL = f"""
+WITH v AS ({_VIEWER_TOTALS}),
+r AS (
+  SELECT platform, total_mins,
+         row_number() OVER (PARTITION BY platform ORDER BY total_mins DESC, user_id ASC) AS rn,
+         count(*) OVER (PARTITION BY platform) AS n
+  FROM v),
+a AS (
+  SELECT platform, max(n) AS viewers, CAST(ceil(max(n) / 100.0) AS BIGINT) AS top_viewers,
+         sum(CASE WHEN rn <= ceil(n / 100.0) THEN total_mins ELSE 0 END) AS top_mins, sum(total_mins) AS all_mins
+  FROM r GROUP BY platform)
+SELECT platform, CAST(viewers AS BIGINT) AS viewers, top_viewers, CAST(top_mins AS BIGINT) AS top_mins,
+       CAST(all_mins AS BIGINT) AS all_mins, {pct_sql("top_mins", "all_mins")} AS top_share_pct
+FROM a
+"""
+
+WATCH_TIME_DECILES_SQL = f"""
+WITH v AS ({_VIEWER_TOTALS}),
+r AS (
+  SELECT platform, total_mins,
+         row_number() OVER (PARTITION BY platform ORDER BY total_mins ASC, user_id ASC) AS pos,
+         count(*) OVER (PARTITION BY platform) AS n
+  FROM v),
+b AS (
+  SELECT platform, CAST((pos - 1) * 10 // n + 1 AS INTEGER) AS band, count(*) AS viewers,
+         min(total_mins) AS min_mins, max(total_mins) AS max_mins, sum(total_mins) AS total_mins
+  FROM r GROUP BY ALL)
+SELECT platform, band, CAST(viewers AS BIGINT) AS viewers, CAST(min_mins AS BIGINT) AS min_mins,
+       CAST(max_mins AS BIGINT) AS max_mins, CAST(total_mins AS BIGINT) AS total_mins,
+       {pct_sql("total_mins", "sum(total_mins) OVER (PARTITION BY platform)")} AS share_of_minutes_pct
+FROM b
+"""

@@ -73,3 +73,11 @@ def load_plan_catalogue(spark: SparkSession, data_dir: str, target: str) -> Data
     catalogue = PlanCatalogue.validated(read_table(spark, data_dir, "plan_catalogue"))
     catalogue.table.coalesce(1).write.mode("overwrite").parquet(target)
     return spark.read.schema(SCHEMAS["plan_catalogue"]).parquet(target)
+
+
+# Reference SQL (DuckDB) for the curated tables: every keyed row, unchanged.
+LOAD_SUBSCRIBERS_SQL = "SELECT * FROM subscribers WHERE user_id IS NOT NULL AND platform IS NOT NULL"
+LOAD_CONTENT_CONSUMPTION_SQL = (
+    "SELECT * FROM content_consumption WHERE user_id IS NOT NULL AND platform IS NOT NULL")
+LOAD_CONTENTS_SQL = "SELECT * FROM contents WHERE content_id IS NOT NULL AND platform IS NOT NULL"
+LOAD_PLAN_CATALOGUE_SQL = "SELECT DISTINCT platform, plan, level, price FROM plan_catalogue"

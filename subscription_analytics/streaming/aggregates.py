@@ -91,3 +91,23 @@ def start_daily_view_volume(spark: SparkSession, feed_dir: str, results: str, ch
               .option("path", results).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# Reference SQL (DuckDB) for the final result of each keyed aggregate once the
+# whole feed has been read.
+STREAM_SIGNUP_COUNTS_SQL = """
+SELECT platform, CAST(year(subscription_date) AS INTEGER) AS year,
+       CAST(month(subscription_date) AS INTEGER) AS month_number, CAST(count(*) AS BIGINT) AS new_users
+FROM subscribers WHERE user_id IS NOT NULL AND subscription_date IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_DEVICE_MINUTES_SQL = """
+SELECT platform, device_type, CAST(count(*) AS BIGINT) AS view_rows,
+       CAST(sum(total_watch_time_mins) AS BIGINT) AS total_mins
+FROM content_consumption GROUP BY ALL
+"""
+
+STREAM_DISTINCT_VIEWERS_SQL = """
+SELECT platform, CAST(count(DISTINCT user_id) AS BIGINT) AS viewers
+FROM content_consumption WHERE user_id IS NOT NULL GROUP BY platform
+"""
