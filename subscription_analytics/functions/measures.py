@@ -37,9 +37,9 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2,
     divisor = F.when(d != 0, F.abs(d) * F.lit(2))
     # floor((2*|n|*m*scale + |d|) / (2*|d|)) is |n|*m*scale/|d| rounded half up.
     top = F.abs(n) * F.lit(2 * multiplier * scale) + F.abs(d)
-    whole = ((top - top % divisor) / divisor).cast("long")
+    whole = (top - top % divisor) / divisor
     signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
-    return signed.cast("double") / F.lit(float(scale))
+    return (signed / F.lit(scale)).cast("double")
 
 
 def pct(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
