@@ -38,9 +38,11 @@ def number_within(df: DataFrame, group_col: str, order: Sequence[Column],
     spans = (numbered.groupBy("_task", group_col)
              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy(group_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select("_task", group_col, "_first",
+    spans = spans.select(F.col("_task").alias("_s_task"), F.col(group_col).alias("_s_group"), "_first",
                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     # One row per task and group: bounded by the partition count, safe to broadcast.
-    return (numbered.join(F.broadcast(spans), ["_task", group_col], "inner")
+    # The group match is null-safe so a null group is numbered too.
+    matched = (F.col("_task") == F.col("_s_task")) & F.col(group_col).eqNullSafe(F.col("_s_group"))
+    return (numbered.join(F.broadcast(spans), matched, "inner")
             .withColumn(rank_col, F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1))
-            .drop("_task", "_pos", "_first", "_before"))
+            .drop("_task", "_pos", "_first", "_before", "_s_task", "_s_group"))
