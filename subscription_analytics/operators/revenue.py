@@ -236,19 +236,21 @@ def merger_kpi_summary(subscribers: DataFrame, views: DataFrame, catalogue: Plan
     Watch minutes count each viewing row once when its user is a subscriber,
     however many subscriber rows the user has (a semi join).
     """
-    per_user = (subscribers.where(F.col("user_id").isNotNull())
+    # One pass over subscribers: per user a paid flag and the user's row prices
+    # (null ids kept as one group so their rows are still priced).
+    per_user = (priced(subscribers.select("platform", "user_id", "subscription_plan"), catalogue)
                 .groupBy("platform", "user_id")
-                .agg(F.max(_paid(paid_plans).cast("int")).alias("_paid")))
-    users = per_user.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count(F.when(F.col("_paid") == 1, 1)).alias("paid_users"))
-    revenue = (priced(subscribers.select("platform", "subscription_plan"), catalogue)
-               .groupBy("platform").agg(F.sum("price").alias("revenue")))
+                .agg(F.max(_paid(paid_plans).cast("int")).alias("_paid"), F.sum("price").alias("_revenue")))
+    totals = per_user.groupBy("platform").agg(
+        F.count("user_id").alias("users"),
+        F.count(F.when(F.col("_paid") == 1, F.col("user_id"))).alias("paid_users"),
+        F.sum("_revenue").alias("revenue"))
     per_viewer = (views.where(F.col("user_id").isNotNull())
                   .groupBy("platform", "user_id").agg(F.sum("total_watch_time_mins").alias("mins")))
-    minutes = (per_viewer.join(per_user.select("platform", "user_id"), ["platform", "user_id"], "left_semi")
+    known = per_user.where(F.col("user_id").isNotNull()).select("platform", "user_id")
+    minutes = (per_viewer.join(known, ["platform", "user_id"], "left_semi")
                .groupBy("platform").agg(F.sum("mins").alias("mins")))
-    per_platform = (revenue.join(users, "platform", "left").join(minutes, "platform", "left")
+    per_platform = (totals.join(minutes, "platform", "left")
                     .select("platform", F.coalesce("users", F.lit(0).cast("long")).alias("users"),
                             F.coalesce("paid_users", F.lit(0).cast("long")).alias("paid_users"),
                             "revenue", "mins"))

@@ -59,26 +59,26 @@ def upsert_current_state(updates: DataFrame, target: str, buckets: int = DEFAULT
 
     Rows without a platform or user id are ignored.  Only the (platform,
     bucket) partitions that ``updates`` touches are read and rewritten; their
-    list has at most ``platforms * buckets`` entries.
+    list has at most ``platforms * buckets`` entries.  A new table is written
+    straight from the reduced records.  ``buckets`` is fixed for the life of a
+    table.
     """
     spark = updates.sparkSession
-    ensure_checkpoint_dir(spark)
     incoming = latest_records(updates).withColumn("bucket", _bucket(buckets))
-    incoming = incoming.checkpoint(eager=True)
-    touched = incoming.select("platform", "bucket").distinct().collect()
-    if not touched:
-        return
-    merged = incoming
     if _exists(spark, target):
+        ensure_checkpoint_dir(spark)
+        incoming = incoming.checkpoint(eager=True)
+        touched = incoming.select("platform", "bucket").distinct().collect()
+        if not touched:
+            return
         in_touched = F.lit(False)
         for row in touched:
             in_touched = in_touched | ((F.col("platform") == row["platform"]) & (F.col("bucket") == row["bucket"]))
-        current = (spark.read.schema(_STORED_SCHEMA).parquet(target)
-                   .where(in_touched))
-        merged = (latest_records(current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
-                  .withColumn("bucket", _bucket(buckets))
-                  .checkpoint(eager=True))
-    (merged.repartition("platform", "bucket").write
+        current = spark.read.schema(_STORED_SCHEMA).parquet(target).where(in_touched)
+        incoming = (latest_records(current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
+                    .withColumn("bucket", _bucket(buckets))
+                    .checkpoint(eager=True))
+    (incoming.repartition("platform", "bucket").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("platform", "bucket").parquet(target))
 
