@@ -234,31 +234,28 @@ def merger_kpi_summary(subscribers: DataFrame, views: DataFrame, catalogue: Plan
     """Users, paid users, revenue and watch hours per platform and for all platforms combined.
 
     Watch minutes count each viewing row once when its user is a subscriber,
-    however many subscriber rows the user has (a semi join).
+    however many subscriber rows the user has.
     """
     # One pass over subscribers: per user a paid flag and the user's row prices
     # (null ids kept as one group so their rows are still priced).
     per_user = (priced(subscribers.select("platform", "user_id", "subscription_plan"), catalogue)
                 .groupBy("platform", "user_id")
                 .agg(F.max(_paid(paid_plans).cast("int")).alias("_paid"), F.sum("price").alias("_revenue")))
-    totals = per_user.groupBy("platform").agg(
-        F.count("user_id").alias("users"),
-        F.count(F.when(F.col("_paid") == 1, F.col("user_id"))).alias("paid_users"),
-        F.sum("_revenue").alias("revenue"))
     per_viewer = (views.where(F.col("user_id").isNotNull())
                   .groupBy("platform", "user_id").agg(F.sum("total_watch_time_mins").alias("mins")))
-    known = per_user.where(F.col("user_id").isNotNull()).select("platform", "user_id")
-    minutes = (per_viewer.join(known, ["platform", "user_id"], "left_semi")
-               .groupBy("platform").agg(F.sum("mins").alias("mins")))
-    per_platform = (totals.join(minutes, "platform", "left")
-                    .select("platform", F.coalesce("users", F.lit(0).cast("long")).alias("users"),
-                            F.coalesce("paid_users", F.lit(0).cast("long")).alias("paid_users"),
-                            "revenue", "mins"))
-    combined = per_platform.agg(
-        F.lit(combined_label).alias("platform"), F.sum("users").alias("users"),
-        F.sum("paid_users").alias("paid_users"), F.sum("revenue").alias("revenue"),
-        F.sum("mins").alias("mins"))
-    both = per_platform.unionByName(combined)
+    # Both sides hold one row per (platform, user_id), so a left join attaches
+    # each subscriber's minutes once; viewers unknown to subscribers drop out.
+    per_platform = (per_user.join(per_viewer, ["platform", "user_id"], "left")
+                    .groupBy("platform")
+                    .agg(F.count("user_id").alias("users"),
+                         F.count(F.when(F.col("_paid") == 1, F.col("user_id"))).alias("paid_users"),
+                         F.sum("_revenue").alias("revenue"), F.sum("mins").alias("mins")))
+    # Each platform's totals count once under its own name and once under the
+    # combined label, so the plan is computed once and summed over a few rows.
+    both = (per_platform.withColumn("platform", F.explode(F.array("platform", F.lit(combined_label))))
+            .groupBy("platform")
+            .agg(F.sum("users").alias("users"), F.sum("paid_users").alias("paid_users"),
+                 F.sum("revenue").alias("revenue"), F.sum("mins").alias("mins")))
     return (both.select("platform", F.col("users").cast("long").alias("users"),
                         F.col("paid_users").cast("long").alias("paid_users"),
                         F.col("revenue").cast("long").alias("revenue"),
