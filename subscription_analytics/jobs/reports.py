@@ -133,6 +133,18 @@ def inactivity_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.inactivity_by_age(_subs(spark, data_dir))
 
 
+def inactivity_by_city_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.inactivity_by_city_tier(_subs(spark, data_dir))
+
+
+def device_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.device_share_by_age(_subs(spark, data_dir), _views(spark, data_dir))
+
+
+def reactivation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.reactivation_candidates(_subs(spark, data_dir), _views(spark, data_dir))
+
+
 def non_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.non_viewers(_subs(spark, data_dir), _views(spark, data_dir))
 
@@ -210,6 +222,10 @@ def paid_conversion_by_signup_month(spark: SparkSession, data_dir: str) -> DataF
     return transitions.paid_conversion_by_signup_month(_subs(spark, data_dir), _catalogue(spark, data_dir))
 
 
+def plan_change_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transitions.plan_change_lag(_subs(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def upgrade_revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.upgrade_revenue_uplift(_subs(spark, data_dir), _catalogue(spark, data_dir))
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.functions import activity_status, hours, pct, ratio
 from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
+from subscription_analytics.operators.ranking import number_within
 
 
 def _viewing_per_user(views: DataFrame, *extra: str) -> DataFrame:
@@ -165,6 +166,71 @@ def inactivity_by_age(subscribers: DataFrame) -> DataFrame:
     return inactivity_by(subscribers, "age_group")
 
 
+def inactivity_by_city_tier(subscribers: DataFrame) -> DataFrame:
+    """Share of each city tier's users who are inactive, per platform: where re-engagement pays most."""
+    return inactivity_by(subscribers, "city_tier")
+
+
+def device_share_by_age(subscribers: DataFrame, views: DataFrame) -> DataFrame:
+    """Each device's share of an age group's matched minutes, per platform.
+
+    Shows which devices each age group watches on, to weigh app investment.
+    Minutes follow the row-pair semantics of the other viewing joins; the
+    share divides by the group's total over all devices (null device
+    included) and is null when that total is 0.
+    """
+    matched = _matched_viewing(subscribers, views, ["age_group"], ["device_type"])
+    grouped = (matched.groupBy("platform", "age_group", "device_type")
+               .agg(F.count("user_id").alias("viewers"), F.sum("mins").alias("_mins")))
+    # One row per (platform, age group, device): the window sees a handful of rows.
+    group_total = F.sum("_mins").over(Window.partitionBy("platform", "age_group"))
+    return (grouped.select("platform", "age_group", "device_type", "viewers",
+                           ratio(F.col("_mins"), F.lit(60)).alias("watch_hours"),
+                           pct(F.col("_mins"), group_total).alias("share_pct"))
+            .orderBy("platform", "age_group", "device_type"))
+
+
+def reactivation_candidates(subscribers: DataFrame, views: DataFrame) -> DataFrame:
+    """Inactive subscribers who watched more than their platform's median viewer, as win-back targets.
+
+    A user is inactive when any of its rows has a last-active date; its
+    minutes are the sum of its viewing rows (0 when all are null).  The
+    median is exact, over the platform's subscribers that have viewing: the
+    per-user totals are numbered with ``number_within`` (range-partitioned,
+    so no platform sits in one task) and the two middle values averaged.
+    Comparing twice a user's minutes with the sum of the middle values keeps
+    the test exact in integers.
+    """
+    per_user = (views.where(F.col("user_id").isNotNull())
+                .groupBy("platform", "user_id")
+                .agg(F.coalesce(F.sum("total_watch_time_mins"), F.lit(0)).alias("total_watch_mins")))
+    subs = (subscribers.where(F.col("user_id").isNotNull())
+            .groupBy("platform", "user_id")
+            .agg(F.max(F.col("last_active_date").isNotNull()).alias("_inactive"),
+                 F.max("last_active_date").alias("last_active_date")))
+    viewers = per_user.join(subs, ["platform", "user_id"], "inner")
+    numbered = number_within(viewers, "platform", [F.asc("total_watch_mins"), F.asc("user_id")], "_rank")
+    n = F.count(F.lit(1))
+    lo, hi = F.floor((n + 1) / 2), F.floor((n + 2) / 2)
+    # Per platform, the count and the middle positions come from one pass; the
+    # middle values from a second over the same checkpointed rows.
+    middles = (numbered.groupBy("platform").agg(lo.alias("_lo"), hi.alias("_hi")))
+    doubled = (numbered.join(middles, "platform")
+               .where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
+               .groupBy("platform")
+               .agg((F.sum(F.when(F.col("_rank") == F.col("_lo"), F.col("total_watch_mins")))
+                     + F.sum(F.when(F.col("_rank") == F.col("_hi"), F.col("total_watch_mins"))))
+                    .alias("_median_x2")))
+    # One row per platform: bounded by the number of platforms.
+    return (numbered.where(F.col("_inactive"))
+            .join(F.broadcast(doubled), "platform")
+            .where(F.col("total_watch_mins") * 2 > F.col("_median_x2"))
+            .select("platform", "user_id", F.col("total_watch_mins").cast("long").alias("total_watch_mins"),
+                    (F.col("_median_x2") / F.lit(2)).cast("double").alias("platform_median_mins"),
+                    "last_active_date")
+            .orderBy("platform", F.desc("total_watch_mins"), "user_id"))
+
+
 def non_viewers(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     """Subscribers with no viewing row on their platform, as re-engagement targets."""
     viewers = views.where(F.col("user_id").isNotNull()).select("platform", "user_id")
@@ -259,6 +325,36 @@ FROM subscribers GROUP BY ALL
 
 INACTIVITY_BY_PLAN_SQL = _inactivity_by_sql("subscription_plan")
 INACTIVITY_BY_AGE_SQL = _inactivity_by_sql("age_group")
+INACTIVITY_BY_CITY_TIER_SQL = _inactivity_by_sql("city_tier")
+
+DEVICE_SHARE_BY_AGE_SQL = f"""
+WITH g AS (
+  SELECT c.platform, s.age_group, c.device_type, count(DISTINCT c.user_id) AS viewers,
+         sum(c.total_watch_time_mins) AS mins
+  FROM content_consumption c JOIN subscribers s ON c.platform = s.platform AND c.user_id = s.user_id
+  GROUP BY ALL)
+SELECT platform, age_group, device_type, CAST(viewers AS BIGINT) AS viewers,
+       {ratio_sql("mins", "60")} AS watch_hours,
+       {pct_sql("mins", "sum(mins) OVER (PARTITION BY platform, age_group)")} AS share_pct
+FROM g
+"""
+
+REACTIVATION_CANDIDATES_SQL = """
+WITH v AS (
+  SELECT platform, user_id, CAST(coalesce(sum(total_watch_time_mins), 0) AS BIGINT) AS mins
+  FROM content_consumption WHERE user_id IS NOT NULL GROUP BY ALL),
+s AS (
+  SELECT platform, user_id, bool_or(last_active_date IS NOT NULL) AS inactive,
+         max(last_active_date) AS last_active_date
+  FROM subscribers WHERE user_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT v.platform, v.user_id, v.mins, s.inactive, s.last_active_date
+      FROM v JOIN s ON v.platform = s.platform AND v.user_id = s.user_id),
+m AS (SELECT platform, median(mins) AS med FROM j GROUP BY platform)
+SELECT j.platform, j.user_id, CAST(j.mins AS BIGINT) AS total_watch_mins,
+       CAST(m.med AS DOUBLE) AS platform_median_mins, j.last_active_date
+FROM j JOIN m ON j.platform = m.platform
+WHERE j.inactive AND j.mins > m.med
+"""
 
 NON_VIEWERS_SQL = """
 SELECT s.platform, s.user_id, CAST(count(*) AS BIGINT) AS subscriber_rows,

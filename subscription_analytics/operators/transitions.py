@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscription_analytics.functions import pct
-from subscription_analytics.functions.sqltext import pct_sql
+from subscription_analytics.functions import pct, ratio
+from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
 from subscription_analytics.operators.markov import STATIONARY_SCHEMA, long_run_share
 from subscription_analytics.plans.catalogue import PlanCatalogue, classify_plan_changes
 
@@ -184,6 +184,36 @@ def plan_stationary_share(subscribers: DataFrame, catalogue: PlanCatalogue) -> D
             .orderBy("platform", "plan"))
 
 
+def plan_change_lag(subscribers: DataFrame, catalogue: PlanCatalogue, quick_days: int = 30) -> DataFrame:
+    """Days from sign-up to a user's first plan change, per platform and direction of the change.
+
+    Times upgrade offers: how soon after joining users move up (or down).
+    Only rows with both dates and a change on or after the sign-up count.  A
+    user's first change in a direction is its smallest lag among those rows,
+    so a user whose rows disagree counts once in each direction it shows.
+    The median is exact; its aggregation buffer holds one count per distinct
+    lag, bounded by the span of calendar days, not by the number of users.
+    """
+    days = F.datediff("plan_change_date", "subscription_date")
+    dated = (subscribers.where(F.col("user_id").isNotNull() & F.col("new_subscription_plan").isNotNull()
+                               & F.col("subscription_date").isNotNull()
+                               & (F.col("plan_change_date") >= F.col("subscription_date")))
+             .select("platform", "user_id", "subscription_plan", "new_subscription_plan", days.alias("_days")))
+    first = (classify_plan_changes(dated, catalogue)
+             .groupBy("platform", F.col("change_kind").alias("direction"), "user_id")
+             .agg(F.min("_days").alias("days")))
+    counted = first.groupBy("platform", "direction").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.min("days").alias("min_days"),
+        F.median("days").cast("double").alias("median_days"),
+        F.sum("days").alias("_sum"),
+        F.count_if(F.col("days") <= quick_days).alias("_quick"))
+    return (counted.select("platform", "direction", "users", "min_days", "median_days",
+                           ratio(F.col("_sum"), F.col("users")).alias("avg_days"),
+                           pct(F.col("_quick"), F.col("users")).alias(f"within_{quick_days}_days_pct"))
+            .orderBy("platform", "direction"))
+
+
 # Reference SQL (DuckDB) stating each analysis's result independently of the Spark code.
 
 _LEVELS = """
@@ -283,3 +313,18 @@ SELECT platform, CAST(count(*) AS BIGINT) AS changed_rows,
        CAST(sum(delta) AS BIGINT) AS net_price_change
 FROM k GROUP BY platform
 """
+
+PLAN_CHANGE_LAG_SQL = f"""
+WITH k AS (
+  SELECT platform, change_kind AS direction, user_id,
+         min(date_diff('day', subscription_date, plan_change_date)) AS days
+  FROM ({_LEVELS})
+  WHERE user_id IS NOT NULL AND new_subscription_plan IS NOT NULL AND subscription_date IS NOT NULL
+    AND plan_change_date >= subscription_date
+  GROUP BY ALL)
+SELECT platform, direction, CAST(count(*) AS BIGINT) AS users, CAST(min(days) AS INTEGER) AS min_days,
+       CAST(median(days) AS DOUBLE) AS median_days,
+       {ratio_sql("sum(days)", "count(*)")} AS avg_days,
+       {pct_sql("count_if(days <= 30)", "count(*)")} AS within_30_days_pct
+FROM k GROUP BY ALL
+"""

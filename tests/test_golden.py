@@ -160,3 +160,42 @@ def test_adding_a_platform_leaves_others(spark, subs, catalogue):
     extra = fx.subscribers(spark, [("platform_c", "U1", "18-24", "Tier 1", "2024-01-01", "Free", None, None, None)])
     got = rows(audience.total_users(subs.unionByName(extra)))
     assert (A, 7) in got and (B, 4) in got and ("platform_c", 1) in got
+
+
+def test_inactivity_by_city_tier(subs):
+    # A null tier is its own group and sorts first.
+    assert rows(engagement.inactivity_by_city_tier(subs)) == [
+        (A, "Tier 1", 4, 1, 25.0), (A, "Tier 2", 3, 1, 33.33), (B, None, 1, 0, 0.0), (B, "Tier 1", 3, 1, 33.33)]
+
+
+def test_device_share_by_age(subs, views):
+    # a 18-24: Mobile 900 + 100, TV 120 + null; b 25-34: Mobile 3000 + 50, TV 2400.
+    assert rows(engagement.device_share_by_age(subs, views)) == [
+        (A, "18-24", "Mobile", 2, 16.67, 89.29), (A, "18-24", "TV", 2, 2.0, 10.71),
+        (A, "25-34", "Laptop", 1, 0.75, 100.0), (B, "25-34", "Mobile", 2, 50.83, 55.96),
+        (B, "25-34", "TV", 1, 40.0, 44.04)]
+
+
+def test_reactivation_candidates(subs, views):
+    # a viewers 0 (all-null minutes), 45, 100, 1020: median 72.5, inactive U2 watched 100.
+    # b viewers 50, 2400, 3000: median 2400, inactive U3 watched 50.  U9 is not a subscriber.
+    assert rows(engagement.reactivation_candidates(subs, views)) == [(A, "U2", 100, 72.5, date(2024, 6, 30))]
+
+
+def test_plan_change_lag(subs, catalogue):
+    assert rows(transitions.plan_change_lag(subs, catalogue)) == [
+        (A, "downgrade", 1, 90, 90.0, 90.0, 0.0), (A, "unranked", 2, 61, 91.5, 91.5, 0.0),
+        (A, "upgrade", 3, 29, 60.0, 124.67, 33.33), (B, "downgrade", 1, 182, 182.0, 182.0, 0.0),
+        (B, "same", 1, 29, 29.0, 29.0, 100.0), (B, "upgrade", 1, 182, 182.0, 182.0, 0.0)]
+
+
+def test_plan_change_lag_odd_rows(spark, catalogue):
+    odd = fx.subscribers(spark, [
+        (A, "U1", "18-24", "Tier 1", "2024-01-01", "Free", "Basic", "2024-01-11", None),
+        (A, "U1", "18-24", "Tier 1", "2024-01-01", "Free", "Basic", "2024-02-01", None),  # later change, same user
+        (A, "U2", "18-24", "Tier 1", "2024-03-01", "Free", "Basic", "2024-02-01", None),  # change before sign-up
+        (A, "U3", "18-24", "Tier 1", None, "Free", "Basic", "2024-02-01", None),  # no sign-up date
+        (A, "U4", "18-24", "Tier 1", "2024-01-01", "Free", "Basic", None, None),  # no change date
+        (A, None, "18-24", "Tier 1", "2024-01-01", "Free", "Basic", "2024-01-05", None),  # no user
+    ])
+    assert rows(transitions.plan_change_lag(odd, catalogue)) == [(A, "upgrade", 1, 10, 10.0, 10.0, 100.0)]

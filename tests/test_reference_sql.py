@@ -41,6 +41,10 @@ CASES = [
     (reports.revenue_per_user, revenue.REVENUE_PER_USER_SQL),
     (reports.inactivity_by_plan, engagement.INACTIVITY_BY_PLAN_SQL),
     (reports.inactivity_by_age, engagement.INACTIVITY_BY_AGE_SQL),
+    (reports.inactivity_by_city_tier, engagement.INACTIVITY_BY_CITY_TIER_SQL),
+    (reports.device_share_by_age, engagement.DEVICE_SHARE_BY_AGE_SQL),
+    (reports.reactivation_candidates, engagement.REACTIVATION_CANDIDATES_SQL),
+    (reports.plan_change_lag, transitions.PLAN_CHANGE_LAG_SQL),
     (reports.engagement_gap, engagement.ENGAGEMENT_GAP_SQL),
     (reports.monetization_summary, revenue.MONETIZATION_SUMMARY_SQL),
     (reports.device_watch_totals, engagement.DEVICE_WATCH_TOTALS_SQL),
