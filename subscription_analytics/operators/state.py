@@ -10,7 +10,9 @@ partially aggregate before shuffling.
 The current-state table is stored as Parquet partitioned by ``platform`` and
 a hash ``bucket`` of the user id.  A merge rewrites only the buckets that the
 incoming records touch (dynamic partition overwrite), after checkpointing the
-merged rows so the rewrite never reads the files it replaces.
+merged rows so the rewrite never reads the files it replaces.  Each bucket is
+written by several tasks when the session's shuffle parallelism exceeds the
+bucket count, so the write scales with the cluster rather than the buckets.
 """
 
 from __future__ import annotations
@@ -78,11 +80,21 @@ def upsert_current_state(updates: DataFrame, target: str, buckets: int = DEFAULT
         incoming = (latest_records(current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
                     .withColumn("bucket", _bucket(buckets))
                     .checkpoint(eager=True))
-    (incoming.repartition("platform", "bucket").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Hashing on (platform, bucket) alone would cap the write at platforms * buckets
+    # tasks whatever the cluster size; a slice of the user hash spreads each bucket
+    # over enough tasks to use the session's shuffle parallelism.
+    slices = _write_slices(spark, buckets)
+    (incoming.repartition("platform", "bucket", F.pmod(F.xxhash64("user_id", F.lit("slice")), F.lit(slices)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("platform", "bucket").parquet(target))
 
 
+def _write_slices(spark: SparkSession, buckets: int) -> int:
+    """Write tasks per bucket: the shuffle partition count spread over the buckets, at least one."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-partitions // buckets))
+
+
 # Reference SQL (DuckDB): the latest record of each (platform, user_id), ties
 # broken by the remaining columns in table order, a null lowest.
 SUBSCRIBER_CURRENT_STATE_SQL = """
