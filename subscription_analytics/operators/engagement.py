@@ -213,15 +213,16 @@ def reactivation_candidates(subscribers: DataFrame, views: DataFrame) -> DataFra
     n = F.count(F.lit(1))
     lo, hi = F.floor((n + 1) / 2), F.floor((n + 2) / 2)
     # Per platform, the count and the middle positions come from one pass; the
-    # middle values from a second over the same checkpointed rows.
+    # middle values from a second over the same checkpointed rows.  Both small
+    # tables hold one row per platform and are broadcast, so no join gathers a
+    # platform's viewers in one task.
     middles = (numbered.groupBy("platform").agg(lo.alias("_lo"), hi.alias("_hi")))
-    doubled = (numbered.join(middles, "platform")
+    doubled = (numbered.join(F.broadcast(middles), "platform")
                .where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
                .groupBy("platform")
                .agg((F.sum(F.when(F.col("_rank") == F.col("_lo"), F.col("total_watch_mins")))
                      + F.sum(F.when(F.col("_rank") == F.col("_hi"), F.col("total_watch_mins"))))
                     .alias("_median_x2")))
-    # One row per platform: bounded by the number of platforms.
     return (numbered.where(F.col("_inactive"))
             .join(F.broadcast(doubled), "platform")
             .where(F.col("total_watch_mins") * 2 > F.col("_median_x2"))

@@ -91,7 +91,9 @@ def heavy_user_share(views: DataFrame, top_fraction_pct: int = 1) -> DataFrame:
         F.count(F.lit(1)).alias("viewers"), F.sum("total_mins").alias("all_mins"))
     cut = (F.ceil(F.col("viewers") * top_fraction_pct / F.lit(100))).cast("long")
     with_cut = per_platform.select("platform", "viewers", "all_mins", cut.alias("top_viewers"))
-    top = (ranked.join(with_cut.select("platform", "top_viewers"), "platform")
+    # with_cut has one row per platform: broadcasting it keeps a platform's viewers
+    # spread over many tasks instead of hashing them all to one on the platform key.
+    top = (ranked.join(F.broadcast(with_cut.select("platform", "top_viewers")), "platform")
            .where(F.col("_rank") <= F.col("top_viewers"))
            .groupBy("platform").agg(F.sum("total_mins").alias("top_mins")))
     return (with_cut.join(top, "platform", "left")
@@ -110,7 +112,8 @@ def watch_time_deciles(views: DataFrame, bands: int = 10) -> DataFrame:
     """
     totals = viewer_totals(views)
     ranked = number_within(totals, "platform", [F.asc("total_mins"), F.asc("user_id")], "_position")
-    sized = ranked.join(ranked.groupBy("platform").agg(F.count(F.lit(1)).alias("_n")), "platform")
+    # One count per platform, broadcast so the join does not gather a platform in one task.
+    sized = ranked.join(F.broadcast(ranked.groupBy("platform").agg(F.count(F.lit(1)).alias("_n"))), "platform")
     band = (F.floor((F.col("_position") - 1) * bands / F.col("_n")) + 1).cast("int")
     return (sized.groupBy("platform", band.alias("band"))
             .agg(F.count(F.lit(1)).alias("viewers"),
