@@ -226,6 +226,10 @@ def plan_change_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.plan_change_lag(_subs(spark, data_dir), _catalogue(spark, data_dir))
 
 
+def inactivity_by_change_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transitions.inactivity_by_change_direction(_subs(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def upgrade_revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.upgrade_revenue_uplift(_subs(spark, data_dir), _catalogue(spark, data_dir))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.functions import pct, ratio
 from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
+from subscription_analytics.operators.engagement import inactivity_by
 from subscription_analytics.operators.markov import STATIONARY_SCHEMA, long_run_share
 from subscription_analytics.plans.catalogue import PlanCatalogue, classify_plan_changes
 
@@ -184,6 +185,20 @@ def plan_stationary_share(subscribers: DataFrame, catalogue: PlanCatalogue) -> D
             .orderBy("platform", "plan"))
 
 
+def inactivity_by_change_direction(subscribers: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
+    """Share of users inactive among those who upgraded, downgraded, kept or never changed plan.
+
+    Tells whether moving users up the plan ladder goes with keeping them.
+    Directions are those of ``classify_plan_changes`` (``none`` for no
+    change); a user whose rows disagree counts in each direction it shows.
+    """
+    classified = (classify_plan_changes(
+        subscribers.select("platform", "user_id", "subscription_plan", "new_subscription_plan",
+                           "last_active_date"), catalogue)
+        .withColumnRenamed("change_kind", "direction"))
+    return inactivity_by(classified, "direction")
+
+
 def plan_change_lag(subscribers: DataFrame, catalogue: PlanCatalogue, quick_days: int = 30) -> DataFrame:
     """Days from sign-up to a user's first plan change, per platform and direction of the change.
 
@@ -328,3 +343,11 @@ SELECT platform, direction, CAST(count(*) AS BIGINT) AS users, CAST(min(days) AS
        {pct_sql("count_if(days <= 30)", "count(*)")} AS within_30_days_pct
 FROM k GROUP BY ALL
 """
+
+INACTIVITY_BY_CHANGE_DIRECTION_SQL = f"""
+SELECT platform, change_kind AS direction, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT CASE WHEN last_active_date IS NOT NULL THEN user_id END) AS BIGINT) AS inactive_users,
+       {pct_sql("count(DISTINCT CASE WHEN last_active_date IS NOT NULL THEN user_id END)",
+                "count(DISTINCT user_id)")} AS inactivity_rate_pct
+FROM ({_LEVELS}) GROUP BY ALL
+"""

@@ -199,3 +199,11 @@ def test_plan_change_lag_odd_rows(spark, catalogue):
         (A, None, "18-24", "Tier 1", "2024-01-01", "Free", "Basic", "2024-01-05", None),  # no user
     ])
     assert rows(transitions.plan_change_lag(odd, catalogue)) == [(A, "upgrade", 1, 10, 10.0, 10.0, 100.0)]
+
+
+def test_inactivity_by_change_direction(subs, catalogue):
+    # a: U2 upgraded then went inactive, U5 (two rows) never changed; b: U3 moved Free to Free.
+    assert rows(transitions.inactivity_by_change_direction(subs, catalogue)) == [
+        (A, "downgrade", 1, 0, 0.0), (A, "none", 1, 1, 100.0), (A, "unranked", 2, 0, 0.0),
+        (A, "upgrade", 3, 1, 33.33), (B, "downgrade", 1, 0, 0.0), (B, "none", 1, 0, 0.0),
+        (B, "same", 1, 1, 100.0), (B, "upgrade", 1, 0, 0.0)]
