@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from subscription_analytics.functions import is_active_at, month_name, pct, ratio
 from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
 from subscription_analytics.operators.calendar import (
+    MASK_MONTHS,
+    month_bit_counts,
     month_end,
     month_index,
     month_range,
     parse_month,
+    span_mask,
 )
 
 
@@ -201,14 +204,29 @@ def _active_month_span(first: int, last: int):
 
 def monthly_active_base(subscribers: DataFrame, first_month: str = "2024-01",
                         last_month: str = "2024-11") -> DataFrame:
-    """Distinct users active at each month end, next to those signed up by then."""
+    """Distinct users active at each month end, next to those signed up by then.
+
+    Each user is reduced to one row holding the months in which any of its
+    rows is active (a bitmask), and every month's count comes out of one
+    aggregate over those rows, so the shuffle carries one row per user rather
+    than one per user and month.  Periods longer than a mask can hold fall
+    back to exploding each row's active months.
+    """
     first, last = parse_month(first_month), parse_month(last_month)
     keyed = (subscribers.where(F.col("user_id").isNotNull() & F.col("subscription_date").isNotNull())
-             .select("platform", "user_id", "subscription_date", "last_active_date")
-             .distinct())
+             .select("platform", "user_id", "subscription_date", "last_active_date"))
     lo, hi = _active_month_span(first, last)
-    active = (keyed.select("platform", "user_id", F.explode(month_range(lo, hi)).alias("m"))
-              .groupBy("platform", "m").agg(F.count_distinct("user_id").alias("active_users")))
+    months = last - first + 1
+    if months <= MASK_MONTHS:
+        per_user = (keyed.groupBy("platform", "user_id")
+                    .agg(F.bit_or(span_mask(lo, hi, first)).alias("_months")))
+        active = (per_user.groupBy("platform").agg(month_bit_counts(F.col("_months"), months).alias("_counts"))
+                  .select("platform", F.posexplode("_counts").alias("_bit", "active_users"))
+                  .select("platform", (F.col("_bit") + F.lit(first)).alias("m"), "active_users"))
+    else:
+        active = (keyed.distinct()
+                  .select("platform", "user_id", F.explode(month_range(lo, hi)).alias("m"))
+                  .groupBy("platform", "m").agg(F.count_distinct("user_id").alias("active_users")))
     signed = cumulative_user_base(subscribers, first_month, last_month)
     grid = signed.select("platform", "month_end", F.col("users_to_date").alias("signed_up_users"),
                          month_index(F.col("month_end")).alias("m"))
@@ -221,35 +239,37 @@ def monthly_active_base(subscribers: DataFrame, first_month: str = "2024-01",
 
 
 def cohort_retention(subscribers: DataFrame, year: int = 2024, last_month: int = 11) -> DataFrame:
-    """Share of each sign-up month's users still active k months later, up to ``last_month``."""
-    last = year * 12 + last_month - 1
+    """Share of each sign-up month's users still active k months later, up to ``last_month``.
+
+    Each (cohort, user) is reduced to one row with a bitmask of the months of
+    ``year`` in which one of its rows is active; one aggregate per cohort then
+    yields its size and every month's retained count, so nothing is exploded
+    per user and month.
+    """
+    first, last = year * 12, year * 12 + last_month - 1
     lo_day = f"{year}-01-01"
     cohort_rows = (subscribers
                    .where(F.col("user_id").isNotNull()
                           & (F.col("subscription_date") >= F.lit(lo_day).cast("date"))
                           & (month_index(F.col("subscription_date")) <= last))
                    .select("platform", "user_id", "subscription_date", "last_active_date",
-                           F.month("subscription_date").alias("cohort_month"))
-                   .distinct())
-    cohorts = cohort_rows.groupBy("platform", "cohort_month").agg(
-        F.count_distinct("user_id").alias("cohort_users"))
+                           F.month("subscription_date").alias("cohort_month")))
     lo = month_index(F.col("subscription_date"))
     hi = F.least(F.coalesce(month_index(F.col("last_active_date")) - 1, F.lit(last)), F.lit(last))
-    retained = (cohort_rows
-                .select("platform", "cohort_month", "user_id",
-                        F.explode(month_range(lo, hi)).alias("m"))
-                .select("platform", "cohort_month", "user_id",
-                        (F.col("m") - F.lit(year * 12 - 1) - F.col("cohort_month")).alias("months_since"))
-                .groupBy("platform", "cohort_month", "months_since")
-                .agg(F.count_distinct("user_id").alias("retained_users")))
-    grid = cohorts.select("platform", "cohort_month", "cohort_users",
-                          F.explode(F.sequence(F.lit(0), F.lit(last_month) - F.col("cohort_month")))
-                          .alias("months_since"))
-    return (grid.join(retained, ["platform", "cohort_month", "months_since"], "left")
+    per_user = (cohort_rows.groupBy("platform", "cohort_month", "user_id")
+                .agg(F.bit_or(span_mask(lo, hi, first)).alias("_months")))
+    counted = per_user.groupBy("platform", "cohort_month").agg(
+        F.count(F.lit(1)).alias("cohort_users"),
+        month_bit_counts(F.col("_months"), last_month).alias("_counts"))
+    # Bit k is month k + 1 of the year; a cohort's months start at its own month.
+    months = (counted.select("platform", "cohort_month", "cohort_users",
+                             F.posexplode("_counts").alias("_bit", "retained_users"))
+              .where(F.col("_bit") >= F.col("cohort_month") - 1))
+    return (months
             .select("platform", F.col("cohort_month").cast("int").alias("cohort_month"),
-                    F.col("months_since").cast("int").alias("months_since"), "cohort_users",
-                    F.coalesce("retained_users", F.lit(0).cast("long")).alias("retained_users"),
-                    pct(F.coalesce("retained_users", F.lit(0)), F.col("cohort_users")).alias("retention_pct"))
+                    (F.col("_bit") - F.col("cohort_month") + 1).cast("int").alias("months_since"),
+                    "cohort_users", F.col("retained_users").cast("long").alias("retained_users"),
+                    pct(F.col("retained_users"), F.col("cohort_users")).alias("retention_pct"))
             .orderBy("platform", "cohort_month", "months_since"))
 
 

@@ -39,3 +39,26 @@ def parse_month(value: str | date) -> int:
 def month_range(lo: Column, hi: Column) -> Column:
     """Array of month indexes ``lo..hi``; empty when ``lo > hi`` or either is null."""
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+
+
+# Longest period a month bitmask can hold: bits 0..61 of a signed long, so the
+# mask (2^(hi+1) - 2^lo) never overflows.
+MASK_MONTHS = 62
+
+
+def span_mask(lo: Column, hi: Column, first: int) -> Column:
+    """Long with bit ``m - first`` set for each month index m in ``lo..hi``; 0 for an empty span.
+
+    ``lo`` and ``hi`` must lie within ``first .. first + MASK_MONTHS - 1``.
+    OR-ing the masks of a user's rows gives the set of months in which any of
+    its rows is active, so one row per user replaces one row per user-month.
+    """
+    one = F.lit(1).cast("long")
+    top = F.call_function("shiftleft", one, (hi - F.lit(first) + 1).cast("int"))
+    bottom = F.call_function("shiftleft", one, (lo - F.lit(first)).cast("int"))
+    return F.when(lo <= hi, top - bottom).otherwise(F.lit(0).cast("long"))
+
+
+def month_bit_counts(mask: Column, months: int) -> Column:
+    """Aggregate: an array whose k-th entry counts the rows with bit k of ``mask`` set."""
+    return F.array(*[F.sum(F.shiftright(mask, k).bitwiseAND(F.lit(1))) for k in range(months)])

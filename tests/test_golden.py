@@ -207,3 +207,29 @@ def test_inactivity_by_change_direction(subs, catalogue):
         (A, "downgrade", 1, 0, 0.0), (A, "none", 1, 1, 100.0), (A, "unranked", 2, 0, 0.0),
         (A, "upgrade", 3, 1, 33.33), (B, "downgrade", 1, 0, 0.0), (B, "none", 1, 0, 0.0),
         (B, "same", 1, 1, 100.0), (B, "upgrade", 1, 0, 0.0)]
+
+
+def test_active_base_same_for_mask_and_long_periods(spark, subs):
+    # Made-up long-tenure users so that the top bits of a 62-month mask are used.
+    extra = fx.subscribers(spark, [
+        (A, "U8", "18-24", "Tier 1", "2019-03-10", "Free", None, None, None),
+        (A, "U9", "25-34", "Tier 2", "2019-01-01", "Basic", None, None, "2024-01-15"),
+        (A, "U9", "25-34", "Tier 2", "2019-01-01", "Basic", None, None, "2020-06-01"),
+    ])
+    both = subs.unionByName(extra)
+
+    def by_month(first, last):
+        return {(r.platform, r.month_end): tuple(r)
+                for r in audience.monthly_active_base(both, first, last).collect()}
+
+    masked = by_month("2019-11", "2024-12")   # 62 months: the bitmask path
+    exploded = by_month("2019-10", "2024-12")  # 63 months: one row per user and month
+    assert len(masked) == 2 * 62 and len(exploded) == 2 * 63
+    assert {k: v for k, v in exploded.items() if k in masked} == masked
+    # U8 and U9 are active at the first month end; b has signed up nobody yet.
+    assert masked[(A, date(2019, 11, 30))] == (A, date(2019, 11, 30), 2, 2, 100.0)
+    assert masked[(B, date(2019, 11, 30))] == (B, date(2019, 11, 30), 0, 0, None)
+    # U9's second row is inactive from June 2020, but its first stays active until January 2024.
+    assert masked[(A, date(2020, 6, 30))][2] == 2
+    assert masked[(A, date(2023, 12, 31))][2] == 3  # U6, U8, U9
+    assert masked[(A, date(2024, 1, 31))][2] == 5  # U1, U2, U3, U6, U8
