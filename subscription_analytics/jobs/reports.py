@@ -247,6 +247,10 @@ def monetization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monetization_summary(_subs(spark, data_dir))
 
 
+def free_to_paid_by_city_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.free_to_paid_by_city_tier(_subs(spark, data_dir))
+
+
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.total_revenue(_subs(spark, data_dir), _catalogue(spark, data_dir))
 

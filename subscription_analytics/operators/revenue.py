@@ -67,6 +67,28 @@ def monetization_summary(subscribers: DataFrame,
             .orderBy("platform"))
 
 
+def free_to_paid_by_city_tier(subscribers: DataFrame,
+                              paid_plans: Sequence[str] = DEFAULT_PAID_PLANS,
+                              free_plan: str = "Free") -> DataFrame:
+    """Share of users who signed up on the free plan and moved to a paid plan, per platform and tier.
+
+    Points upsell offers at the tiers where free users convert least.  A user
+    converted when one of its free sign-up rows names a paid new plan; plan
+    names are compared exactly.  Users are reduced to one row per tier with a
+    flag first, so both distinct counts come out of one shuffle.
+    """
+    keys = ["platform", "city_tier"]
+    per_user = (subscribers.where(F.col("subscription_plan") == free_plan)
+                .groupBy(*keys, "user_id")
+                .agg(F.max(F.col("new_subscription_plan").isin(list(paid_plans)).cast("int")).alias("_converted")))
+    counted = per_user.groupBy(*keys).agg(
+        F.count("user_id").alias("free_users"),
+        F.count(F.when(F.col("_converted") == 1, F.col("user_id"))).alias("converted_users"))
+    return (counted.select(*keys, "free_users", "converted_users",
+                           pct(F.col("converted_users"), F.col("free_users")).alias("conversion_pct"))
+            .orderBy("platform", "city_tier"))
+
+
 def priced(subscribers: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
     """Subscriber rows with the list ``price`` of their sign-up plan (0 when unlisted)."""
     return catalogue.with_price(subscribers, "subscription_plan", "price")
@@ -394,3 +416,12 @@ SELECT platform, CAST(users AS BIGINT) AS users, CAST(paid_users AS BIGINT) AS p
        {pct_sql("paid_users", "users")} AS paid_pct
 FROM allp
 """
+
+FREE_TO_PAID_BY_CITY_TIER_SQL = f"""
+SELECT platform, city_tier, CAST(count(DISTINCT user_id) AS BIGINT) AS free_users,
+       CAST(count(DISTINCT CASE WHEN new_subscription_plan IN ('Basic', 'Premium', 'VIP') THEN user_id END) AS BIGINT)
+         AS converted_users,
+       {pct_sql("count(DISTINCT CASE WHEN new_subscription_plan IN ('Basic', 'Premium', 'VIP') THEN user_id END)",
+                "count(DISTINCT user_id)")} AS conversion_pct
+FROM subscribers WHERE subscription_plan = 'Free' GROUP BY ALL
+"""

@@ -233,3 +233,15 @@ def test_active_base_same_for_mask_and_long_periods(spark, subs):
     assert masked[(A, date(2020, 6, 30))][2] == 2
     assert masked[(A, date(2023, 12, 31))][2] == 3  # U6, U8, U9
     assert masked[(A, date(2024, 1, 31))][2] == 5  # U1, U2, U3, U6, U8
+
+
+def test_free_to_paid_by_city_tier(spark, subs):
+    # a: U1, U2, U3 signed up Free in Tier 1 and all moved to paid plans; b: U3 moved Free to Free.
+    assert rows(revenue.free_to_paid_by_city_tier(subs)) == [(A, "Tier 1", 3, 3, 100.0), (B, "Tier 1", 1, 0, 0.0)]
+    odd = fx.subscribers(spark, [
+        (A, "U1", "18-24", "Tier 2", "2024-01-01", "Free", "VIP", "2024-02-01", None),
+        (A, "U1", "18-24", "Tier 2", "2024-01-01", "Free", None, None, None),  # same user, no change
+        (A, "U2", "18-24", "Tier 2", "2024-01-01", "free", "Basic", "2024-02-01", None),  # other spelling
+        (A, "U3", "18-24", "Tier 2", "2024-01-01", "Free", "Legacy", "2024-02-01", None),  # not a paid plan
+    ])
+    assert rows(revenue.free_to_paid_by_city_tier(odd)) == [(A, "Tier 2", 2, 1, 50.0)]
