@@ -141,6 +141,10 @@ def device_share_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.device_share_by_age(_subs(spark, data_dir), _views(spark, data_dir))
 
 
+def watch_time_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.watch_time_by_tenure(_subs(spark, data_dir), _views(spark, data_dir))
+
+
 def reactivation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.reactivation_candidates(_subs(spark, data_dir), _views(spark, data_dir))
 

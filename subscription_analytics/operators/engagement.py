@@ -21,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscription_analytics.functions import activity_status, hours, pct, ratio
-from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
+from subscription_analytics.functions import activity_status, completed_months, hours, pct, ratio
+from subscription_analytics.functions.sqltext import months_sql, pct_sql, ratio_sql
 from subscription_analytics.operators.ranking import number_within
 
 
@@ -232,6 +232,37 @@ def reactivation_candidates(subscribers: DataFrame, views: DataFrame) -> DataFra
             .orderBy("platform", F.desc("total_watch_mins"), "user_id"))
 
 
+def watch_time_by_tenure(subscribers: DataFrame, views: DataFrame, as_of: str = "2024-11-30",
+                         band_months: int = 3) -> DataFrame:
+    """Hours watched per subscriber by tenure band, non-viewers included, per platform.
+
+    Shows whether long-standing or new subscribers watch more.  Tenure is the
+    completed months from sign-up to the earlier of the last-active date and
+    ``as_of``; rows signed up after ``as_of`` or without a date are left out.
+    ``tenure_from_months`` is the band's first month (0, 3, 6, ... for
+    three-month bands).  Minutes follow the row-pair semantics of the other
+    subscriber-viewing joins.
+    """
+    day = F.lit(as_of).cast("date")
+    stop = F.least(F.coalesce(F.col("last_active_date"), day), day)
+    months = completed_months(F.col("subscription_date"), stop)
+    banded = (subscribers.where(F.col("subscription_date") <= day)
+              .withColumn("tenure_from_months",
+                          (F.floor(months / band_months) * band_months).cast("int")))
+    subs = _subscriber_multiplicity(banded, "tenure_from_months")
+    per_user = _viewing_per_user(views).select("platform", "user_id", "mins", "view_rows")
+    joined = (subs.join(per_user, ["platform", "user_id"], "left")
+              .withColumn("mins", F.col("mins") * F.col("sub_rows")))
+    # A viewer is a user with viewing rows, even when all their minutes are null.
+    counted = joined.groupBy("platform", "tenure_from_months").agg(
+        F.count("user_id").alias("users"),
+        F.count(F.when(F.col("view_rows").isNotNull(), F.col("user_id"))).alias("viewers"),
+        F.sum("mins").alias("_mins"))
+    return (counted.select("platform", "tenure_from_months", "users", "viewers",
+                           hours(F.col("_mins"), F.col("users")).alias("avg_watch_time_hours"))
+            .orderBy("platform", "tenure_from_months"))
+
+
 def non_viewers(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     """Subscribers with no viewing row on their platform, as re-engagement targets."""
     viewers = views.where(F.col("user_id").isNotNull()).select("platform", "user_id")
@@ -374,3 +405,17 @@ WHERE c.user_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM subscribers s WHERE s.platform = c.platform AND s.user_id = c.user_id)
 GROUP BY ALL
 """
+
+_TENURE_STOP = "least(coalesce(last_active_date, DATE '2024-11-30'), DATE '2024-11-30')"
+
+WATCH_TIME_BY_TENURE_SQL = f"""
+WITH s AS (
+  SELECT platform, user_id,
+         CAST(floor(({months_sql("subscription_date", _TENURE_STOP)}) / 3) * 3 AS INTEGER) AS tenure_from_months
+  FROM subscribers WHERE subscription_date <= DATE '2024-11-30')
+SELECT s.platform, s.tenure_from_months, CAST(count(DISTINCT s.user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT c.user_id) AS BIGINT) AS viewers,
+       {ratio_sql("sum(c.total_watch_time_mins)", "count(DISTINCT s.user_id) * 60")} AS avg_watch_time_hours
+FROM s LEFT JOIN content_consumption c ON s.platform = c.platform AND s.user_id = c.user_id
+GROUP BY ALL
+"""

@@ -245,3 +245,12 @@ def test_free_to_paid_by_city_tier(spark, subs):
         (A, "U3", "18-24", "Tier 2", "2024-01-01", "Free", "Legacy", "2024-02-01", None),  # not a paid plan
     ])
     assert rows(revenue.free_to_paid_by_city_tier(odd)) == [(A, "Tier 2", 2, 1, 50.0)]
+
+
+def test_watch_time_by_tenure(subs, views):
+    # Tenure to 2024-11-30 or inactivity: a U2 4 and U5 5 months (band 3), U7 7 (band 6),
+    # U1 10, U3 10, U4 9, U6 11 (band 9; U4's only viewing row has null minutes but is a viewer);
+    # b U3 2 (band 0), U1 10 and U2 9 (band 9), U4 21 (band 21).
+    assert rows(engagement.watch_time_by_tenure(subs, views)) == [
+        (A, 3, 2, 1, 0.83), (A, 6, 1, 0, None), (A, 9, 4, 3, 4.44),
+        (B, 0, 1, 1, 0.83), (B, 9, 2, 2, 45.0), (B, 21, 1, 0, None)]

@@ -47,6 +47,7 @@ CASES = [
     (reports.plan_change_lag, transitions.PLAN_CHANGE_LAG_SQL),
     (reports.inactivity_by_change_direction, transitions.INACTIVITY_BY_CHANGE_DIRECTION_SQL),
     (reports.free_to_paid_by_city_tier, revenue.FREE_TO_PAID_BY_CITY_TIER_SQL),
+    (reports.watch_time_by_tenure, engagement.WATCH_TIME_BY_TENURE_SQL),
     (reports.engagement_gap, engagement.ENGAGEMENT_GAP_SQL),
     (reports.monetization_summary, revenue.MONETIZATION_SUMMARY_SQL),
     (reports.device_watch_totals, engagement.DEVICE_WATCH_TOTALS_SQL),
