@@ -202,6 +202,10 @@ def downgrade_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.downgrade_trends(_subs(spark, data_dir), _catalogue(spark, data_dir))
 
 
+def downgrade_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transitions.downgrade_by_segment(_subs(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def upgrade_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.upgrade_patterns(_subs(spark, data_dir), _catalogue(spark, data_dir))
 

@@ -47,6 +47,31 @@ def downgrade_trends(subscribers: DataFrame, catalogue: PlanCatalogue) -> DataFr
             .orderBy(F.desc_nulls_last("downgrade_pct"), "platform"))
 
 
+def downgrade_by_segment(subscribers: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
+    """Downgrade rate per platform, age group and city tier, to aim retention offers.
+
+    The base is that of ``downgrade_trends``: users with a new plan and a
+    ranked old plan.  A user whose rows name two segments counts in each.
+    Users are reduced to one row per segment with a downgrade flag first, so
+    a user with many rows reaches the counting shuffle as one row.
+    """
+    keys = ["platform", "age_group", "city_tier"]
+    changers = subscribers.where(F.col("new_subscription_plan").isNotNull()).select(
+        *keys, "user_id", "subscription_plan", "new_subscription_plan")
+    ranked = catalogue.with_level(changers, "subscription_plan", "old_level", how="inner")
+    ranked = catalogue.with_level(ranked, "new_subscription_plan", "new_level", how="left")
+    per_user = (ranked.groupBy(*keys, "user_id")
+                .agg(F.max((F.col("new_level") < F.col("old_level")).cast("int")).alias("_down")))
+    counted = per_user.groupBy(*keys).agg(
+        F.count("user_id").alias("changers"),
+        F.count(F.when(F.col("_down") == 1, F.col("user_id"))).alias("downgraders"))
+    return (counted.where(F.col("changers") > 0)
+            .select(*keys, "changers", "downgraders",
+                    pct(F.col("downgraders"), F.col("changers")).alias("downgrade_pct"))
+            .orderBy("platform", F.desc("downgrade_pct"), F.asc_nulls_first("age_group"),
+                     F.asc_nulls_first("city_tier")))
+
+
 def _paths(subscribers: DataFrame, catalogue: PlanCatalogue, upward: bool,
            path_col: str, count_col: str, share_col: str) -> DataFrame:
     ranked = catalogue.with_level(_changers(subscribers), "subscription_plan", "old_level", how="inner")
@@ -253,6 +278,16 @@ SELECT platform,
 FROM k GROUP BY platform
 """
 
+DOWNGRADE_BY_SEGMENT_SQL = f"""
+WITH k AS (SELECT * FROM ({_LEVELS}) WHERE new_subscription_plan IS NOT NULL AND old_level IS NOT NULL
+           AND user_id IS NOT NULL)
+SELECT platform, age_group, city_tier, CAST(count(DISTINCT user_id) AS BIGINT) AS changers,
+       CAST(count(DISTINCT CASE WHEN new_level < old_level THEN user_id END) AS BIGINT) AS downgraders,
+       {pct_sql("count(DISTINCT CASE WHEN new_level < old_level THEN user_id END)",
+                "count(DISTINCT user_id)")} AS downgrade_pct
+FROM k GROUP BY ALL
+"""
+
 
 def _paths_sql(cmp: str, path: str, count: str, share: str) -> str:
     return f"""

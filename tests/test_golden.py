@@ -254,3 +254,22 @@ def test_watch_time_by_tenure(subs, views):
     assert rows(engagement.watch_time_by_tenure(subs, views)) == [
         (A, 3, 2, 1, 0.83), (A, 6, 1, 0, None), (A, 9, 4, 3, 4.44),
         (B, 0, 1, 1, 0.83), (B, 9, 2, 2, 45.0), (B, 21, 1, 0, None)]
+
+
+def test_downgrade_by_segment(subs, catalogue):
+    # a: U4 downgraded among four 18-24 Tier 1 changers; U6's Legacy is unranked, U7's VIP is not in a's catalogue.
+    assert rows(transitions.downgrade_by_segment(subs, catalogue)) == [
+        (A, "18-24", "Tier 1", 4, 1, 25.0), (A, "25-34", "Tier 2", 1, 0, 0.0), (B, "25-34", "Tier 1", 3, 1, 33.33)]
+
+
+def test_downgrade_by_segment_odd_rows(spark, catalogue):
+    odd = fx.subscribers(spark, [
+        (A, "U1", "18-24", "Tier 1", "2024-01-01", "Premium", "Basic", "2024-02-01", None),
+        (A, "U1", "18-24", "Tier 1", "2024-01-01", "Premium", "Basic", "2024-02-01", None),  # repeated row
+        (A, "U1", None, "Tier 1", "2024-01-01", "Premium", "Free", "2024-03-01", None),  # second segment
+        (A, None, "18-24", "Tier 1", "2024-01-01", "Premium", "Basic", "2024-02-01", None),  # no user
+        (A, None, "45+", "Tier 3", "2024-01-01", "Premium", "Basic", "2024-02-01", None),  # only unknown users
+        (A, "U2", "18-24", "Tier 1", "2024-01-01", "Free", "Basic", "2024-02-01", None),
+    ])
+    assert rows(transitions.downgrade_by_segment(odd, catalogue)) == [
+        (A, None, "Tier 1", 1, 1, 100.0), (A, "18-24", "Tier 1", 2, 1, 50.0)]
