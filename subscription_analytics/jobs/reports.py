@@ -169,6 +169,10 @@ def primary_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewers.primary_device(_views(spark, data_dir))
 
 
+def inactivity_by_primary_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.inactivity_by_primary_device(_subs(spark, data_dir), _views(spark, data_dir))
+
+
 def multi_device_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewers.multi_device_users(_views(spark, data_dir))
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from subscription_analytics.functions import activity_status, completed_months, hours, pct, ratio
 from subscription_analytics.functions.sqltext import months_sql, pct_sql, ratio_sql
 from subscription_analytics.operators.ranking import number_within
+from subscription_analytics.operators.viewers import primary_devices
 
 
 def _viewing_per_user(views: DataFrame, *extra: str) -> DataFrame:
@@ -171,6 +172,27 @@ def inactivity_by_city_tier(subscribers: DataFrame) -> DataFrame:
     return inactivity_by(subscribers, "city_tier")
 
 
+def inactivity_by_primary_device(subscribers: DataFrame, views: DataFrame) -> DataFrame:
+    """Share of subscribers inactive, per platform and the device they watch most on.
+
+    Shows whether users who mainly watch on one kind of device stay longer.
+    Only subscribers with viewing on a known device count; a user is
+    inactive when any of its rows has a last-active date.  Both sides are
+    one row per user before the join, so a user with many rows cannot skew
+    it.
+    """
+    status = (subscribers.where(F.col("user_id").isNotNull())
+              .groupBy("platform", "user_id")
+              .agg(F.max(F.col("last_active_date").isNotNull().cast("int")).alias("_inactive")))
+    joined = primary_devices(views).select("platform", "user_id", "primary_device").join(
+        status, ["platform", "user_id"], "inner")
+    return (joined.groupBy("platform", "primary_device")
+            .agg(F.count(F.lit(1)).alias("users"), F.sum("_inactive").alias("inactive_users"))
+            .select("platform", "primary_device", "users", "inactive_users",
+                    pct(F.col("inactive_users"), F.col("users")).alias("inactivity_rate_pct"))
+            .orderBy("platform", "primary_device"))
+
+
 def device_share_by_age(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     """Each device's share of an age group's matched minutes, per platform.
 
@@ -419,3 +441,21 @@ SELECT s.platform, s.tenure_from_months, CAST(count(DISTINCT s.user_id) AS BIGIN
 FROM s LEFT JOIN content_consumption c ON s.platform = c.platform AND s.user_id = c.user_id
 GROUP BY ALL
 """
+
+INACTIVITY_BY_PRIMARY_DEVICE_SQL = f"""
+WITH d AS (
+  SELECT platform, user_id, device_type, coalesce(sum(total_watch_time_mins), 0) AS mins
+  FROM content_consumption WHERE user_id IS NOT NULL AND device_type IS NOT NULL GROUP BY ALL),
+p AS (
+  SELECT platform, user_id, device_type AS primary_device FROM (
+    SELECT *, row_number() OVER (PARTITION BY platform, user_id ORDER BY mins DESC, device_type ASC) AS rn
+    FROM d) WHERE rn = 1),
+s AS (
+  SELECT platform, user_id, max(CASE WHEN last_active_date IS NOT NULL THEN 1 ELSE 0 END) AS inactive
+  FROM subscribers WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT p.platform, p.primary_device, CAST(count(*) AS BIGINT) AS users,
+       CAST(sum(s.inactive) AS BIGINT) AS inactive_users,
+       {pct_sql("sum(s.inactive)", "count(*)")} AS inactivity_rate_pct
+FROM p JOIN s ON p.platform = s.platform AND p.user_id = s.user_id
+GROUP BY ALL
+"""

@@ -51,19 +51,29 @@ def top_watchers(views: DataFrame, k: int = 10) -> DataFrame:
             .orderBy("platform", "watcher_rank"))
 
 
-def primary_device(views: DataFrame) -> DataFrame:
-    """Each viewer's device with most minutes (ties to the smallest device name) and its share."""
+def primary_devices(views: DataFrame) -> DataFrame:
+    """One row per viewer with a known device: ``primary_device``, ``device_mins``, ``all_mins``.
+
+    The primary device has most minutes, ties to the smallest device name.
+    Both steps aggregate, so a hot account is one row per task before each
+    shuffle.
+    """
     per_device = (views.where(F.col("user_id").isNotNull() & F.col("device_type").isNotNull())
                   .groupBy("platform", "user_id", "device_type")
                   .agg(F.coalesce(F.sum("total_watch_time_mins"), F.lit(0)).alias("mins")))
     # The smallest (-mins, device) is the largest minutes, then the smallest name.
     best = F.min(F.struct((-F.col("mins")).alias("neg"), F.col("device_type").alias("device")))
-    per_viewer = (per_device.groupBy("platform", "user_id")
-                  .agg(best.alias("_best"), F.sum("mins").alias("_all")))
-    return (per_viewer.select("platform", "user_id",
-                              F.col("_best.device").alias("primary_device"),
-                              (-F.col("_best.neg")).alias("device_mins"),
-                              pct(-F.col("_best.neg"), F.col("_all")).alias("share_pct"))
+    return (per_device.groupBy("platform", "user_id")
+            .agg(best.alias("_best"), F.sum("mins").alias("all_mins"))
+            .select("platform", "user_id", F.col("_best.device").alias("primary_device"),
+                    (-F.col("_best.neg")).alias("device_mins"), "all_mins"))
+
+
+def primary_device(views: DataFrame) -> DataFrame:
+    """Each viewer's device with most minutes (ties to the smallest device name) and its share."""
+    return (primary_devices(views)
+            .select("platform", "user_id", "primary_device", "device_mins",
+                    pct(F.col("device_mins"), F.col("all_mins")).alias("share_pct"))
             .orderBy("platform", "user_id"))
 
 

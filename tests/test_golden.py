@@ -273,3 +273,27 @@ def test_downgrade_by_segment_odd_rows(spark, catalogue):
     ])
     assert rows(transitions.downgrade_by_segment(odd, catalogue)) == [
         (A, None, "Tier 1", 1, 1, 100.0), (A, "18-24", "Tier 1", 2, 1, 50.0)]
+
+
+def test_inactivity_by_primary_device(subs, views):
+    # a: U1 mostly on Mobile, U2 (inactive) Mobile, U4 TV with unknown minutes, U6 Laptop; U9 is no subscriber.
+    assert rows(engagement.inactivity_by_primary_device(subs, views)) == [
+        (A, "Laptop", 1, 0, 0.0), (A, "Mobile", 2, 1, 50.0), (A, "TV", 1, 0, 0.0),
+        (B, "Mobile", 2, 1, 50.0), (B, "TV", 1, 0, 0.0)]
+
+
+def test_inactivity_by_primary_device_odd_rows(spark):
+    odd_subs = fx.subscribers(spark, [
+        (A, "U1", "18-24", "Tier 1", "2024-01-01", "Free", None, None, None),
+        (A, "U1", "18-24", "Tier 1", "2024-01-01", "Free", None, None, "2024-05-01"),  # one row inactive
+        (A, "U2", "18-24", "Tier 1", "2024-01-01", "Free", None, None, None),
+        (A, None, "18-24", "Tier 1", "2024-01-01", "Free", None, None, "2024-05-01"),  # no user
+    ])
+    odd_views = fx.viewing(spark, [
+        (A, "U1", "TV", 60), (A, "U1", "Mobile", 60),  # tie: the smaller device name wins
+        (A, "U1", None, 500),  # unknown device is not a candidate
+        (A, None, "TV", 100),  # no user
+        (A, "U2", "TV", None),
+    ])
+    assert rows(engagement.inactivity_by_primary_device(odd_subs, odd_views)) == [
+        (A, "Mobile", 1, 1, 100.0), (A, "TV", 1, 0, 0.0)]

@@ -78,6 +78,7 @@ CASES = [
     (reports.user_watch_totals, viewers.USER_WATCH_TOTALS_SQL),
     (reports.top_watchers, viewers.TOP_WATCHERS_SQL),
     (reports.primary_device, viewers.PRIMARY_DEVICE_SQL),
+    (reports.inactivity_by_primary_device, engagement.INACTIVITY_BY_PRIMARY_DEVICE_SQL),
     (reports.multi_device_users, viewers.MULTI_DEVICE_USERS_SQL),
     (reports.watch_time_by_plan, engagement.WATCH_TIME_BY_PLAN_SQL),
     (reports.watch_time_deciles, viewers.WATCH_TIME_DECILES_SQL),
