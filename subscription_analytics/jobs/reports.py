@@ -242,6 +242,11 @@ def inactivity_by_change_direction(spark: SparkSession, data_dir: str) -> DataFr
     return transitions.inactivity_by_change_direction(_subs(spark, data_dir), _catalogue(spark, data_dir))
 
 
+def watch_time_by_change_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transitions.watch_time_by_change_direction(_subs(spark, data_dir), _views(spark, data_dir),
+                                                      _catalogue(spark, data_dir))
+
+
 def upgrade_revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.upgrade_revenue_uplift(_subs(spark, data_dir), _catalogue(spark, data_dir))
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscription_analytics.functions import pct, ratio
+from subscription_analytics.functions import hours, pct, ratio
 from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
 from subscription_analytics.operators.engagement import inactivity_by
 from subscription_analytics.operators.markov import STATIONARY_SCHEMA, long_run_share
+from subscription_analytics.operators.viewers import viewer_totals
 from subscription_analytics.plans.catalogue import PlanCatalogue, classify_plan_changes
 
 # Separator in a path label such as "Free → Basic": space, U+2192 RIGHTWARDS ARROW, space.
@@ -210,6 +211,32 @@ def plan_stationary_share(subscribers: DataFrame, catalogue: PlanCatalogue) -> D
             .orderBy("platform", "plan"))
 
 
+def watch_time_by_change_direction(subscribers: DataFrame, views: DataFrame,
+                                   catalogue: PlanCatalogue) -> DataFrame:
+    """Hours watched per subscriber among upgraders, downgraders, same-plan movers and non-changers.
+
+    Tells whether users who move up the plan ladder watch more.  Directions
+    are those of ``classify_plan_changes``; a user whose rows disagree counts
+    in each direction it shows, with its total minutes.  Non-viewers count
+    with 0 minutes; ``viewers`` are the users with any viewing row.  Both
+    sides are one row per user before the join, so a user with many viewing
+    rows is summed map-side and cannot skew it.
+    """
+    directions = (classify_plan_changes(
+        subscribers.where(F.col("user_id").isNotNull())
+        .select("platform", "user_id", "subscription_plan", "new_subscription_plan"), catalogue)
+        .select("platform", "user_id", F.col("change_kind").alias("direction"))
+        .distinct())
+    watched = viewer_totals(views).select("platform", "user_id", "total_mins", F.lit(1).alias("_viewer"))
+    joined = directions.join(watched, ["platform", "user_id"], "left")
+    return (joined.groupBy("platform", "direction")
+            .agg(F.count(F.lit(1)).alias("users"), F.count("_viewer").alias("viewers"),
+                 F.coalesce(F.sum("total_mins"), F.lit(0)).alias("_mins"))
+            .select("platform", "direction", "users", "viewers",
+                    hours(F.col("_mins"), F.col("users")).alias("hours_per_user"))
+            .orderBy("platform", "direction"))
+
+
 def inactivity_by_change_direction(subscribers: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
     """Share of users inactive among those who upgraded, downgraded, kept or never changed plan.
 
@@ -386,3 +413,13 @@ SELECT platform, change_kind AS direction, CAST(count(DISTINCT user_id) AS BIGIN
                 "count(DISTINCT user_id)")} AS inactivity_rate_pct
 FROM ({_LEVELS}) GROUP BY ALL
 """
+
+WATCH_TIME_BY_CHANGE_DIRECTION_SQL = f"""
+WITH c AS (SELECT DISTINCT platform, user_id, change_kind AS direction FROM ({_LEVELS}) WHERE user_id IS NOT NULL),
+v AS (SELECT platform, user_id, sum(total_watch_time_mins) AS mins
+      FROM content_consumption WHERE user_id IS NOT NULL GROUP BY ALL)
+SELECT c.platform, c.direction, CAST(count(*) AS BIGINT) AS users, CAST(count(v.user_id) AS BIGINT) AS viewers,
+       {ratio_sql("coalesce(sum(v.mins), 0)", "count(*) * 60")} AS hours_per_user
+FROM c LEFT JOIN v ON c.platform = v.platform AND c.user_id = v.user_id
+GROUP BY ALL
+"""

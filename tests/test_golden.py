@@ -297,3 +297,12 @@ def test_inactivity_by_primary_device_odd_rows(spark):
     ])
     assert rows(engagement.inactivity_by_primary_device(odd_subs, odd_views)) == [
         (A, "Mobile", 1, 1, 100.0), (A, "TV", 1, 0, 0.0)]
+
+
+def test_watch_time_by_change_direction(subs, views, catalogue):
+    # a: upgraders U1-U3 (U3 never watched), downgrader U4 with unknown minutes, U5's two unchanged rows,
+    # U6 (Legacy) and U7 (VIP, not in a's catalogue) unranked; b: one user per direction.
+    assert rows(transitions.watch_time_by_change_direction(subs, views, catalogue)) == [
+        (A, "downgrade", 1, 1, 0.0), (A, "none", 1, 0, 0.0), (A, "unranked", 2, 1, 0.38),
+        (A, "upgrade", 3, 2, 6.22), (B, "downgrade", 1, 1, 50.0), (B, "none", 1, 0, 0.0),
+        (B, "same", 1, 1, 0.83), (B, "upgrade", 1, 1, 40.0)]

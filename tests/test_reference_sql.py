@@ -46,6 +46,7 @@ CASES = [
     (reports.reactivation_candidates, engagement.REACTIVATION_CANDIDATES_SQL),
     (reports.plan_change_lag, transitions.PLAN_CHANGE_LAG_SQL),
     (reports.inactivity_by_change_direction, transitions.INACTIVITY_BY_CHANGE_DIRECTION_SQL),
+    (reports.watch_time_by_change_direction, transitions.WATCH_TIME_BY_CHANGE_DIRECTION_SQL),
     (reports.downgrade_by_segment, transitions.DOWNGRADE_BY_SEGMENT_SQL),
     (reports.free_to_paid_by_city_tier, revenue.FREE_TO_PAID_BY_CITY_TIER_SQL),
     (reports.watch_time_by_tenure, engagement.WATCH_TIME_BY_TENURE_SQL),
