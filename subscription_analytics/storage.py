@@ -3,7 +3,7 @@
 Written tables (curated copies, quarantines, current state, stream progress)
 go under one shared root so that every executor can read them back:
 
-1. the session setting ``subscription_analytics.work_dir`` when given, else
+1. the session setting ``spark.subscription_analytics.work_dir`` when given, else
 2. ``<spark.checkpoint.dir>/subscription_analytics`` -- the shared folder the
    cluster names for checkpoints, else
 3. ``<spark.sql.warehouse.dir>/subscription_analytics``.
@@ -19,7 +19,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "subscription_analytics.work_dir"
+WORK_DIR_CONF = "spark.subscription_analytics.work_dir"
 
 
 def work_root(spark: SparkSession) -> str:

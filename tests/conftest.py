@@ -17,7 +17,7 @@ def spark(work_dir):
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("subscription_analytics.work_dir", f"{work_dir}/tables")
+               .config("spark.subscription_analytics.work_dir", f"{work_dir}/tables")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if session.sparkContext.getCheckpointDir() is None:
