@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two bigint columns, ``a`` and ``b``; direction, repeats,
     self-links and nulls do not matter. Returns ``node, root``, one row per
-    node with an edge to another node.
+    linked node other than the roots themselves.
 
     Alternates two steps until nothing moves: each node's larger neighbours are
     linked to its smallest one, then its smaller neighbours are. Both keep the

@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = fold(F.col("doc_id"), 4) == 2
     scored = toxicity.score(docs, toxicity.fit(docs, labels, ~held_out))
-    return _judged(scored, held_out, "toxic")
+    return _judged(scored, held_out, F.col("toxic").alias("over_lang_threshold"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("held_out", held_out)
 
 
-def _judged(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
+def _judged(scored: DataFrame, held_out: Column, *more: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"), *more)
