@@ -44,10 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document left, and whether they decode to its text."""
     ranks = byte_bpe.rank_file()
-    encoded = byte_bpe.encode(docs, ranks).select("doc_id", "text", "n_tokens", "ids", F.col("ids").alias("token_ids"))
-    decoded = byte_bpe.decode(encoded, ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "n_tokens", F.col("token_ids").alias("ids"), exact.alias("exact"))
+    encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks).select(
+        "doc_id", "n_tokens", "ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    exact = F.col("digest") == F.sha2("decoded", 256)
+    return byte_bpe.decode(encoded, ranks).select("doc_id", "n_tokens", "ids", exact.alias("exact"))
 
 
 STAGES = [

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscription_analytics.llm.shared import with_text_results
+from subscription_analytics.llm.shared import slices, with_text_results
 
 #: The split pattern that the automaton reproduces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,8 +40,8 @@ START, IN_LETTER, IN_NUMBER, IN_OTHER, IN_SPACE, LED, ONE_LEFT, TWO_LEFT = range
 _STATES = 8
 _BEGINS = 8  # added to a state when the character begins a piece
 _BLOCK = 64
-_TOGETHER = 1 << 19  # characters pre-tokenised at once
-_CACHE = 300_000
+_TOGETHER = 1 << 18  # characters pre-tokenised at once
+_CACHE = 120_000
 
 
 def _transitions() -> np.ndarray:
@@ -69,15 +69,15 @@ _STEP = _transitions().ravel()
 @functools.cache
 def character_classes() -> np.ndarray:
     """LETTER, NUMBER, SPACE or OTHER for every code point, by the Unicode tables of tiktoken."""
-    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
-    every = "".join(map(chr, points))
     kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
-        # Text outside the pattern is skipped, so what comes back is the class.
         matcher = tiktoken.Encoding("class", pat_str=pattern, special_tokens={},
                                     mergeable_ranks={bytes([b]): b for b in range(256)})
-        members = bytes(matcher.encode_ordinary(every)).decode()
-        kinds[np.frombuffer(members.encode("utf-32-le"), np.uint32)] = kind
+        for start in range(0, sys.maxunicode + 1, 1 << 12):
+            if not 0xD800 <= start < 0xE000:
+                # Text outside the pattern is skipped, so what comes back is the class.
+                members = bytes(matcher.encode_ordinary("".join(map(chr, range(start, start + (1 << 12))))))
+                kinds[np.frombuffer(members.decode().encode("utf-32-le"), np.uint32)] = kind
     return kinds
 
 
@@ -200,21 +200,22 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def decode(encoded: DataFrame, ranks: bytes, offsets: bool = False) -> DataFrame:
-    """Replace ``ids`` with ``decoded``, the text's bytes.
+    """Add ``decoded``, the bytes that each row's ``ids`` stand for.
 
     ``offsets`` also adds ``token_offsets``, the byte at which each token
-    begins, to find a token's text again. Null ids decode to null.
+    begins, to find a token's text again. Null ids decode to null. Input columns
+    named like the results are replaced.
     """
     new = ["decoded", "token_offsets"][: 1 + offsets]
-    kept = [c for c in encoded.columns if c not in ("ids", *new)]
-    work = encoded.select(*[F.col(f"`{c}`") for c in kept], F.col("ids").alias("__ids"))
+    kept = [c for c in encoded.columns if c not in new]
+    work = encoded.select(*[F.col(f"`{c}`") for c in kept])
     types = [T.BinaryType(), T.ArrayType(T.LongType())]
     schema = T.StructType([*[work.schema[c] for c in kept], *map(T.StructField, new, types)])
 
     def run(batches: Iterator[pa.RecordBatch]):
         codec = Codec(ranks)
-        for batch in batches:
-            tokens = [None if ids is None else codec.decode(ids) for ids in batch.column("__ids").to_pylist()]
+        for batch in slices(batches):
+            tokens = [None if ids is None else codec.decode(ids) for ids in batch.column("ids").to_pylist()]
             columns = [pa.array([None if t is None else b"".join(t) for t in tokens], pa.binary())]
             if offsets:
                 columns.append(pa.array([None if t is None else list(accumulate(map(len, t[:-1]), initial=0))[:len(t)]

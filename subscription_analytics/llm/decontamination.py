@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscription_analytics.llm.shared import utf8, written
+from subscription_analytics.llm.shared import slices, utf8, written
 
 WINDOW_WORDS = 10
 #: Benchmark text is searched for in blocks of about so many characters, each sent to every task.
@@ -82,7 +82,7 @@ def _rarity(docs: DataFrame, items: Items) -> dict[bytes, int]:
 
     def count(batches: Iterator[pa.RecordBatch]):
         counts: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for text in utf8(batch, "text"):
                 counts.update(vocabulary.intersection(words_of(text)))
         yield pa.RecordBatch.from_arrays(
@@ -119,7 +119,7 @@ def _search(found: DataFrame, items: Items, rarity: dict[bytes, int], window_wor
         return spans, ids
 
     def run(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
+        for batch in slices(batches):
             n_words, all_spans, all_items = [], [], []
             before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
             for text, (old_spans, old_items) in zip(utf8(batch, "text"), before):

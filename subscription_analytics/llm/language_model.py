@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from subscription_analytics.llm.shared import ASCII_LOWER, Adam, sigmoid, utf8, written
+from subscription_analytics.llm.shared import ASCII_LOWER, Adam, sigmoid, slices, utf8, written
 
 #: Classes of the neural part, the two special ones included.
 CLASSES = 768
@@ -144,7 +144,7 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
 
     def score(batches: Iterator[pa.RecordBatch]):
         part, row = TaskContext.get().partitionId() << 33, 0
-        for batch in batches:
+        for batch in slices(batches):
             results = []
             for text in utf8(batch, "text"):
                 words = tokens(text)
@@ -180,7 +180,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word stands in the texts: ``word, n``. Tasks add up before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]):
         counts: Counter[bytes] = Counter()
-        for batch in batches:
+        for batch in slices(batches):
             for text in utf8(batch, "text"):
                 counts.update(tokens(text))
                 if len(counts) > _HELD:
@@ -199,7 +199,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 def _class_numbers(texts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
     """Each text's classes, its end included, as unsigned 16-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
+        for batch in slices(batches):
             coded = [np.array([*[numbers.get(w, RARE) for w in tokens(t)], END], np.uint16).tobytes()
                      for t in utf8(batch, "text")]
             yield pa.RecordBatch.from_arrays([pa.array(coded, pa.binary())], names=["classes"])

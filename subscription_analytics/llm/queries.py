@@ -58,7 +58,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = byte_bpe.rank_file()
     encoded = (byte_bpe.encode(documents(spark, data_dir).select("doc_id", "text"), ranks)
                .select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids"))
-    return byte_bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return byte_bpe.decode(encoded, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("ids", "decoded")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

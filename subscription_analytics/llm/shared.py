@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,13 @@ def tables_written() -> int:
     return len(_tables)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches cut to at most so many rows, so that Python never holds a whole batch as objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     """A text column as UTF-8 bytes; null becomes empty."""
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
@@ -79,7 +86,7 @@ def with_text_results(
 
     def run(batches):
         compute = prepare()
-        for batch in batches:
+        for batch in slices(batches):
             results = compute(utf8(batch, "__text"))
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *results],
                                              names=schema.names)

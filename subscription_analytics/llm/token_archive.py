@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from subscription_analytics.llm.shared import utf8
+from subscription_analytics.llm.shared import slices, utf8
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 20
@@ -131,7 +131,7 @@ def write_archive(docs: DataFrame, tokenizer: str, end_id: int, path: str, block
             doc_ids, ids, size = [], [], 0
             return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, _ARROW)], names=_NAMES)
 
-        for batch in batches:
+        for batch in slices(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text")):
                 doc_ids.append(doc_id)
                 ids.append(encoder.encode(text) + end)
@@ -158,7 +158,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     offsets = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
 
     def documents(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
+        for batch in slices(batches, 1):
             for row in batch.to_pylist():
                 n = len(row["doc_ids"])
                 bounds = EliasFano(row["low_width"], row["low"], row["high"], row["samples"]).all(n + 1)

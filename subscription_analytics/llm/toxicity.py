@@ -9,7 +9,6 @@ is kept, and a logistic unit weighs them.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -35,9 +34,10 @@ _TOGETHER = 100_000
 _CACHE = 300_000
 
 
-def hashes(word: bytes) -> tuple[int, int]:
-    """Buckets of a word and of its first ``STEM`` characters."""
-    return zlib.crc32(word), zlib.crc32(b"^" + word.decode()[:STEM].encode())
+def hashes(words: Sequence[bytes]) -> np.ndarray:
+    """A row for each word with its bucket and that of its first ``STEM`` characters."""
+    return np.array([(zlib.crc32(w), zlib.crc32(b"^" + w.decode()[:STEM].encode())) for w in words],
+                    np.uint32).reshape(-1, 2)
 
 
 class ToxicityModel:
@@ -52,11 +52,10 @@ class ToxicityModel:
         self.buckets, self.vectors, self.filters = buckets, vectors, filters
         self.weights, self.bias, self.thresholds = weights, bias, thresholds or {}
 
-    def rows(self, words: Sequence[bytes]) -> np.ndarray:
-        """Rows of ``vectors`` for each word's two buckets; row 0 is the zero embedding."""
-        found = np.array([hashes(w) for w in words], np.int64).reshape(-1, 2)
-        at = np.minimum(np.searchsorted(self.buckets, found), len(self.buckets) - 1)
-        return np.where(self.buckets[at] == found, at + 1, 0)
+    def rows(self, hashed: np.ndarray) -> np.ndarray:
+        """Rows of ``vectors`` for hashed words; row 0 is the zero embedding."""
+        at = np.minimum(np.searchsorted(self.buckets, hashed), len(self.buckets) - 1)
+        return np.where(self.buckets[at] == hashed, at + 1, 0)
 
     def responses(self, rows: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Filter responses at every place of texts that lie end to end, each followed by ``_PAD`` zero rows.
@@ -78,27 +77,24 @@ class ToxicityModel:
         return sigmoid(np.maximum(strongest, 0) @ self.weights + self.bias[0])
 
     @classmethod
-    def fit(cls, texts: list[list[bytes]], toxic: np.ndarray) -> ToxicityModel:
-        """Train on tokenised texts.
+    def fit(cls, texts: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
+        """Train on texts of hashed words.
 
         Embeddings begin with each bucket's evidence, the smoothed log odds of
         standing in toxic texts, in their first dimension. Without examples of
         both classes every text scores the class share, or one half.
         """
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        seen, bad = Counter(), Counter()
-        coded: dict[bytes, tuple[int, int]] = {}
-        for words, y in zip(texts, toxic):
-            own = set()
-            for w in set(words):
-                if w not in coded:
-                    coded[w] = hashes(w)
-                own.update(coded[w])
-            seen.update(own)
-            if y:
-                bad.update(own)
-        buckets = np.array(sorted(b for b, n in seen.items() if n > 1) or [-1], np.int64)
-        n, hits = (np.array([c[b] for b in buckets.tolist()], float) for c in (seen, bad))
+        own = [np.unique(t) for t in texts]
+        seen, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *own]), return_counts=True)
+        buckets, n = seen[n > 1], n[n > 1]
+        if not len(buckets):
+            buckets, n = np.zeros(1, np.uint32), np.ones(1)
+        bad, hits_in = np.unique(np.concatenate([np.zeros(0, np.uint32), *[t for t, y in zip(own, toxic) if y]]),
+                                 return_counts=True)
+        hits = np.zeros(len(buckets))
+        _, at, there = np.intersect1d(buckets, bad, return_indices=True)
+        hits[at] = hits_in[there]
         evidence = np.log((hits + 5 * share) / (n - hits + 5 * (1 - share))) - np.log(share / (1 - share))
         rng = np.random.default_rng(0)
         vectors = rng.normal(0, 0.02, (len(buckets) + 1, DIMENSIONS)).astype(np.float32)
@@ -109,7 +105,7 @@ class ToxicityModel:
         weights, bias = np.zeros(FILTERS * len(WIDTHS), np.float32), np.array([np.log(share / (1 - share))], np.float32)
         model = cls(buckets, vectors, filters, weights, bias)
         if 0 < toxic.sum() < len(toxic):
-            model._train([model.rows(words) for words in texts], toxic, rng)
+            model._train([model.rows(t) for t in texts], toxic, rng)
         return model
 
     def _train(self, texts: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> None:
@@ -151,14 +147,19 @@ def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMP
     One in five of them is kept back to set each language's threshold: the one
     with the best F1 there, or 0.5 for a language without toxic examples.
     """
-    rows = labelled_sample(docs, labels, "toxic", training, sample).toArrow().to_pylist()
-    rows.sort(key=lambda r: (zlib.crc32((r["text"] or "").encode()), r["y"]))
-    texts = [words_of((r["text"] or "").encode()) for r in rows]
+    def prepare():
+        return lambda texts: [pa.array([hashes(words_of(t)).tobytes() for t in texts], pa.binary())]
+
+    rows = with_text_results(labelled_sample(docs, labels, "toxic", training, sample),
+                             [T.StructField("hashed", T.BinaryType())], prepare, keep=["lang", "y"]).collect()
+    rows.sort(key=lambda r: (zlib.crc32(r["hashed"]), r["y"]))
+    texts = [np.frombuffer(r["hashed"], np.uint32).reshape(-1, 2) for r in rows]
     toxic = np.array([r["y"] for r in rows], int)
     fitted = np.arange(len(rows)) % 5 > 0
     model = ToxicityModel.fit([t for t, keep in zip(texts, fitted) if keep], toxic[fitted])
     kept = np.flatnonzero(~fitted)
-    scores = Scorer(model).score([texts[k] for k in kept])
+    pad = np.zeros((_PAD, 2), np.int64)
+    scores = [model.score(np.concatenate([model.rows(texts[k]), pad]), [len(texts[k])])[0] for k in kept]
     by_language: dict[str | None, list] = {}
     for k, s in zip(kept, scores):
         by_language.setdefault(rows[k]["lang"], []).append((s, toxic[k]))
@@ -200,7 +201,7 @@ class Scorer:
             self._rows = self._rows[:1]
         new = list(set().union(*texts).difference(known))
         known.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-        self._rows = np.concatenate([self._rows, self.model.rows(new)])
+        self._rows = np.concatenate([self._rows, self.model.rows(hashes(new))])
         places = np.concatenate([part for words in texts for part in
                                  (np.fromiter(map(known.__getitem__, words), np.int64, len(words)), [0] * _PAD)])
         return self.model.score(self._rows[places.astype(np.int64)], [len(t) for t in texts])
