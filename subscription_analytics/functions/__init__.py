@@ -4,11 +4,9 @@ from subscription_analytics.functions.measures import (
     activity_status,
     completed_months,
     hours,
-    is_active_at,
     month_name,
     pct,
     ratio,
-    users_if,
     utc_date,
 )
 
@@ -16,10 +14,8 @@ __all__ = [
     "activity_status",
     "completed_months",
     "hours",
-    "is_active_at",
     "month_name",
     "pct",
     "ratio",
-    "users_if",
     "utc_date",
 ]

@@ -52,11 +52,6 @@ def hours(minutes: ColumnOrName, users: ColumnOrName) -> Column:
     return ratio(minutes, _col(users).cast("long") * F.lit(60))
 
 
-def users_if(condition: Column, user_col: str = "user_id") -> Column:
-    """Number of distinct non-null users for whom ``condition`` holds on some row."""
-    return F.count_distinct(F.when(condition, F.col(user_col)))
-
-
 def month_name(date_col: ColumnOrName) -> Column:
     """Full English month name, e.g. ``January``; null for a null date."""
     return F.date_format(_col(date_col), "MMMM")
@@ -67,13 +62,6 @@ def activity_status(last_active_col: ColumnOrName = "last_active_date") -> Colum
     return F.when(_col(last_active_col).isNull(), F.lit("Active")).otherwise(F.lit("Inactive"))
 
 
-def is_active_at(day: ColumnOrName, signup_col: ColumnOrName = "subscription_date",
-                 last_active_col: ColumnOrName = "last_active_date") -> Column:
-    """True when a subscriber row has signed up by ``day`` and is not yet inactive then."""
-    last = _col(last_active_col)
-    return (_col(signup_col) <= _col(day)) & (last.isNull() | (last > _col(day)))
-
-
 def completed_months(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole calendar months from ``start`` to ``end``, never below zero.
 

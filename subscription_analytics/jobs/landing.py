@@ -52,7 +52,7 @@ def subscriber_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     target = job_dir(spark, "subscriber_validation", data_dir)
     (quality.subscriber_violations(subs, catalogue).write.mode("overwrite")
      .partitionBy("rule").parquet(f"{target}/quarantine"))
-    return quality.subscriber_validation(subs, catalogue)
+    return quality.count_violations(spark.read.parquet(f"{target}/quarantine"))
 
 
 def subscriber_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +71,18 @@ REPORT_ANALYSES = (
 
 
 def merger_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the four tables, run the twelve comparisons on the curated copies, write each result.
+    """Land the four tables, run the twelve comparisons on all landed rows, write each result.
+
+    Rows that the landing sets aside for want of a key still count in revenue
+    and activity rates, so the comparisons read them too.
 
     Returns one row per written output table: its name, location and rows.
     """
-    subs = load_subscribers(spark, data_dir)
-    views = load_content_consumption(spark, data_dir)
-    titles = load_contents(spark, data_dir)
-    catalogue = PlanCatalogue.validated(load_plan_catalogue(spark, data_dir))
+    root = job_dir(spark, "merger_report", data_dir)
+    subs, views, titles = (loaders.load_all_rows(spark, data_dir, name, f"{root}/landed/{name}")
+                           for name in ("subscribers", "content_consumption", "contents"))
+    catalogue = PlanCatalogue.validated(
+        loaders.load_plan_catalogue(spark, data_dir, f"{root}/landed/plan_catalogue"))
     results = {
         "total_users": audience.total_users(subs),
         "monthly_user_growth": audience.monthly_user_growth(subs),
@@ -93,7 +97,6 @@ def merger_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_revenue": revenue.total_revenue(subs, catalogue),
         "monthly_revenue": revenue.monthly_revenue(subs, catalogue),
     }
-    root = job_dir(spark, "merger_report", data_dir)
     manifest = []
     for name in REPORT_ANALYSES:
         path = f"{root}/{name}"

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscription_analytics.functions import is_active_at, month_name, pct, ratio
+from subscription_analytics.functions import month_name, pct, ratio
 from subscription_analytics.functions.sqltext import pct_sql, ratio_sql
 from subscription_analytics.operators.calendar import (
     MASK_MONTHS,
@@ -79,13 +79,13 @@ def user_demographics(subscribers: DataFrame) -> DataFrame:
 def _share_of_platform(subscribers: DataFrame, key: str, users_col: str = "users") -> DataFrame:
     """Distinct users per (platform, key) and their share of the platform's distinct users.
 
-    One scan: a rollup yields both the group counts and the platform totals,
-    and ``grouping`` tells a real null key from the rolled-up total.
+    Rows are reduced to one per platform, key and user before two grouping sets
+    yield the group counts and the platform totals; ``grouping`` tells a real
+    null key from a total.
     """
-    rolled = (subscribers.rollup("platform", key)
-              .agg(F.count_distinct("user_id").alias(users_col),
-                   F.grouping(key).alias("_total"), F.grouping("platform").alias("_all"))
-              .where(F.col("_all") == 0))
+    rolled = (subscribers.select("platform", key, "user_id").distinct()
+              .groupingSets([["platform", key], ["platform"]], "platform", key)
+              .agg(F.count_distinct("user_id").alias(users_col), F.grouping(key).alias("_total")))
     platform_users = F.max(F.when(F.col("_total") == 1, F.col(users_col))).over(
         Window.partitionBy("platform"))
     return (rolled.withColumn("_platform_users", platform_users)
@@ -209,24 +209,22 @@ def monthly_active_base(subscribers: DataFrame, first_month: str = "2024-01",
     Each user is reduced to one row holding the months in which any of its
     rows is active (a bitmask), and every month's count comes out of one
     aggregate over those rows, so the shuffle carries one row per user rather
-    than one per user and month.  Periods longer than a mask can hold fall
-    back to exploding each row's active months.
+    than one per user and month.  A long period takes one mask for every
+    ``MASK_MONTHS`` months.
     """
     first, last = parse_month(first_month), parse_month(last_month)
     keyed = (subscribers.where(F.col("user_id").isNotNull() & F.col("subscription_date").isNotNull())
              .select("platform", "user_id", "subscription_date", "last_active_date"))
     lo, hi = _active_month_span(first, last)
-    months = last - first + 1
-    if months <= MASK_MONTHS:
-        per_user = (keyed.groupBy("platform", "user_id")
-                    .agg(F.bit_or(span_mask(lo, hi, first)).alias("_months")))
-        active = (per_user.groupBy("platform").agg(month_bit_counts(F.col("_months"), months).alias("_counts"))
-                  .select("platform", F.posexplode("_counts").alias("_bit", "active_users"))
-                  .select("platform", (F.col("_bit") + F.lit(first)).alias("m"), "active_users"))
-    else:
-        active = (keyed.distinct()
-                  .select("platform", "user_id", F.explode(month_range(lo, hi)).alias("m"))
-                  .groupBy("platform", "m").agg(F.count_distinct("user_id").alias("active_users")))
+    masks = {f"_months{k}": (start, min(start + MASK_MONTHS - 1, last))
+             for k, start in enumerate(range(first, last + 1, MASK_MONTHS))}
+    per_user = keyed.groupBy("platform", "user_id").agg(*[
+        F.bit_or(span_mask(F.greatest(lo, F.lit(a)), F.least(hi, F.lit(b)), a)).alias(name)
+        for name, (a, b) in masks.items()])
+    counts = F.concat(*[month_bit_counts(F.col(name), b - a + 1) for name, (a, b) in masks.items()])
+    active = (per_user.groupBy("platform").agg(counts.alias("_counts"))
+              .select("platform", F.posexplode("_counts").alias("_month", "active_users"))
+              .select("platform", (F.col("_month") + F.lit(first)).alias("m"), "active_users"))
     signed = cumulative_user_base(subscribers, first_month, last_month)
     grid = signed.select("platform", "month_end", F.col("users_to_date").alias("signed_up_users"),
                          month_index(F.col("month_end")).alias("m"))
@@ -300,11 +298,6 @@ def tenure_to_inactivity(subscribers: DataFrame) -> DataFrame:
             .orderBy("platform", "subscription_plan"))
 
 
-def active_at(subscribers: DataFrame, day: str) -> DataFrame:
-    """Subscriber rows active at ``day`` (signed up, last-active date null or later)."""
-    return subscribers.where(is_active_at(F.lit(day).cast("date")))
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # each analysis's result independently of the Spark code above.
 

@@ -46,8 +46,7 @@ def catalogue_conflicts(contents: DataFrame) -> DataFrame:
             .agg(F.count_distinct("language").alias("languages"),
                  F.count_distinct("content_type").alias("content_types"),
                  F.count(F.lit(1)).alias("listings"))
-            .where((F.col("languages") >= 2) | (F.col("content_types") >= 2))
-            .orderBy("platform", "content_id"))
+            .where((F.col("languages") >= 2) | (F.col("content_types") >= 2)))
 
 
 # Reference SQL (DuckDB) stating each analysis's result independently of the Spark code.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.functions import activity_status, completed_months, hours, pct, ratio
 from subscription_analytics.functions.sqltext import months_sql, pct_sql, ratio_sql
-from subscription_analytics.operators.ranking import number_within
+from subscription_analytics.operators.ranking import value_positions
 from subscription_analytics.operators.viewers import primary_devices
 
 
@@ -218,8 +218,7 @@ def reactivation_candidates(subscribers: DataFrame, views: DataFrame) -> DataFra
     A user is inactive when any of its rows has a last-active date; its
     minutes are the sum of its viewing rows (0 when all are null).  The
     median is exact, over the platform's subscribers that have viewing: the
-    per-user totals are numbered with ``number_within`` (range-partitioned,
-    so no platform sits in one task) and the two middle values averaged.
+    two middle positions are found from how many users have each total.
     Comparing twice a user's minutes with the sum of the middle values keeps
     the test exact in integers.
     """
@@ -231,27 +230,21 @@ def reactivation_candidates(subscribers: DataFrame, views: DataFrame) -> DataFra
             .agg(F.max(F.col("last_active_date").isNotNull()).alias("_inactive"),
                  F.max("last_active_date").alias("last_active_date")))
     viewers = per_user.join(subs, ["platform", "user_id"], "inner")
-    numbered = number_within(viewers, "platform", [F.asc("total_watch_mins"), F.asc("user_id")], "_rank")
-    n = F.count(F.lit(1))
-    lo, hi = F.floor((n + 1) / 2), F.floor((n + 2) / 2)
-    # Per platform, the count and the middle positions come from one pass; the
-    # middle values from a second over the same checkpointed rows.  Both small
-    # tables hold one row per platform and are broadcast, so no join gathers a
-    # platform's viewers in one task.
-    middles = (numbered.groupBy("platform").agg(lo.alias("_lo"), hi.alias("_hi")))
-    doubled = (numbered.join(F.broadcast(middles), "platform")
-               .where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-               .groupBy("platform")
-               .agg((F.sum(F.when(F.col("_rank") == F.col("_lo"), F.col("total_watch_mins")))
-                     + F.sum(F.when(F.col("_rank") == F.col("_hi"), F.col("total_watch_mins"))))
-                    .alias("_median_x2")))
-    return (numbered.where(F.col("_inactive"))
-            .join(F.broadcast(doubled), "platform")
+    totals = value_positions(viewers, "platform", "total_watch_mins")
+
+    def value_at(position):
+        here = (F.col("before") < position) & (position <= F.col("before") + F.col("n"))
+        return F.sum(F.when(here, F.col("total_watch_mins")))
+
+    lower, upper = F.floor((F.col("size") + 1) / 2), F.floor((F.col("size") + 2) / 2)
+    # One row per platform: broadcasting it keeps a platform's users spread over many tasks.
+    medians = totals.groupBy("platform").agg((value_at(lower) + value_at(upper)).alias("_median_x2"))
+    return (viewers.where(F.col("_inactive"))
+            .join(F.broadcast(medians), "platform")
             .where(F.col("total_watch_mins") * 2 > F.col("_median_x2"))
             .select("platform", "user_id", F.col("total_watch_mins").cast("long").alias("total_watch_mins"),
                     (F.col("_median_x2") / F.lit(2)).cast("double").alias("platform_median_mins"),
-                    "last_active_date")
-            .orderBy("platform", F.desc("total_watch_mins"), "user_id"))
+                    "last_active_date"))
 
 
 def watch_time_by_tenure(subscribers: DataFrame, views: DataFrame, as_of: str = "2024-11-30",
@@ -287,13 +280,12 @@ def watch_time_by_tenure(subscribers: DataFrame, views: DataFrame, as_of: str =
 
 def non_viewers(subscribers: DataFrame, views: DataFrame) -> DataFrame:
     """Subscribers with no viewing row on their platform, as re-engagement targets."""
-    viewers = views.where(F.col("user_id").isNotNull()).select("platform", "user_id")
+    viewers = views.where(F.col("user_id").isNotNull()).select("platform", "user_id").distinct()
     subs = (subscribers.where(F.col("user_id").isNotNull())
             .groupBy("platform", "user_id")
             .agg(F.count(F.lit(1)).alias("subscriber_rows"),
                  F.max(F.col("last_active_date").isNotNull()).alias("any_inactive")))
-    return (subs.join(viewers, ["platform", "user_id"], "left_anti")
-            .orderBy("platform", "user_id"))
+    return (subs.join(viewers, ["platform", "user_id"], "left_anti"))
 
 
 def orphan_viewing(subscribers: DataFrame, views: DataFrame) -> DataFrame:

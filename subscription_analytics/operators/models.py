@@ -34,11 +34,11 @@ def _viewing_features(views: DataFrame) -> DataFrame:
 
 
 def _profile_stages(prefix: str = ""):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{prefix}{c}_idx", handleInvalid="keep")
-                for c in PROFILE_COLUMNS]
+    indexer = StringIndexer(inputCols=list(PROFILE_COLUMNS),
+                            outputCols=[f"{prefix}{c}_idx" for c in PROFILE_COLUMNS], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{prefix}{c}_idx" for c in PROFILE_COLUMNS],
                             outputCols=[f"{prefix}{c}_vec" for c in PROFILE_COLUMNS], handleInvalid="keep")
-    return indexers, encoder, [f"{prefix}{c}_vec" for c in PROFILE_COLUMNS]
+    return indexer, encoder, [f"{prefix}{c}_vec" for c in PROFILE_COLUMNS]
 
 
 def churn_features(subscribers: DataFrame, views: DataFrame) -> DataFrame:
@@ -63,17 +63,20 @@ def churn_model(subscribers: DataFrame, views: DataFrame, train_fraction: float
 
     Features: latest record's platform, age group, city tier and plan
     (one-hot) and the user's viewing (log minutes, log rows, device count and
-    device mix); never the last-active date.  A random ``train_fraction`` of
-    users trains the model; every user is scored.
+    device mix); never the last-active date.  ``train_fraction`` of the users
+    train the model, chosen by a seeded hash of platform and user id, so a user
+    is on the same side in every run; every user is scored.
     """
     features = churn_features(subscribers, views).withColumn(
-        "in_training", F.rand(seed) < F.lit(train_fraction))
-    indexers, encoder, vecs = _profile_stages()
+        "in_training", F.pmod(F.xxhash64("platform", "user_id", F.lit(seed)), F.lit(10_000)) < train_fraction * 10_000
+    ).persist()
+    indexer, encoder, vecs = _profile_stages()
     numeric = ["log_mins", "log_rows", "devices", "no_viewing", *[f"{d}_share" for d in DEVICE_FAMILIES]]
     assembler = VectorAssembler(inputCols=[*vecs, *numeric], outputCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler,
+    model = Pipeline(stages=[indexer, encoder, assembler,
                              LogisticRegression(maxIter=50, regParam=0.001, labelCol="label")])
     fitted = model.fit(features.where(F.col("in_training")))
+    features.unpersist()
     scored = fitted.transform(features)
     return scored.select("platform", "user_id",
                          vector_to_array("probability")[1].alias("churn_score"),
@@ -95,13 +98,14 @@ def user_segments(subscribers: DataFrame, views: DataFrame, k: int = 5, seed: in
         F.log1p("watch_mins").alias("log_mins"), F.log1p("view_rows").alias("log_rows"),
         F.col("devices").cast("double").alias("devices"),
         *[F.coalesce(F.try_divide(F.col(f"{d}_mins"), F.col("watch_mins")), F.lit(0.0)).alias(f"{d}_share")
-          for d in DEVICE_FAMILIES])
-    indexers, encoder, vecs = _profile_stages()
+          for d in DEVICE_FAMILIES]).persist()
+    indexer, encoder, vecs = _profile_stages()
     numeric = ["log_mins", "log_rows", "devices", *[f"{d}_share" for d in DEVICE_FAMILIES]]
     assembler = VectorAssembler(inputCols=[*vecs, *numeric], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment")
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, scaler, kmeans]).fit(joined)
+    fitted = Pipeline(stages=[indexer, encoder, assembler, scaler, kmeans]).fit(joined)
+    joined.unpersist()
     return (fitted.transform(joined)
             .select("platform", "user_id", F.col("segment").cast("int").alias("segment"),
                     F.col("view_rows").cast("long").alias("view_rows"),
@@ -109,20 +113,20 @@ def user_segments(subscribers: DataFrame, views: DataFrame, k: int = 5, seed: in
                     "subscription_plan", "age_group", "city_tier"))
 
 
-def signup_forecast(subscribers: DataFrame, horizon: int = 3, history_months: int = 12) -> DataFrame:
+def signup_forecast(subscribers: DataFrame, horizon: int = 3) -> DataFrame:
     """Forecast the next ``horizon`` months of sign-ups per platform with a linear trend.
 
     The trend is a least-squares line (``regr_slope`` / ``regr_intercept``)
-    through the last ``history_months`` calendar months up to the platform's
-    latest sign-up month, empty months counted as 0.  Forecasts are floored
-    at 0.
+    through all calendar months from the platform's first sign-up month to its
+    latest, empty months counted as 0.  The placeholder day 1970-01-01 is no
+    sign-up date.  Forecasts are floored at 0.
     """
-    dated = subscribers.where(F.col("user_id").isNotNull() & F.col("subscription_date").isNotNull())
+    dated = subscribers.where(F.col("user_id").isNotNull()
+                              & (F.col("subscription_date") != F.lit("1970-01-01").cast("date")))
     monthly = (dated.groupBy("platform", month_index(F.col("subscription_date")).alias("m"))
                .agg(F.count(F.lit(1)).alias("new_users")))
-    latest = monthly.groupBy("platform").agg(F.max("m").alias("hi"))
-    grid = latest.select("platform", "hi",
-                         F.explode(month_range(F.col("hi") - (history_months - 1), F.col("hi"))).alias("m"))
+    span = monthly.groupBy("platform").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
+    grid = span.select("platform", "hi", F.explode(month_range(F.col("lo"), F.col("hi"))).alias("m"))
     history = (grid.join(monthly, ["platform", "m"], "left")
                .withColumn("new_users", F.coalesce("new_users", F.lit(0)).cast("double")))
     fit = history.groupBy("platform", "hi").agg(

@@ -35,10 +35,9 @@ def subscriber_violations(subscribers: DataFrame, catalogue: PlanCatalogue) -> D
     return (leveled.select(*cols, F.explode(F.filter(broken, lambda r: r.isNotNull())).alias("rule")))
 
 
-def subscriber_validation(subscribers: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
+def count_violations(violations: DataFrame) -> DataFrame:
     """Violating rows and distinct users per platform and broken rule."""
-    return (subscriber_violations(subscribers, catalogue)
-            .groupBy("platform", "rule")
+    return (violations.groupBy("platform", "rule")
             .agg(F.count(F.lit(1)).alias("violations"), F.count_distinct("user_id").alias("users"))
             .orderBy("platform", "rule"))
 

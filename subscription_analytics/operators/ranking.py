@@ -1,48 +1,34 @@
-"""Exact row numbers within a group, without sending a whole group to one task.
+"""Exact positions within a group from counts per distinct value.
 
-A window ``row_number()`` partitioned by platform would put all of a
-platform's rows into a single task.  Here the rows are range-partitioned on
-(group, order) across many tasks, numbered inside each task, and shifted by
-the number of the group's rows in earlier tasks.  Only a table of per-task
-counts (one row per task and group, bounded by the number of shuffle
-partitions) is broadcast.  The numbered rows are checkpointed to the shared
-checkpoint folder first, so both uses of them see the same partitioning.
+Ranking needs how many rows come before a value, not the rows in order.  Rows
+are first reduced to one per (group, value) with a count.  Values are then cut
+into ranges of ``RANGE`` whole numbers: running counts are taken inside each
+range and shifted by the totals of the ranges before it, so no task ever sorts
+a whole group and no intermediate table has to be kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscription_analytics.storage import ensure_checkpoint_dir
+RANGE = 1024
 
 
-def number_within(df: DataFrame, group_col: str, order: Sequence[Column],
-                  rank_col: str = "row_number", partitions: int | None = None) -> DataFrame:
-    """Add ``rank_col``: the 1-based position of each row within its ``group_col`` by ``order``.
+def value_positions(df: DataFrame, group_col: str, value_col: str) -> DataFrame:
+    """One row per group and value: ``n`` rows have it, ``before`` have less, ``size`` are in the group.
 
-    ``order`` must make positions unique (end it with a key) for a
-    repeatable result.
+    Values are whole numbers and never null; a null group is a group.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(group_col).asc_nulls_first(), *order]
-    numbered = (df.repartitionByRange(n, *sort_keys)
-                .sortWithinPartitions(*sort_keys)
-                .withColumn("_task", F.spark_partition_id())
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
-    spans = (numbered.groupBy("_task", group_col)
-             .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    earlier = Window.partitionBy(group_col).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(F.col("_task").alias("_s_task"), F.col(group_col).alias("_s_group"), "_first",
-                         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    # One row per task and group: bounded by the partition count, safe to broadcast.
-    # The group match is null-safe so a null group is numbered too.
-    matched = (F.col("_task") == F.col("_s_task")) & F.col(group_col).eqNullSafe(F.col("_s_group"))
-    return (numbered.join(F.broadcast(spans), matched, "inner")
-            .withColumn(rank_col, F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1))
-            .drop("_task", "_pos", "_first", "_before", "_s_task", "_s_group"))
+    counts = (df.groupBy(group_col, F.col(value_col).cast("long").alias(value_col))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_range", F.floor(F.col(value_col) / RANGE)))
+    up_to = Window.partitionBy(group_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = (counts.groupBy(group_col, "_range").agg(F.sum("n").alias("_n"))
+              .select(F.col(group_col).alias("_group"), F.col("_range").alias("_at"),
+                      (F.sum("_n").over(up_to) - F.col("_n")).alias("_earlier"),
+                      F.sum("_n").over(Window.partitionBy(group_col)).alias("size")))
+    inside = Window.partitionBy(group_col, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.withColumn("_upto", F.sum("n").over(inside))
+            .join(ranges, F.col(group_col).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_at")))
+            .select(group_col, value_col, "n", (F.col("_earlier") + F.col("_upto") - F.col("n")).alias("before"), "size"))

@@ -169,13 +169,14 @@ def sampled_revenue_estimate(subscribers: DataFrame, catalogue: PlanCatalogue,
     """Estimate each platform's list-price revenue from a Bernoulli sample of rows.
 
     Each row is kept independently with probability ``fraction``; the sum of
-    kept prices is scaled by ``1 / fraction``.
+    kept prices is scaled by ``1 / fraction``.  A platform of which no row is
+    drawn has 0.
     """
-    kept = subscribers.select("platform", "subscription_plan").sample(
-        withReplacement=False, fraction=fraction, seed=seed)
-    return (priced(kept, catalogue).groupBy("platform")
-            .agg(F.count(F.lit(1)).alias("sampled_rows"),
-                 (F.sum("price") / F.lit(fraction)).cast("double").alias("estimated_revenue"))
+    drawn = subscribers.select("platform", "subscription_plan", (F.rand(seed) < fraction).alias("_drawn"))
+    return (priced(drawn, catalogue).groupBy("platform")
+            .agg(F.count_if("_drawn").alias("sampled_rows"),
+                 (F.sum(F.when(F.col("_drawn"), F.col("price")).otherwise(0)) / F.lit(fraction)).cast("double")
+                 .alias("estimated_revenue"))
             .orderBy("platform"))
 
 

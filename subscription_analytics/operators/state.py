@@ -7,27 +7,24 @@ associative and commutative: merging batches in any split or order gives the
 same table, an older record never overwrites a newer one, and Spark can
 partially aggregate before shuffling.
 
-The current-state table is stored as Parquet partitioned by ``platform`` and
-a hash ``bucket`` of the user id.  A merge rewrites only the buckets that the
-incoming records touch (dynamic partition overwrite), after checkpointing the
-merged rows so the rewrite never reads the files it replaces.  Each bucket is
-written by several tasks when the session's shuffle parallelism exceeds the
-bucket count, so the write scales with the cluster rather than the buckets.
+The current-state table is a folder of versions.  A merge writes the whole
+merged table to a new version, which readers take once its writer has marked it
+complete.  A merge that stops halfway leaves the version before it in force, and
+that one is only deleted when two newer ones are complete.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from subscription_analytics.sources.tables import SUBSCRIBERS_SCHEMA
-from subscription_analytics.storage import ensure_checkpoint_dir
 
 KEY = ("platform", "user_id")
 STATE_COLUMNS = tuple(f.name for f in SUBSCRIBERS_SCHEMA.fields)
-DEFAULT_BUCKETS = 64
-_STORED_SCHEMA = T.StructType([*SUBSCRIBERS_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+
+# Versions that this process wrote; it deletes no others.
+_written: set[str] = set()
 
 
 def latest_records(subscribers: DataFrame) -> DataFrame:
@@ -40,59 +37,47 @@ def latest_records(subscribers: DataFrame) -> DataFrame:
             .select(*STATE_COLUMNS))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def _versions(spark: SparkSession, target: str) -> list[tuple[int, str, bool]]:
+    """Number, folder and completeness of each version at ``target``, the oldest first."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    root = jvm.org.apache.hadoop.fs.Path(target)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    paths = {int(name.split("-")[1]): f"{target}/{name}" for name in names if name.startswith("version-")}
+    return [(n, path, fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))) for n, path in sorted(paths.items())]
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame:
-    """The current-state table at ``target`` in the subscriber column order."""
-    return spark.read.schema(_STORED_SCHEMA).parquet(target).select(*STATE_COLUMNS)
+    """The newest complete version of the current-state table at ``target``."""
+    complete = [path for _, path, done in _versions(spark, target) if done]
+    if not complete:
+        raise FileNotFoundError(f"no complete version of the current state at {target}")
+    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(complete[-1])
 
 
-def upsert_current_state(updates: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_current_state(updates: DataFrame, target: str, batch: str = "") -> None:
     """Merge subscriber records into the current-state table at ``target``.
 
-    Rows without a platform or user id are ignored.  Only the (platform,
-    bucket) partitions that ``updates`` touches are read and rewritten; their
-    list has at most ``platforms * buckets`` entries.  A new table is written
-    straight from the reduced records.  ``buckets`` is fixed for the life of a
-    table.
+    Rows without a platform or user id are ignored.  ``batch`` (letters and
+    digits) names the updates; a batch that the newest version already holds is
+    not merged again.  Versions that earlier processes wrote are left in place.
     """
     spark = updates.sparkSession
-    incoming = latest_records(updates).withColumn("bucket", _bucket(buckets))
-    if _exists(spark, target):
-        ensure_checkpoint_dir(spark)
-        incoming = incoming.checkpoint(eager=True)
-        touched = incoming.select("platform", "bucket").distinct().collect()
-        if not touched:
-            return
-        in_touched = F.lit(False)
-        for row in touched:
-            in_touched = in_touched | ((F.col("platform") == row["platform"]) & (F.col("bucket") == row["bucket"]))
-        current = spark.read.schema(_STORED_SCHEMA).parquet(target).where(in_touched)
-        incoming = (latest_records(current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
-                    .withColumn("bucket", _bucket(buckets))
-                    .checkpoint(eager=True))
-    # Hashing on (platform, bucket) alone would cap the write at platforms * buckets
-    # tasks whatever the cluster size; a slice of the user hash spreads each bucket
-    # over enough tasks to use the session's shuffle parallelism.
-    slices = _write_slices(spark, buckets)
-    (incoming.repartition("platform", "bucket", F.pmod(F.xxhash64("user_id", F.lit("slice")), F.lit(slices)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("platform", "bucket").parquet(target))
-
-
-def _write_slices(spark: SparkSession, buckets: int) -> int:
-    """Write tasks per bucket: the shuffle partition count spread over the buckets, at least one."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, -(-partitions // buckets))
+    versions = _versions(spark, target)
+    complete = [path for _, path, done in versions if done]
+    if batch and complete and complete[-1].endswith(f"-{batch}"):
+        return
+    merged = updates.select(*STATE_COLUMNS)
+    if complete:
+        merged = merged.unionByName(spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(complete[-1]))
+    number = versions[-1][0] + 1 if versions else 0
+    path = f"{target}/version-{number:09d}-{batch or 'merge'}"
+    latest_records(merged).write.parquet(path)
+    _written.add(path)
+    for old in _written.intersection(complete[:-1]):
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        _written.discard(old)
 
 
 # Reference SQL (DuckDB): the latest record of each (platform, user_id), ties

@@ -172,18 +172,17 @@ def upgrade_revenue_uplift(subscribers: DataFrame, catalogue: PlanCatalogue) ->
 
     Every subscriber row with a new plan contributes ``new price - old price``
     (unlisted plans are priced 0, so moving to ``Legacy`` loses the old price).
+    ``price_loss`` is negative or 0.
     """
-    rows = _changers(subscribers).select("platform", "user_id", "subscription_plan", "new_subscription_plan")
+    rows = _changers(subscribers).select("platform", "subscription_plan", "new_subscription_plan")
     rows = catalogue.with_price(rows, "subscription_plan", "old_price")
     rows = catalogue.with_price(rows, "new_subscription_plan", "new_price")
     delta = F.col("new_price") - F.col("old_price")
     return (rows.groupBy("platform")
-            .agg(F.count(F.lit(1)).alias("changed_rows"),
-                 F.count_distinct(F.when(delta > 0, F.col("user_id"))).alias("gaining_users"),
-                 F.count_distinct(F.when(delta < 0, F.col("user_id"))).alias("losing_users"),
-                 F.coalesce(F.sum(F.when(delta > 0, delta)), F.lit(0)).cast("long").alias("price_gain"),
-                 F.coalesce(F.sum(F.when(delta < 0, -delta)), F.lit(0)).cast("long").alias("price_loss"),
-                 F.sum(delta).cast("long").alias("net_price_change"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.sum(F.greatest(delta, F.lit(0))).cast("long").alias("price_gain"),
+                 F.sum(F.least(delta, F.lit(0))).cast("long").alias("price_loss"),
+                 F.sum(delta).cast("long").alias("net_change"))
             .orderBy("platform"))
 
 
@@ -382,12 +381,10 @@ WITH k AS (
   LEFT JOIN plan_catalogue o ON s.platform = o.platform AND s.subscription_plan = o.plan
   LEFT JOIN plan_catalogue n ON s.platform = n.platform AND s.new_subscription_plan = n.plan
   WHERE s.new_subscription_plan IS NOT NULL)
-SELECT platform, CAST(count(*) AS BIGINT) AS changed_rows,
-       CAST(count(DISTINCT CASE WHEN delta > 0 THEN user_id END) AS BIGINT) AS gaining_users,
-       CAST(count(DISTINCT CASE WHEN delta < 0 THEN user_id END) AS BIGINT) AS losing_users,
+SELECT platform, CAST(count(*) AS BIGINT) AS changes,
        CAST(coalesce(sum(CASE WHEN delta > 0 THEN delta END), 0) AS BIGINT) AS price_gain,
-       CAST(coalesce(sum(CASE WHEN delta < 0 THEN -delta END), 0) AS BIGINT) AS price_loss,
-       CAST(sum(delta) AS BIGINT) AS net_price_change
+       CAST(coalesce(sum(CASE WHEN delta < 0 THEN delta END), 0) AS BIGINT) AS price_loss,
+       CAST(sum(delta) AS BIGINT) AS net_change
 FROM k GROUP BY platform
 """
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.functions import pct
 from subscription_analytics.functions.sqltext import pct_sql
-from subscription_analytics.operators.ranking import number_within
+from subscription_analytics.operators.ranking import value_positions
 
 
 def viewer_totals(views: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def user_watch_totals(views: DataFrame) -> DataFrame:
             .groupBy("platform", "user_id")
             .agg(F.count(F.lit(1)).alias("view_rows"),
                  F.coalesce(F.sum("total_watch_time_mins"), F.lit(0)).alias("total_mins"),
-                 F.count_distinct("device_type").alias("devices"))
-            .orderBy("platform", "user_id"))
+                 F.count_distinct("device_type").alias("devices")))
 
 
 def top_watchers(views: DataFrame, k: int = 10) -> DataFrame:
@@ -73,8 +72,7 @@ def primary_device(views: DataFrame) -> DataFrame:
     """Each viewer's device with most minutes (ties to the smallest device name) and its share."""
     return (primary_devices(views)
             .select("platform", "user_id", "primary_device", "device_mins",
-                    pct(F.col("device_mins"), F.col("all_mins")).alias("share_pct"))
-            .orderBy("platform", "user_id"))
+                    pct(F.col("device_mins"), F.col("all_mins")).alias("share_pct")))
 
 
 def multi_device_users(views: DataFrame) -> DataFrame:
@@ -92,46 +90,46 @@ def multi_device_users(views: DataFrame) -> DataFrame:
 def heavy_user_share(views: DataFrame, top_fraction_pct: int = 1) -> DataFrame:
     """Share of each platform's minutes watched by its top ``top_fraction_pct`` percent of viewers.
 
-    The top group is ``ceil(n * pct / 100)`` viewers by total (ties by user
-    id), found with an exact distributed ranking.
+    The top group is ``ceil(n * pct / 100)`` viewers by total.  Its minutes
+    follow from how many viewers have each total; of a total that straddles the
+    cut, as many count as are needed.
     """
-    totals = viewer_totals(views)
-    ranked = number_within(totals, "platform", [F.desc("total_mins"), F.asc("user_id")], "_rank")
-    per_platform = ranked.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("viewers"), F.sum("total_mins").alias("all_mins"))
-    cut = (F.ceil(F.col("viewers") * top_fraction_pct / F.lit(100))).cast("long")
-    with_cut = per_platform.select("platform", "viewers", "all_mins", cut.alias("top_viewers"))
-    # with_cut has one row per platform: broadcasting it keeps a platform's viewers
-    # spread over many tasks instead of hashing them all to one on the platform key.
-    top = (ranked.join(F.broadcast(with_cut.select("platform", "top_viewers")), "platform")
-           .where(F.col("_rank") <= F.col("top_viewers"))
-           .groupBy("platform").agg(F.sum("total_mins").alias("top_mins")))
-    return (with_cut.join(top, "platform", "left")
-            .select("platform", "viewers", "top_viewers",
-                    F.coalesce("top_mins", F.lit(0)).cast("long").alias("top_mins"),
-                    F.col("all_mins").cast("long").alias("all_mins"),
-                    pct(F.coalesce("top_mins", F.lit(0)), F.col("all_mins")).alias("top_share_pct"))
+    totals = value_positions(viewer_totals(views), "platform", "total_mins")
+    cut = F.ceil(F.col("size") * top_fraction_pct / F.lit(100)).cast("long")
+    above = F.col("size") - F.col("before") - F.col("n")
+    taken = F.greatest(F.least(cut - above, F.col("n")), F.lit(0))
+    return (totals.groupBy("platform")
+            .agg(F.max("size").alias("viewers"), F.max(cut).alias("top_viewers"),
+                 F.sum(taken * F.col("total_mins")).alias("top_mins"),
+                 F.sum(F.col("n") * F.col("total_mins")).alias("all_mins"))
+            .withColumn("top_share_pct", pct(F.col("top_mins"), F.col("all_mins")))
             .orderBy("platform"))
 
 
 def watch_time_deciles(views: DataFrame, bands: int = 10) -> DataFrame:
     """Split each platform's viewers into equal-count bands by total minutes (band 1 lowest).
 
-    Band sizes differ by at most one viewer; positions come from the exact
-    distributed ranking, so no platform is sorted in a single task.
+    Of n viewers, the one at position r by total is in band ``ceil(bands * r / n)``.
+    Viewers with the same total are spread over bands by arithmetic.
     """
-    totals = viewer_totals(views)
-    ranked = number_within(totals, "platform", [F.asc("total_mins"), F.asc("user_id")], "_position")
-    # One count per platform, broadcast so the join does not gather a platform in one task.
-    sized = ranked.join(F.broadcast(ranked.groupBy("platform").agg(F.count(F.lit(1)).alias("_n"))), "platform")
-    band = (F.floor((F.col("_position") - 1) * bands / F.col("_n")) + 1).cast("int")
-    return (sized.groupBy("platform", band.alias("band"))
-            .agg(F.count(F.lit(1)).alias("viewers"),
-                 F.min("total_mins").alias("min_mins"), F.max("total_mins").alias("max_mins"),
-                 F.sum("total_mins").alias("total_mins"))
-            .withColumn("share_of_minutes_pct",
-                        pct(F.col("total_mins"), F.sum("total_mins").over(Window.partitionBy("platform"))))
-            .orderBy("platform", "band"))
+    totals = value_positions(viewer_totals(views), "platform", "total_mins")
+
+    def last_position(band):
+        return F.floor(F.col("size") * band / bands)
+
+    def band_of(position):
+        return F.ceil(position * bands / F.col("size")).cast("int")
+
+    split = totals.withColumn("decile", F.explode(F.sequence(
+        band_of(F.col("before") + 1), band_of(F.col("before") + F.col("n")))))
+    members = (F.least(F.col("before") + F.col("n"), last_position(F.col("decile")))
+               - F.greatest(F.col("before"), last_position(F.col("decile") - 1)))
+    return (split.withColumn("viewers", members).where("viewers > 0")
+            .groupBy("platform", "decile")
+            .agg(F.sum(F.col("viewers") * F.col("total_mins")).alias("total_mins"), F.sum("viewers").alias("viewers"),
+                 F.min("total_mins").alias("min_mins"), F.max("total_mins").alias("max_mins"))
+            .select("platform", "decile", "viewers", "min_mins", "max_mins", "total_mins")
+            .orderBy("platform", "decile"))
 
 
 def approx_viewer_minutes_quantiles(views: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
@@ -217,11 +215,10 @@ r AS (
          count(*) OVER (PARTITION BY platform) AS n
   FROM v),
 b AS (
-  SELECT platform, CAST((pos - 1) * 10 // n + 1 AS INTEGER) AS band, count(*) AS viewers,
+  SELECT platform, CAST((pos * 10 + n - 1) // n AS INTEGER) AS decile, count(*) AS viewers,
          min(total_mins) AS min_mins, max(total_mins) AS max_mins, sum(total_mins) AS total_mins
   FROM r GROUP BY ALL)
-SELECT platform, band, CAST(viewers AS BIGINT) AS viewers, CAST(min_mins AS BIGINT) AS min_mins,
-       CAST(max_mins AS BIGINT) AS max_mins, CAST(total_mins AS BIGINT) AS total_mins,
-       {pct_sql("total_mins", "sum(total_mins) OVER (PARTITION BY platform)")} AS share_of_minutes_pct
+SELECT platform, decile, CAST(viewers AS BIGINT) AS viewers, CAST(min_mins AS BIGINT) AS min_mins,
+       CAST(max_mins AS BIGINT) AS max_mins, CAST(total_mins AS BIGINT) AS total_mins
 FROM b
 """

@@ -14,7 +14,6 @@ plan can be paid without being ranked or priced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,13 +85,6 @@ class PlanCatalogue:
         joined = df.join(self._lookup(plan_col, None, tmp), on=["platform", plan_col], how="left")
         return joined.withColumn(price_col, F.coalesce(F.col(tmp), F.lit(0).cast("long"))).drop(tmp)
 
-    def with_level_and_price(self, df: DataFrame, plan_col: str, level_col: str,
-                             price_col: str) -> DataFrame:
-        """Attach level (null when unlisted) and price (0 when unlisted) in one lookup."""
-        tmp = f"__{price_col}"
-        joined = df.join(self._lookup(plan_col, level_col, tmp), on=["platform", plan_col], how="left")
-        return joined.withColumn(price_col, F.coalesce(F.col(tmp), F.lit(0).cast("long"))).drop(tmp)
-
 
 def change_kind(old_level: Column, new_level: Column, new_plan: Column) -> Column:
     """``none``, ``unranked``, ``upgrade``, ``downgrade`` or ``same`` for one plan change."""
@@ -110,9 +102,3 @@ def classify_plan_changes(subscribers: DataFrame, catalogue: PlanCatalogue) -> D
     return leveled.withColumn(
         "change_kind",
         change_kind(F.col("old_level"), F.col("new_level"), F.col("new_subscription_plan")))
-
-
-def paid_condition(plan_col: str = "subscription_plan",
-                   paid_plans: Sequence[str] = DEFAULT_PAID_PLANS) -> Column:
-    """True for rows whose plan is exactly one of ``paid_plans``."""
-    return F.col(plan_col).isin(list(paid_plans))

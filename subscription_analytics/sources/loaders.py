@@ -65,6 +65,13 @@ def load_table(spark: SparkSession, data_dir: str, name: str, target: str) -> Da
     return read_curated(spark, name, landed.curated)
 
 
+def load_all_rows(spark: SparkSession, data_dir: str, name: str, target: str) -> DataFrame:
+    """Land raw table ``name`` under ``target``; return every landed row, quarantined ones included."""
+    landed = land(read_table(spark, data_dir, name), KEY_COLUMNS[name], target)
+    rest = spark.read.schema(SCHEMAS[name]).parquet(landed.quarantine)
+    return read_curated(spark, name, landed.curated).unionByName(rest)
+
+
 def load_plan_catalogue(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Validate the plan catalogue and publish it as a small lookup table at ``target``.
 

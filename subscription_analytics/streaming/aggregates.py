@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from subscription_analytics.functions import utc_date
 from subscription_analytics.streaming.feeds import read_feed
 
 
@@ -58,35 +59,34 @@ def daily_view_volume(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
     return (feed.withWatermark("loaded_at", lateness)
             .groupBy("platform", F.window("loaded_at", "1 day").alias("day"))
             .agg(F.count(F.lit(1)).alias("view_rows"), F.sum("total_watch_time_mins").alias("total_mins"))
-            .select("platform", F.to_date(F.col("day.start")).alias("load_day"), "view_rows", "total_mins"))
+            .select("platform", utc_date(F.col("day.start")).alias("load_day"), "view_rows", "total_mins"))
 
 
 def start_signup_counts(spark: SparkSession, feed_dir: str, results: str, checkpoint: str,
-                        available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Keep per-platform monthly sign-up counts at ``results`` current from the subscriber feed."""
-    feed = read_feed(spark, feed_dir, "subscribers", file_glob=file_glob)
+    feed = read_feed(spark, feed_dir, "subscribers")
     return _start_complete(signup_counts(feed), results, checkpoint, available_now)
 
 
 def start_device_minutes(spark: SparkSession, feed_dir: str, results: str, checkpoint: str,
-                         available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Keep running viewing rows and minutes per platform and device at ``results``."""
-    feed = read_feed(spark, feed_dir, "content_consumption", file_glob=file_glob)
+    feed = read_feed(spark, feed_dir, "content_consumption")
     return _start_complete(device_minutes(feed), results, checkpoint, available_now)
 
 
 def start_distinct_viewers(spark: SparkSession, feed_dir: str, results: str, checkpoint: str,
-                           available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Keep the exact distinct viewer count per platform at ``results``."""
-    feed = read_feed(spark, feed_dir, "content_consumption", file_glob=file_glob)
+    feed = read_feed(spark, feed_dir, "content_consumption")
     return _start_complete(distinct_viewers(feed), results, checkpoint, available_now)
 
 
 def start_daily_view_volume(spark: SparkSession, feed_dir: str, results: str, checkpoint: str,
-                            lateness: str = "2 days", available_now: bool = True,
-                            file_glob: str | None = None) -> StreamingQuery:
+                            lateness: str = "2 days", available_now: bool = True) -> StreamingQuery:
     """Append each closed load day's viewing volume to the Parquet table at ``results``."""
-    feed = read_feed(spark, feed_dir, "content_consumption", file_glob=file_glob)
+    feed = read_feed(spark, feed_dir, "content_consumption")
     writer = (daily_view_volume(feed, lateness).writeStream.outputMode("append").format("parquet")
               .option("path", results).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from subscription_analytics.sources.tables import SCHEMAS
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str, max_files_per_trigger: int | None = None,
-              file_glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``feed_dir``.
+def read_feed(spark: SparkSession, feed_dir: str, name: str,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` from ``feed_dir``: every ``<name>*.parquet``, be it a file or a folder of part files.
 
-    ``file_glob`` picks the table's files when several tables share the
-    folder (default ``<name>*.parquet``); files are taken oldest first.
+    Files that arrive later are read when they come.  A file that is replaced
+    in place is not read again, so a feed must add new files.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", file_glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(feed_dir)
+    return reader.parquet(f"{feed_dir.rstrip('/')}/{name}*.parquet")

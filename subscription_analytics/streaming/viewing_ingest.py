@@ -17,10 +17,10 @@ from subscription_analytics.streaming.feeds import read_feed
 
 
 def start_viewing_ingest(spark: SparkSession, feed_dir: str, curated: str, quarantine: str,
-                         checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
-                         file_glob: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                         checkpoint: str, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the curated and quarantine sinks; returns both streaming queries."""
-    feed = read_feed(spark, feed_dir, "content_consumption", max_files_per_trigger, file_glob)
+    feed = read_feed(spark, feed_dir, "content_consumption", max_files_per_trigger)
     keyed, rest = split_on_keys(feed, KEY_COLUMNS["content_consumption"])
     queries = []
     for df, path, name, parts in ((keyed, curated, "curated", ["platform"]), (rest, quarantine, "quarantine", [])):

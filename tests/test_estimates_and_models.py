@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscription_analytics.jobs import reports
-from subscription_analytics.operators import viewers
-from subscription_analytics.operators.ranking import number_within
+from subscription_analytics.operators import audience, models, revenue, transitions, viewers
+from subscription_analytics.operators.ranking import value_positions
 from subscription_analytics.operators.state import latest_records
+from subscription_analytics.plans.catalogue import PlanCatalogue
 from subscription_analytics.sources.tables import read_table
+from tests import fixtures
 
 
 def _table(data_root, name, dataset="odd"):
@@ -113,18 +115,65 @@ def test_signup_forecast_shape(spark, data_root):
     assert sorted({r.months_ahead for r in rows}) == [1, 2, 3]
 
 
-def test_exact_ranking_matches_brute_force(spark):
-    # Made-up values with heavy ties, a null group and one group much larger than the rest.
-    data = [("g1", i % 7, f"u{i:04d}") for i in range(400)] + [("g2", 5, "a"), ("g2", 5, "b")] + \
-        [(None, 1, "z")]
-    df = spark.createDataFrame(data, "g string, v int, id string")
-    ranked = number_within(df, "g", [F.desc("v"), F.asc("id")], "rk", partitions=6).collect()
-    got = {(r.g, r.id): r.rk for r in ranked}
-    for g in {d[0] for d in data}:
-        members = sorted([d for d in data if d[0] == g], key=lambda d: (-d[1], d[2]))
-        for pos, d in enumerate(members, start=1):
-            assert got[(g, d[2])] == pos
-
+def test_positions_match_brute_force(spark):
+    # Made-up values with heavy ties, negative ones, a null group and one group much larger than the rest.
+    data = [("g1", i % 7 * 900 - 1000) for i in range(400)] + [("g2", 5), ("g2", 5), (None, 1)]
+    found = value_positions(spark.createDataFrame(data, "g string, v int"), "g", "v").collect()
+    for r in found:
+        group = [v for g, v in data if g == r.g]
+        assert (r.n, r.before, r.size) == (group.count(r.v), sum(v < r.v for v in group), len(group))
+    assert len(found) == len(set(data))
+
+
+def test_deciles_of_a_count_that_ten_does_not_divide(spark):
+    # 13 made-up viewers: position r is in ceil(10 r / 13). Viewers 5 to 8 share a total.
+    totals = [1, 2, 3, 4, 50, 50, 50, 50, 60, 70, 80, 90, 100]
+    rows = fixtures.viewing(spark, [("platform_a", f"U{k:02d}", "TV", t) for k, t in enumerate(totals)])
+    found = [tuple(r) for r in viewers.watch_time_deciles(rows).collect()]
+    expected = {}
+    for r, t in enumerate(totals, 1):
+        expected.setdefault(-(-10 * r // 13), []).append(t)
+    assert found == [("platform_a", d, len(v), min(v), max(v), sum(v)) for d, v in sorted(expected.items())]
+
+
+def test_sampled_revenue_keeps_a_platform_without_sampled_rows(spark):
+    catalogue = PlanCatalogue.validated(fixtures.catalogue_table(spark))
+    rows = revenue.sampled_revenue_estimate(fixtures.subscribers(spark), catalogue, fraction=1e-12).collect()
+    assert [tuple(r) for r in rows] == [("platform_a", 0, 0.0), ("platform_b", 0, 0.0)]
+
+
+def test_churn_training_side_does_not_depend_on_the_columns_read(spark, data_root):
+    scored = reports.churn_model(spark, f"{data_root}/sf0.001")
+    keys = ["platform", "user_id", "in_training"]
+    assert {tuple(r) for r in scored.select(*keys).collect()} == {(r.platform, r.user_id, r.in_training)
+                                                                  for r in scored.collect()}
+
+
+def test_forecast_follows_a_known_trend_and_skips_the_placeholder(spark):
+    # Made-up sign-ups: 2, 4, ... 40 users in 20 months, so the next months bring 42, 44 and 46.
+    rows = [("platform_a", f"U{m}-{k}", None, None, f"{2023 + m // 12}-{m % 12 + 1:02d}-15", "Free", None, None, None)
+            for m in range(20) for k in range(2 * m + 2)]
+    rows.append(("platform_a", "U0", None, None, "1970-01-01", "Free", None, None, None))
+    found = models.signup_forecast(fixtures.subscribers(spark, rows)).collect()
+    assert [(r.year, r.month_number, r.forecast_users) for r in found] == [
+        (2024, 9, 42.0), (2024, 10, 44.0), (2024, 11, 46.0)]
+
+
+def test_active_base_over_more_months_than_one_mask_holds(spark):
+    rows = [("platform_a", "U1", None, None, "2015-03-10", "Free", None, None, "2023-07-02"),
+            ("platform_a", "U2", None, None, "2024-01-31", "Free", None, None, None)]
+    found = {str(r.month_end): r.active_users for r in audience.monthly_active_base(
+        fixtures.subscribers(spark, rows), "2015-01", "2024-11").collect()}
+    assert len(found) == 119
+    assert [found[day] for day in ("2015-02-28", "2015-03-31", "2020-12-31", "2023-06-30", "2023-07-31",
+                                   "2024-01-31", "2024-11-30")] == [0, 1, 1, 1, 0, 1, 1]
+
+
+def test_price_losses_are_negative(spark):
+    catalogue = PlanCatalogue.validated(fixtures.catalogue_table(spark))
+    found = [tuple(r) for r in transitions.upgrade_revenue_uplift(fixtures.subscribers(spark), catalogue).collect()]
+    # platform_a: +69, +129, +69, 69-129, 0-69 and VIP, unlisted, to Free. platform_b: 359-159, 159-359, 0.
+    assert found == [("platform_a", 6, 267, -129, 138), ("platform_b", 3, 200, -200, 0)]
 
 def test_top_watchers_and_heavy_share_on_tiny_input(spark):
     from datetime import datetime

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from subscription_analytics.jobs import landing, reports, streams
 from subscription_analytics.operators.state import latest_records, read_state, upsert_current_state
 from subscription_analytics.plans.catalogue import PlanCatalogue, PlanCatalogueError
 from subscription_analytics.sources import loaders
-from subscription_analytics.sources.tables import PLAN_CATALOGUE_SCHEMA, read_table
+from subscription_analytics.sources.tables import PLAN_CATALOGUE_SCHEMA, read_table, stack_platforms
 from subscription_analytics.streaming import aggregates
 from subscription_analytics.streaming.subscriber_upsert import start_subscriber_upsert
 from subscription_analytics.streaming.viewing_ingest import start_viewing_ingest
@@ -75,10 +76,10 @@ def test_current_state_any_split_any_order(spark, data_root, scratch):
     for name, order in (("forward", parts), ("backward", parts[::-1])):
         target = f"{scratch}/{name}"
         for part in order:
-            upsert_current_state(part, target, buckets=4)
+            upsert_current_state(part, target)
         assert bag(read_state(spark, target)) == expected
     # Applying everything again changes nothing.
-    upsert_current_state(subs, f"{scratch}/forward", buckets=4)
+    upsert_current_state(subs, f"{scratch}/forward")
     assert bag(read_state(spark, f"{scratch}/forward")) == expected
 
 
@@ -92,11 +93,11 @@ def test_subscriber_stream_survives_restart(spark, data_root, scratch):
     for f in files[:2]:
         shutil.copy(f, feed)
     start_subscriber_upsert(spark, feed, f"{out}/state", f"{out}/quarantine", f"{out}/checkpoint",
-                            max_files_per_trigger=1, buckets=4).awaitTermination()
+                            max_files_per_trigger=1).awaitTermination()
     for f in files[2:]:
         shutil.copy(f, feed)
     start_subscriber_upsert(spark, feed, f"{out}/state", f"{out}/quarantine", f"{out}/checkpoint",
-                            max_files_per_trigger=2, buckets=4).awaitTermination()
+                            max_files_per_trigger=2).awaitTermination()
     subs = read_table(spark, f"{data_root}/odd", "subscribers")
     assert bag(read_state(spark, f"{out}/state")) == bag(latest_records(subs))
     nulls = subs.where(F.col("user_id").isNull() | F.col("platform").isNull()).count()
@@ -124,3 +125,64 @@ def test_stream_aggregates_survive_restart(spark, data_root, scratch):
     curated_rows = spark.read.parquet(f"{out}/curated").select(*views.columns)
     quarantined_rows = spark.read.parquet(f"{out}/quarantine").select(*views.columns)
     assert bag(curated_rows) + bag(quarantined_rows) == bag(views)
+
+
+def test_half_written_version_is_passed_over(spark, data_root, scratch):
+    subs = read_table(spark, f"{data_root}/odd", "subscribers")
+    early, late = subs.randomSplit([1.0, 1.0], seed=3)
+    target = f"{scratch}/state"
+    upsert_current_state(early, target, batch="one")
+    # What a writer leaves that stops before its commit: part files without the mark of completion.
+    latest_records(late).limit(5).write.parquet(f"{target}/version-000000001-two")
+    os.remove(f"{target}/version-000000001-two/_SUCCESS")
+    assert bag(read_state(spark, target)) == bag(latest_records(early))
+    for _ in range(2):
+        upsert_current_state(late, target, batch="two")
+    assert bag(read_state(spark, target)) == bag(latest_records(subs))
+    assert sorted(os.listdir(target)) == ["version-000000000-one", "version-000000001-two", "version-000000002-two"]
+
+
+@pytest.mark.parametrize("job, name", [
+    (streams.subscriber_stream_upsert, "subscribers"), (streams.viewing_stream_ingest, "content_consumption"),
+    (streams.stream_signup_counts, "subscribers"), (streams.stream_device_minutes, "content_consumption"),
+    (streams.stream_distinct_viewers, "content_consumption"),
+    (streams.stream_daily_view_volume, "content_consumption")])
+def test_streams_read_folder_tables_and_files_that_arrive_later(spark, data_root, scratch, job, name):
+    table = pq.read_table(f"{data_root}/odd/{name}.parquet").sort_by("loaded_at")
+    half = table.num_rows // 2
+    whole, parts = f"{scratch}/whole", f"{scratch}/parts"
+    os.makedirs(whole)
+    os.makedirs(f"{parts}/{name}.parquet")
+    pq.write_table(table, f"{whole}/{name}.parquet")
+    pq.write_table(table.slice(0, half), f"{parts}/{name}.parquet/part-0.parquet")
+    first = bag(job(spark, parts))
+    pq.write_table(table.slice(half), f"{parts}/{name}.parquet/part-1.parquet")
+    second = bag(job(spark, parts))
+    assert first and second != first
+    if job is not streams.stream_daily_view_volume:
+        assert second == bag(job(spark, whole))
+
+
+def test_daily_view_volume_counts_utc_days(spark):
+    views = spark.sql("SELECT 'platform_a' AS platform, 5L AS total_watch_time_mins, "
+                      "timestamp_micros(unix_micros(timestamp'2024-03-01 01:00:00Z')) AS loaded_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [str(r.load_day) for r in aggregates.daily_view_volume(views).collect()] == ["2024-03-01"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_merger_report_equals_the_single_analyses(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    written = landing.merger_report(spark, data_dir).collect()
+    assert [r.analysis for r in written] == list(landing.REPORT_ANALYSES)
+    for r in written:
+        assert bag(spark.read.parquet(r.path)) == bag(getattr(reports, r.analysis)(spark, data_dir)), r.analysis
+
+
+def test_stacked_platforms_keep_every_row_and_its_label(spark):
+    one = spark.createDataFrame([("U1",), ("U1",)], "user_id string")
+    two = spark.createDataFrame([("U1",), (None,)], "user_id string")
+    assert bag(stack_platforms({"a": one, "b": two})) == {("U1", "a"): 2, ("U1", "b"): 1, (None, "b"): 1}
