@@ -10,7 +10,9 @@ no half-written block.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from subscription_analytics.llm.shared import slices, utf8
+from subscription_analytics.llm.shared import ASCII_LOWER, slices, utf8
 
 #: A block is closed once it holds this many ids.
 BLOCK_IDS = 1 << 20
 #: One in so many boundaries has its place in the upper bits stored.
 SAMPLE = 64
-_CACHE = 300_000
+_CACHE = 600_000
+
+_PLAIN = re.compile(rb"[a-z]+")
+_STOPS = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
 
 _BLOCKS = ("part int, block int, ids_before long, n_ids long, doc_ids array<long>, width int, ids binary, "
            "low_width int, low binary, high binary, samples binary")
@@ -83,25 +88,45 @@ class EliasFano:
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across white space.
 
-    Words are encoded once and cached as bytes; a full cache is emptied.
+    Words are encoded once and cached as bytes; a full cache is emptied. Capital
+    letters are made small and a full stop or comma behind a word is cut off
+    first, as the tokenizer does itself, so that fewer words differ.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._model = self._tokenizer.model
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned integers of ``width`` bytes."""
+        if b"<|" not in text:  # what may be a special token is told by its case
+            text = _STOPS.sub(rb" \1", text.translate(ASCII_LOWER))
         words, cache = text.split(), self._cache
         if len(cache) > _CACHE:
             cache.clear()
-        if new := list(set(words).difference(cache)):
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            cache.update((w, np.array(e.ids, f"<u{self.width}").tobytes()) for w, e in zip(new, found))
+        other = []
+        for word in set(words).difference(cache):
+            if _PLAIN.fullmatch(word):  # one piece, which the merges take as it is
+                cache[word] = self._packed([t.id for t in self._model.tokenize(word.decode())])
+            else:
+                other.append(word)
+        if other:
+            found = self._tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+            cache.update((w, self._packed(e.ids)) for w, e in zip(other, found))
         return b"".join(map(cache.__getitem__, words))
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return b"".join([i.to_bytes(self.width, "little") for i in ids])
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, whose cache serves one task after another."""
+    return WordEncoder(tokenizer_json)
+
 
 def tokenizer_json(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer's definition from ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
@@ -117,7 +142,7 @@ def write_archive(docs: DataFrame, tokenizer: str, end_id: int, path: str, block
     order. Columns other than doc_id and text are not read.
     """
     def blocks(batches: Iterator[pa.RecordBatch]):
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         end = end_id.to_bytes(encoder.width, "little")
         part, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, ids, size = [], [], 0

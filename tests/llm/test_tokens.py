@@ -44,6 +44,18 @@ def test_bpe_round_trip_in_spark(docs_of, reference):
     assert byte_bpe.decode(byte_bpe.encode(docs.limit(0), ranks), ranks).count() == 0
 
 
+def test_word_cache_gives_what_whole_texts_give():
+    rng = random.Random(1)
+    encoder = token_archive.WordEncoder(token_archive.tokenizer_json())
+    tokenizer = token_archive.Tokenizer.from_str(token_archive.tokenizer_json())
+    parts = ["the", "Thanwh", "x", ".", ",", " ", " ", "\n", "\t", "é", "ñandú", "'s", "1", "!?", "<|", "|>", "<|endoftext|>",
+             "<|ENDOFTEXT|>", "\u0301", "\xa0", "\x1c", "İ", "Σ", "antidisestablishment", "="]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 12)))
+        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == \
+            tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_elias_fano_gives_every_value_back():
     rng = np.random.default_rng(0)
     for values in ([0], [0, 0, 0], [0, 5, 5, 10 ** 6], rng.integers(0, 5000, 2000).cumsum(), [0] * 200 + [10 ** 7]):
