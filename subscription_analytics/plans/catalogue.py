@@ -14,7 +14,6 @@ plan can be paid without being ranked or priced.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
