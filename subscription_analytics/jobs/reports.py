@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from subscription_analytics.operators import (
     audience,
     content,
+    customers,
     engagement,
     models,
     quality,
     revenue,
+    titles,
     transitions,
     viewers,
 )
@@ -319,3 +321,36 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_lag_report(_subs(spark, data_dir))
+
+
+# Viewing by title
+def _title_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "title_views")
+
+
+def content_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.content_demand(_title_views(spark, data_dir), read_table(spark, data_dir, "contents"))
+
+
+def daily_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.daily_active_viewers(_title_views(spark, data_dir))
+
+
+def viewing_before_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.viewing_before_inactivity(_subs(spark, data_dir), _title_views(spark, data_dir))
+
+
+# Customers across platforms
+def overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.overlap_profile(_subs(spark, data_dir))
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.audience_overlap(customers.customer_accounts(
+        _subs(spark, data_dir), read_table(spark, data_dir, "person_accounts"), _catalogue(spark, data_dir)))
+
+
+def merged_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalogue = _catalogue(spark, data_dir)
+    return customers.merged_price_list(customers.customer_accounts(
+        _subs(spark, data_dir), read_table(spark, data_dir, "person_accounts"), catalogue), catalogue)

@@ -50,6 +50,28 @@ PLAN_CATALOGUE_SCHEMA = T.StructType([
     T.StructField("price", T.LongType()),
 ])
 
+TITLE_VIEWS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("content_id", T.StringType()),
+    T.StructField("view_date", T.DateType()),
+    T.StructField("watch_mins", T.LongType()),
+])
+
+CHARGES_SCHEMA = T.StructType([
+    T.StructField("charge_id", T.LongType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("charge_date", T.DateType()),
+    T.StructField("amount", T.LongType()),
+])
+
+PERSON_ACCOUNTS_SCHEMA = T.StructType([
+    T.StructField("person_id", T.LongType()),
+    T.StructField("platform", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "subscribers": SUBSCRIBERS_SCHEMA,
     "content_consumption": CONTENT_CONSUMPTION_SCHEMA,
@@ -57,6 +79,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "plan_catalogue": PLAN_CATALOGUE_SCHEMA,
 }
 
+#: Tables that only some analyses need: viewing by title, billing, and which accounts are one person's.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "title_views": TITLE_VIEWS_SCHEMA,
+    "charges": CHARGES_SCHEMA,
+    "person_accounts": PERSON_ACCOUNTS_SCHEMA,
+}
+
+#: Tables that each platform keeps in a database of its own.
+PLATFORM_TABLES = ("subscribers", "content_consumption", "contents")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` under ``data_dir`` (one Parquet file or folder per table)."""
@@ -64,8 +96,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the four tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the tables with its declared schema."""
+    return spark.read.schema((SCHEMAS | FURTHER_SCHEMAS)[name]).parquet(table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
@@ -91,3 +123,18 @@ def stack_platforms(per_platform: dict[str, DataFrame]) -> DataFrame:
     """
     tagged = [df.withColumn("platform", F.lit(label)) for label, df in per_platform.items()]
     return reduce(lambda a, b: a.unionByName(b), tagged)
+
+
+def read_platform_databases(spark: SparkSession, databases: dict[str, str]) -> dict[str, DataFrame]:
+    """Each of ``PLATFORM_TABLES``, stacked from one folder per platform and tagged with its label.
+
+    ``databases`` maps a platform's label to the folder with its tables, which
+    have the declared columns except ``platform``. Equal user or title ids on
+    two platforms stay separate rows.
+    """
+    def own(name: str, folder: str) -> DataFrame:
+        columns = [f for f in SCHEMAS[name] if f.name != "platform"]
+        return spark.read.schema(T.StructType(columns)).parquet(table_path(folder, name))
+
+    return {name: stack_platforms({label: own(name, folder) for label, folder in databases.items()})
+            .select(*SCHEMAS[name].fieldNames()) for name in PLATFORM_TABLES}

@@ -9,13 +9,15 @@ go under one shared root so that every executor can read them back:
 3. ``<spark.sql.warehouse.dir>/subscription_analytics``.
 
 Each job's folder is derived from the input it reads, so rerunning a job on
-the same input replaces its previous output instead of adding to it.
+the same input replaces its previous output instead of adding to it. Jobs that
+use ``new_run_dir`` keep the output of each run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,11 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/{job}/{dataset_tag(data_dir)}"
 
 
+def new_run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A folder of its own for one run of ``job``, so that earlier results stay as they are."""
+    return f"{job_dir(spark, job, data_dir)}/run-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if none is set yet."""
     sc = spark.sparkContext

@@ -10,18 +10,22 @@ from collections import Counter
 import duckdb
 import pytest
 
-from subscription_analytics.jobs import landing, reports, streams
+from subscription_analytics.jobs import landing, merged_company, reports, streams
 from subscription_analytics.operators import (
     audience,
+    billing,
     content,
+    customers,
     engagement,
     quality,
     revenue,
     state,
+    titles,
     transitions,
     viewers,
 )
 from subscription_analytics.sources import loaders
+from subscription_analytics.sources.tables import FURTHER_SCHEMAS, SCHEMAS
 from subscription_analytics.streaming import aggregates
 
 CASES = [
@@ -88,6 +92,14 @@ CASES = [
     (reports.orphan_viewing, engagement.ORPHAN_VIEWING_SQL),
     (reports.catalogue_conflicts, content.CATALOGUE_CONFLICTS_SQL),
     (reports.content_library_pivot, content.CONTENT_LIBRARY_PIVOT_SQL),
+    (reports.content_demand, titles.CONTENT_DEMAND_SQL),
+    (reports.daily_active_viewers, titles.DAILY_ACTIVE_VIEWERS_SQL),
+    (reports.viewing_before_inactivity, titles.VIEWING_BEFORE_INACTIVITY_SQL),
+    (reports.overlap_profile, customers.OVERLAP_PROFILE_SQL),
+    (reports.audience_overlap, customers.AUDIENCE_OVERLAP_SQL),
+    (reports.merged_price_list, customers.MERGED_PRICE_LIST_SQL),
+    (merged_company.merged_customers, customers.MERGED_CUSTOMERS_SQL),
+    (merged_company.billing_reconciliation, billing.BILLING_RECONCILIATION_SQL),
     (landing.load_subscribers, loaders.LOAD_SUBSCRIBERS_SQL),
     (landing.load_content_consumption, loaders.LOAD_CONTENT_CONSUMPTION_SQL),
     (landing.load_contents, loaders.LOAD_CONTENTS_SQL),
@@ -118,7 +130,7 @@ def _norm(v):
 def _duck(data_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("subscribers", "content_consumption", "contents", "plan_catalogue"):
+    for t in SCHEMAS | FURTHER_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
