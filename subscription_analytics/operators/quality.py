@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import utc_date
@@ -45,36 +47,30 @@ def count_violations(violations: DataFrame) -> DataFrame:
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Rows, nulls, distinct values and repeated rows for every column of one table.
 
-    Rows are first grouped on all columns with a multiplicity (one shuffle
-    that also yields the distinct-row count); per-column figures are then
-    taken over the distinct rows, which hold the same distinct values.
+    Each column is counted by value on its own, so Parquet reads and Spark
+    shuffles one column at a time and common values collapse before the
+    shuffle. Only the count of distinct rows compares whole rows.
     """
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    aggs = [F.sum("_m").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.sum(F.when(F.col(c).isNull(), F.col("_m")).otherwise(0)).alias(f"_null{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_dist{i}"))
-    stats = grouped.agg(*aggs)
-    rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("long")
-    per_column = F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.coalesce(F.col(f"_null{i}"), F.lit(0)).cast("long").alias("nulls"),
-                 F.col(f"_dist{i}").cast("long").alias("distinct_values"))
-        for i, c in enumerate(cols)])
-    return stats.select(
-        F.lit(name).alias("table_name"), F.explode(per_column).alias("_c"), rows.alias("row_count"),
-        (rows - F.col("_distinct_rows")).cast("long").alias("repeated_rows"),
-    ).select("table_name", "_c.column_name", "row_count", "_c.nulls", "_c.distinct_values", "repeated_rows")
+    def by_value(column: str) -> DataFrame:
+        counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+        return counts.agg(F.lit(column).alias("column_name"), F.sum("n").alias("row_count"),
+                          F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                          F.count("value").alias("distinct_values"), F.lit(0).alias("distinct_rows"))
+
+    whole = df.distinct().agg(F.lit(None).cast("string").alias("column_name"), *[
+        F.lit(0).alias(c) for c in ("row_count", "nulls", "distinct_values")], F.count("*").alias("distinct_rows"))
+    # One row per column and one for the table, whose count goes to all of them.
+    distinct_rows = F.sum("distinct_rows").over(Window.partitionBy())
+    return (reduce(DataFrame.union, [*map(by_value, df.columns), whole]).na.fill(0)
+            .select("*", distinct_rows.alias("all_distinct")).where("column_name IS NOT NULL")
+            .select(F.lit(name).alias("table_name"), "column_name", "row_count", "nulls", "distinct_values",
+                    (F.col("row_count") - F.col("all_distinct")).alias("repeated_rows")))
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Column profiles of several tables, stacked."""
-    parts = [profile_table(name, df) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.orderBy("table_name", "column_name")
+    return (reduce(DataFrame.union, [profile_table(name, df) for name, df in tables.items()])
+            .orderBy("table_name", "column_name"))
 
 
 def load_lag_report(subscribers: DataFrame, late_after_days: int = 30) -> DataFrame:
