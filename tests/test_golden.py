@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from subscription_analytics.operators import audience, content, engagement, revenue, transitions
+from subscription_analytics.operators import audience, content, engagement, quality, revenue, transitions
 from subscription_analytics.plans.catalogue import PlanCatalogue
 from tests import fixtures as fx
 
@@ -306,3 +306,68 @@ def test_watch_time_by_change_direction(subs, views, catalogue):
         (A, "downgrade", 1, 1, 0.0), (A, "none", 1, 0, 0.0), (A, "unranked", 2, 1, 0.38),
         (A, "upgrade", 3, 2, 6.22), (B, "downgrade", 1, 1, 50.0), (B, "none", 1, 0, 0.0),
         (B, "same", 1, 1, 0.83), (B, "upgrade", 1, 1, 40.0)]
+
+
+def test_cohort_retention(subs):
+    got = rows(audience.cohort_retention(subs))
+    # Cohorts from January, February and April on platform_a, January and February on platform_b.
+    assert len(got) == 11 + 10 + 8 + 11 + 10
+    # A user whose last active day is the month end no longer counts there.
+    assert {(A, 1, 4, 3, 3, 100.0), (A, 1, 5, 3, 2, 66.67), (B, 2, 2, 2, 2, 100.0), (B, 2, 3, 2, 1, 50.0)} <= set(got)
+
+
+def test_monthly_recurring_revenue(subs, catalogue):
+    got = rows(revenue.monthly_recurring_revenue(subs, catalogue))
+    assert len(got) == 22
+    # A plan change on the month end is in force there; Legacy and VIP have no price on platform_a.
+    assert {(A, date(2024, 1, 31), 4, 69), (A, date(2024, 2, 29), 5, 129 + 129 + 69),
+            (A, date(2024, 6, 30), 7, 4 * 69), (B, date(2024, 1, 31), 2, 159 + 359)} <= set(got)
+
+
+def test_merger_kpi_summary(subs, views, catalogue):
+    assert sorted(rows(revenue.merger_kpi_summary(subs, views, catalogue))) == [
+        ("combined", 11, 7, 1213, 110.25, 63.64), (A, 7, 4, 336, 19.42, 57.14), (B, 4, 3, 877, 90.83, 75.0)]
+
+
+def test_plan_transition_matrix(subs, catalogue):
+    assert sorted(rows(transitions.plan_transition_matrix(subs, catalogue))) == [
+        (A, "Basic", "Legacy", "unranked", 1, 16.67), (A, "Free", "Basic", "upgrade", 2, 33.33),
+        (A, "Free", "Premium", "upgrade", 1, 16.67), (A, "Premium", "Basic", "downgrade", 1, 16.67),
+        (A, "VIP", "Free", "unranked", 1, 16.67), (B, "Free", "Free", "same", 1, 33.33),
+        (B, "Premium", "VIP", "upgrade", 1, 33.33), (B, "VIP", "Premium", "downgrade", 1, 33.33)]
+
+
+def test_signups_by_year_month(subs):
+    got = rows(audience.signups_by_year_month(subs))
+    assert [r for r in got if r[0] == A] == [
+        (A, 2023, 12, 1, None, None), (A, 2024, 1, 3, 1, 200.0), (A, 2024, 2, 1, 3, -66.67),
+        (A, 2024, 3, 0, 1, -100.0), (A, 2024, 4, 3, 0, None)]
+    assert len([r for r in got if r[0] == B]) == 13
+
+
+def test_rolling_signups_reach_into_the_year_before(subs):
+    got = [r[1:] for r in rows(audience.rolling_signups_3m(subs)) if r[0] == A]
+    assert got == [(1, 3, 4), (2, 1, 5), (3, 0, 4), (4, 3, 4), (5, 0, 3), (6, 0, 3), *[(m, 0, 0) for m in range(7, 13)]]
+
+
+def test_revenue_at_risk(subs, catalogue):
+    assert sorted(rows(revenue.revenue_at_risk(subs, catalogue))) == [
+        (A, "Basic", 1, 138, 41.07), (A, "Free", 1, 0, 0.0), (A, "Premium", 0, 0, 0.0), (A, "VIP", 0, 0, 0.0),
+        (B, "Free", 1, 0, 0.0), (B, "Premium", 0, 0, 0.0), (B, "VIP", 0, 0, 0.0)]
+
+
+def test_record_rules(spark, catalogue):
+    late = (A, "U2", None, None, "2024-05-01", "Basic", "Free", "2024-04-01", "2024-03-01")
+    broken = fx.subscribers(spark, [(A, None, None, None, "2024-01-05", "Free", None, None, None),
+                                    (A, "U1", None, None, None, "free", None, "2024-01-01", None), late, late])
+    assert rows(quality.count_violations(quality.subscriber_violations(broken, catalogue))) == [
+        (A, "change_before_signup", 2, 1), (A, "change_without_plan", 1, 1), (A, "inactive_before_signup", 2, 1),
+        (A, "null_subscription_date", 1, 1), (A, "null_user_id", 1, 0), (A, "unknown_plan", 1, 1)]
+
+
+def test_table_profile(spark):
+    assert rows(quality.table_profile({"contents": fx.contents(spark)})) == [
+        ("contents", "content_id", 7, 0, 3, 1), ("contents", "content_type", 7, 0, 3, 1),
+        ("contents", "language", 7, 1, 3, 1), ("contents", "platform", 7, 0, 2, 1)]
+    empty = rows(quality.table_profile({"contents": fx.contents(spark).limit(0)}))
+    assert [r[2:] for r in empty] == [(0, 0, 0, 0)] * 4
