@@ -147,7 +147,10 @@ def recommend_titles(seen: DataFrame, contents: DataFrame, count: int = 10) -> D
                 .groupBy("platform", "content_id").agg(F.sum("viewer").alias("viewers"))
                 .select("platform", F.lit("").alias("taste"), "content_id", "viewers"))
     place = F.row_number().over(Window.partitionBy("platform", "taste").orderBy(F.desc("viewers"), "content_id"))
-    ranking = popular.union(anywhere).select("platform", "taste", place.alias("place"), "content_id")
+    # No viewer looks further down than this, so tasks keep only their own first places before the shuffle.
+    deepest = (seen.groupBy(*KEY).count().agg(F.max("count")).first()[0] or 0) + count
+    ranking = (popular.union(anywhere).select("platform", "taste", place.alias("place"), "content_id")
+               .where(F.col("place") <= deepest))
     wanted = viewers.where("titles > 1").select(*KEY, F.explode(F.array_compact(F.array("taste", F.lit("")))).alias("taste"), "n").select(
         *KEY, "taste", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + count)).alias("place"))
     choices = (wanted.join(ranking, ["platform", "taste", "place"])
