@@ -1,17 +1,19 @@
 """Scoring text by a log-bilinear language model trained with noise-contrastive estimation.
 
-Counts of every word cover the whole training corpus. The neural part predicts
-the next word's class from the two before it: each frequent word is a class of
-its own, the end of a text is one, and all other words share one, inside which
-they are told apart by their counts. So every token of any text, unseen words
-included, has a normalised probability.
-
-Once trained, matrix products turn the model into tables over classes, and a
-token's log-probability is four lookups.
+Both the word counts and the neural part learn from the whole training corpus.
+The neural part predicts the next word's class from the two before it: each
+frequent word is a class of its own, the end of a text is one, and all other
+words share one, inside which they are told apart by their counts. So every
+token of any text, unseen words included, has a normalised probability.
+
+Tasks train on their own texts and their weights are averaged after each round.
+Once trained, the normaliser of every pair of classes is put into a table, so a
+token's log-probability is a short dot product and a lookup.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,18 +25,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from subscription_analytics.llm.shared import ASCII_LOWER, Adam, sigmoid, slices, utf8, written
+from subscription_analytics.llm.shared import ASCII_LOWER, Adam, slices, utf8, written
 
-#: Classes of the neural part, the two special ones included.
-CLASSES = 768
 #: The most frequent words, whose counts every task holds. Other words' counts are joined.
 FREQUENT = 60_000
-#: At most so many training documents fit the neural part.
-SAMPLE = 3000
 DIMENSIONS = 32
 NOISE = 256
 BATCH = 2048
+#: Each round trains on its own share of every task's texts; then the tasks' weights are averaged.
+ROUNDS = 4
+#: A corpus too small for so many steps is gone through several times.
 STEPS = 1500
+#: A task of a round has at least so many steps where the corpus allows, so that its weights are worth averaging.
+TASK_STEPS = 250
+#: Tokens that a task shuffles at a time.
+_SHUFFLED = 1 << 18
 _HELD = 400_000
 RARE, END = 0, 1
 
@@ -52,6 +57,7 @@ class LogBilinear:
     """Class probabilities given the two classes before.
 
     The score of class ``w`` after ``h2, h1`` is ``(C1 q[h1] + C2 q[h2]) . r[w] + b[w]``.
+    ``b`` is the last column of ``r``.
     """
 
     def __init__(self, shares: np.ndarray):
@@ -59,52 +65,86 @@ class LogBilinear:
         n = len(shares)
         self.q, self.r = (rng.normal(0, 0.1, (n, DIMENSIONS)).astype(np.float32) for _ in range(2))
         self.c1, self.c2 = (np.eye(DIMENSIONS, dtype=np.float32) * scale for scale in (1.0, 0.5))
-        self.b = np.log(shares).astype(np.float32)
+        self.r = np.column_stack((self.r, np.log(shares).astype(np.float32)))
         self.shares = shares
 
-    def fit(self, texts: list[np.ndarray], steps: int = STEPS) -> None:
-        """Tell each true next class from ``NOISE`` classes drawn by frequency, for all of a batch at once."""
-        if not texts:
-            return
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.q, self.r, self.c1, self.c2]
+
+    def fit(self, texts: list[np.ndarray], adam: Adam, rng: np.random.Generator, passes: int = 1) -> int:
+        """Tell each true next class from ``NOISE`` classes drawn by frequency. Every token is a target once a pass.
+
+        ``adam`` updates ``weights``. Returns the number of tokens.
+        """
         padded = np.concatenate([np.concatenate(([END, END], t)) for t in texts])
         targets = np.concatenate([np.r_[False, False, np.ones(len(t), bool)] for t in texts]).nonzero()[0]
-        rng, noise_log = np.random.default_rng(1), np.log(NOISE * self.shares).astype(np.float32)
-        weights = [self.q, self.r, self.c1, self.c2, self.b]
-        adam = Adam(weights, 0.01)
-        for step in range(steps):
-            adam.rate = 0.01 * (1 - step / steps) + 1e-4
-            at = targets[rng.integers(0, len(targets), BATCH)]
+        noise_log, up_to = np.log(NOISE * self.shares).astype(np.float32), np.cumsum(self.shares)
+        order = np.concatenate([rng.permutation(targets) for _ in range(passes)])
+        for start in range(0, len(order), BATCH):
+            at = order[start:start + BATCH]
             w, h1, h2 = padded[at], padded[at - 1], padded[at - 2]
-            noise = rng.choice(len(self.shares), NOISE, p=self.shares)
-            q1, q2 = self.q[h1], self.q[h2]
-            context = q1 @ self.c1 + q2 @ self.c2
-            true = sigmoid((context * self.r[w]).sum(1) + self.b[w] - noise_log[w]) - 1
-            false = sigmoid(context @ self.r[noise].T + self.b[noise] - noise_log[noise])
-            true, false = (x.astype(np.float32) / BATCH for x in (true, false))
-            back = true[:, None] * self.r[w] + false @ self.r[noise]
-            gradients = [np.zeros_like(x) for x in weights]
-            np.add.at(gradients[0], h1, back @ self.c1.T)
-            np.add.at(gradients[0], h2, back @ self.c2.T)
-            np.add.at(gradients[1], w, true[:, None] * context)
-            np.add.at(gradients[1], noise, false.T @ context)
-            gradients[2][:], gradients[3][:] = q1.T @ back, q2.T @ back
-            np.add.at(gradients[4], w, true)
-            np.add.at(gradients[4], noise, false.sum(0))
-            adam.step(gradients)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log10 scores by the last class (bias included) and by the one before, and the log10 normaliser of both."""
-        last = self.q @ self.c1 @ self.r.T + self.b
-        before = self.q @ self.c2 @ self.r.T
-        # The largest score for any context bounds the exponent, so the product of exponentials is safe.
-        top_last, top_before = last.max(1, keepdims=True), before.max(1, keepdims=True)
-        normaliser = (np.log(np.exp(last - top_last).astype(float) @ np.exp(before - top_before).astype(float).T)
-                      + top_last + top_before.T)
-        return tuple((x / np.log(10)).astype(np.float32) for x in (last, before, normaliser))
-
-
-def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT, classes: int = CLASSES,
-                    sample: int = SAMPLE) -> DataFrame:
+            noise = np.minimum(np.searchsorted(up_to, rng.random(NOISE), "right"), len(up_to) - 1)
+            q1, q2, r_true, r_noise = self.q[h1], self.q[h2], self.r[w], self.r[noise]
+            r_true[:, -1] -= noise_log[w]
+            r_noise[:, -1] -= noise_log[noise]
+            context = np.column_stack((q1 @ self.c1 + q2 @ self.c2, np.ones(len(at), np.float32)))
+            true = (_chance(np.einsum("ij,ij->i", context, -r_true)) - 1)[:, None] / np.float32(len(at))
+            false = _chance(context @ -r_noise.T)
+            back = true * r_true[:, :-1] + false @ (r_noise[:, :-1] / np.float32(len(at)))
+            adam.step([_summed(len(self.q), np.concatenate((h1, h2)), np.concatenate((back @ self.c1.T, back @ self.c2.T))),
+                       _summed(len(self.r), np.concatenate((w, noise)),
+                               np.concatenate((true * context, false.T @ (context / np.float32(len(at)))))),
+                       q1.T @ back, q2.T @ back])
+        return len(targets)
+
+    def normaliser(self, rows: int = 1024) -> np.ndarray:
+        """Natural logarithm of the summed exponentials of all scores, by the last class and the one before."""
+        n, r, b = len(self.r), self.r[:, :-1], self.r[:, -1]
+        result = np.empty((n, n), np.float32)
+        for i in range(0, n, rows):
+            last, top_last = _exponentials(self.q[i:i + rows] @ self.c1 @ r.T + b)
+            for j in range(0, n, rows):
+                before, top_before = _exponentials(self.q[j:j + rows] @ self.c2 @ r.T)
+                result[i:i + rows, j:j + rows] = np.log(last @ before.T) + top_last + top_before.T
+        return result
+
+
+def _exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of each row less its largest score, which bounds them, and that score."""
+    top = scores.max(1, keepdims=True)
+    return np.exp((scores - top).astype(float)), top
+
+
+def _chance(x: np.ndarray) -> np.ndarray:
+    """The logistic function of ``-x``, in place. An exponential too large for its type rightly gives 0."""
+    with np.errstate(over="ignore"):
+        np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
+
+
+def _summed(n: int, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """An array of ``n`` rows, each the sum of those of ``rows`` whose place in ``at`` it is."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    result = np.zeros((n, rows.shape[1]), np.float32)
+    result[at[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    return result
+
+
+def class_count(total: int) -> int:
+    """Classes for a training corpus of so many tokens, the two special ones included.
+
+    They grow with the fifth root: about 2,000 for four million tokens and 8,700
+    for five billion, whose table of normalisers takes 300 MB in each task.
+    """
+    return 2 + int(100 * total ** 0.2)
+
+
+def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
+                    classes: int | None = None) -> DataFrame:
     """Log10 probabilities of every whole text: one row per row of ``docs``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. Learns from
@@ -116,6 +156,7 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
 
     Every word of the training text is counted. The ``frequent`` most frequent
     ones are sent to all tasks; the others' counts are joined by word.
+    ``classes`` is by default the ``class_count`` of the training text.
     """
     read = docs.select("doc_id", F.col("text").cast("string"))
     train = read.where(training)
@@ -126,24 +167,24 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
     top = [(r["word"].encode(), r["n"]) for r in
            counts.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()]
 
-    own = top[:classes - 2]
+    own = top[:(classes or class_count(total)) - 2]
     shared_tokens = total - n_texts - sum(n for _, n in own)
     shared_kinds = kinds - (n_texts > 0) - len(own)
     sizes = np.array([shared_tokens, n_texts, *[n for _, n in own]], float) + 1
     model = LogBilinear(sizes / sizes.sum())
     numbers = {word: k + 2 for k, (word, _) in enumerate(own)}
-    chosen = train.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = train.join(F.broadcast(chosen), "doc_id").select("text")
-    model.fit([np.frombuffer(r[0], np.uint16).astype(np.int64) for r in _class_numbers(texts, numbers).collect()])
+    if total:
+        _train(model, written(_class_numbers(train, numbers), "classes"), total)
 
     table = {word: k for k, (word, _) in enumerate(top)}
     logs = np.log10([n + 1.0 for _, n in top])
-    last, before, normaliser = model.tables()
+    last, before, nexts, bias = model.q @ model.c1, model.q @ model.c2, model.r[:, :-1], model.r[:, -1]
+    normaliser = read.sparkSession.sparkContext.broadcast(model.normaliser())
     end_log, base_log = np.log10(n_texts + 1), np.log10(total + kinds + 1)
     shared_log = np.log10(shared_tokens + shared_kinds + 1)
 
     def score(batches: Iterator[pa.RecordBatch]):
-        part, row = TaskContext.get().partitionId() << 33, 0
+        part, row, normal = TaskContext.get().partitionId() << 33, 0, normaliser.value
         for batch in slices(batches):
             results = []
             for text in utf8(batch, "text"):
@@ -153,7 +194,8 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
                 other = Counter(w for w, k in zip(words, at.tolist()) if k < 0)
                 number = np.append(np.where((at >= 0) & (at < len(own)), at + 2, RARE), END)
                 h1, h2 = np.append(END, number[:-1]), np.append([END, END], number[:-2])[:len(number)]
-                neural = (last[h1, number] + before[h2, number] - normaliser[h1, h2]).sum(dtype=float)
+                scores = np.einsum("ij,ij->i", last[h1] + before[h2], nexts[number]) + bias[number]
+                neural = (scores - normal[h1, h2]).sum(dtype=float) / math.log(10)
                 within = logs[found[found >= len(own)]].sum() - shared_log * (number == RARE).sum()
                 results.append((part + row, len(number), len(found) + (n_texts > 0),
                                 logs[found].sum() + end_log - base_log * len(number), neural + within,
@@ -197,11 +239,59 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _class_numbers(texts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """Each text's classes, its end included, as unsigned 16-bit integers."""
+    """Each text's classes, its end included, as unsigned integers, and the round that trains on it."""
+    kind = _number_type(len(numbers) + 2)
+
     def run(batches: Iterator[pa.RecordBatch]):
+        row = 0
         for batch in slices(batches):
-            coded = [np.array([*[numbers.get(w, RARE) for w in tokens(t)], END], np.uint16).tobytes()
+            coded = [np.array([*[numbers.get(w, RARE) for w in tokens(t)], END], kind).tobytes()
                      for t in utf8(batch, "text")]
-            yield pa.RecordBatch.from_arrays([pa.array(coded, pa.binary())], names=["classes"])
+            turns = np.arange(row, row + len(coded)) % ROUNDS
+            row += len(coded)
+            yield pa.RecordBatch.from_arrays([pa.array(turns, pa.int32()), pa.array(coded, pa.binary())],
+                                             names=["turn", "classes"])
+
+    return texts.select("text").mapInArrow(run, "turn int, classes binary")
+
+
+def _number_type(classes: int) -> np.dtype:
+    return np.dtype(np.uint16 if classes <= 1 << 16 else np.uint32)
+
+
+def _train(model: LogBilinear, coded: DataFrame, total: int) -> None:
+    """Fit the model to all texts: tasks train side by side, and each round starts from the mean of their weights."""
+    passes = math.ceil(STEPS * BATCH / total)
+    tasks = 1 + total * passes // (ROUNDS * BATCH * TASK_STEPS)
+    kind = _number_type(len(model.r))
+    for turn in range(ROUNDS):
+        rate = 0.01 * 0.3 ** turn
+
+        def train(batches: Iterator[pa.RecordBatch], turn: int = turn, rate: float = rate):
+            adam, trained, held, size = Adam(model.weights, rate), 0, [], 0
+            rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
+            for batch in slices(batches):
+                for text in batch.column("classes").to_pylist():
+                    held.append(np.frombuffer(text, kind).astype(np.int64))
+                    size += len(held[-1])
+                    if size >= _SHUFFLED:
+                        trained += model.fit(held, adam, rng, passes)
+                        held, size = [], 0
+            if held:
+                trained += model.fit(held, adam, rng, passes)
+            if trained:
+                weights = np.concatenate([w.ravel() for w in model.weights]).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([trained], pa.int64()), pa.array([weights], pa.binary())],
+                                                 names=["trained", "weights"])
 
-    return texts.mapInArrow(run, "classes binary")
+        results = written(coded.where(F.col("turn") == turn).select("classes").coalesce(tasks)
+                          .mapInArrow(train, "trained long, weights binary"), "weights")
+        mean, seen = 0.0, 0
+        for trained, weights in results.toLocalIterator():
+            seen += trained
+            mean += (np.frombuffer(weights, np.float32) - mean) * (trained / seen)
+        if seen:
+            at = 0
+            for w in model.weights:
+                w[:] = mean[at:at + w.size].reshape(w.shape)
+                at += w.size

@@ -69,6 +69,23 @@ def test_next_word_probabilities_add_up_to_one(spark, docs_of):
     assert 0 < sum(10 ** result[k] for k in range(10, 15)) < 1
 
 
+def test_language_model_learns_word_order_from_every_document(spark, docs_of):
+    # Made-up text: "ping pong" stands only in the 60 documents whose ids hash highest, and 900 words are more frequent.
+    ids = [r[0] for r in spark.range(3300).orderBy(F.xxhash64("id")).collect()]
+    words = [f"w{k}" for k in range(900)]
+    rng = random.Random(3)
+    texts = {i: " ".join(rng.choices(words, k=80)) for i in ids[:-60]} | {i: "ping pong ping pong" for i in ids[-60:]}
+    tried = {-1: "ping pong ping pong", -2: "pong pong ping ping"}
+    scores = {r["doc_id"]: r["score"] for r in language_model.score_documents(
+        docs_of((texts | tried).items()), F.col("doc_id") >= 0).where("doc_id < 0").collect()}
+    assert scores[-1] > scores[-2] + 2
+
+
+def test_classes_follow_the_size_of_the_corpus():
+    sizes = [language_model.class_count(10 ** k) for k in range(4, 11)]
+    assert all(1.5 < b / a < 1.7 for a, b in zip(sizes, sizes[1:]))
+
+
 def brute_contamination(text, items, window):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hit, found = set(), set()
