@@ -11,7 +11,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from functools import reduce
+from functools import cache, reduce
+from importlib import resources
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.llm.shared import written
 
-#: Licence and wording. A licence may have several wordings.
+_GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
+        "later version.")
+#: Licence and wording of notices inside files. A licence may have several wordings.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -34,8 +38,16 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("Proprietary", "All rights reserved."),
+    ("GPL-2.0", _GNU.format("General", "2")),
+    ("GPL-3.0", _GNU.format("General", "3")),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
+    ("LGPL-3.0", _GNU.format("Lesser General", "3")),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 MIN_COSINE = 0.75
+#: Notices may be wrapped over so many lines among other text; a paragraph of its own may have any length.
+WRAPPED = 8
 #: Files that speak for their directory.
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|notice)(\.(txt|md|rst))?$"
 
@@ -45,13 +57,22 @@ COMMON = {"a", "all", "and", "any", "are", "by", "for", "in", "is", "of", "or",
 _SEPARATORS = r"[^a-z0-9.]+|\.+(?![0-9])"
 
 
+@cache
+def full_texts() -> list[tuple[str, str]]:
+    """Licences and their full texts, which licence files are compared with as a whole."""
+    folder = resources.files(__package__) / "licence_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+
+
 def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None,
          min_cosine: float = MIN_COSINE) -> DataFrame:
     """Add ``licence``, ``similarity`` and ``inherited_from`` to every row of ``files`` (``path, text``).
 
-    Every line of a file may be its notice; a licence file is also compared as a
-    whole. The best match of at least ``min_cosine`` counts, the first licence
-    in alphabetical order among equals. ``inherited_from`` is the directory
+    Every line, run of lines or paragraph of a file may be its notice; a licence
+    file is also compared as a whole, with the full texts too unless ``templates``
+    are given. The best match of at least ``min_cosine`` counts, the first licence
+    in alphabetical order among equals. A full text goes before a notice inside
+    it, and any licence before a mere reservation of rights. ``inherited_from`` is the directory
     whose licence file decided, "" for the top, and null for a notice of the
     file's own. A file without either has three nulls, as has one with a null
     path and no notice. Null text has no notice. Rows that repeat a path share
@@ -60,7 +81,13 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None,
     """
     results = ["licence", "similarity", "inherited_from"]
     columns = [c for c in files.columns if c not in results]
-    own = _notices(files.select("path", F.col("text").cast("string")), templates or TEMPLATES, min_cosine)
+    texts = files.select("path", F.col("text").cast("string"))
+    found = _notices(texts, templates or TEMPLATES, min_cosine)
+    if not templates:
+        found = found.union(_notices(texts, full_texts(), min_cosine, whole=True))
+    order = F.struct(F.when(F.col("licence") == "Proprietary", 2).when(F.col("whole"), 0).otherwise(1),
+                     -F.col("similarity"), F.col("licence"))
+    own = found.groupBy("path").agg(F.min_by(F.struct("licence", "similarity"), order).alias("best"))
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     holders = (own.where(F.col("path").rlike(LICENCE_FILE))
                .groupBy(directory.alias("holder")).agg(F.max("best").alias("best")))
@@ -89,8 +116,8 @@ def _holds_any(text: Column, parts: list[str]) -> Column:
     return F.exists(F.array(text), lambda t: reduce(or_, [t.contains(part) for part in parts]))
 
 
-def _notices(files: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """The best template for each path that has a notice: ``path, best``."""
+def _notices(files: DataFrame, templates: list[tuple[str, str]], min_cosine: float, whole: bool = False) -> DataFrame:
+    """Templates that a part of a file matches, or with ``whole`` a whole licence file: ``path, similarity, licence, whole``."""
     frequency = Counter(w for _, text in templates for w in set(_words(text)))
     weight = {w: (1 + math.log((1 + len(templates)) / (1 + n))) * (0.3 if w in COMMON else 1)
               for w, n in frequency.items()}
@@ -110,26 +137,35 @@ def _notices(files: DataFrame, templates: list[tuple[str, str]], min_cosine: flo
             left -= (x / norm) ** 2
     spark = files.sparkSession
     template_words = spark.createDataFrame(vectors, "template int, licence string, word string, share double")
-    weights = F.create_map(*[F.lit(x) for item in weight.items() for x in item])
-
-    units = F.split("text", "\n")
-    units = F.when(F.col("path").rlike(LICENCE_FILE), F.array_append(units, F.col("text"))).otherwise(units)
-    telling = sorted(w for w in telling if not any(v in w for v in telling - {w}))
-    worded = (files.where(F.col("path").isNotNull() & _holds_any(F.lower("text"), telling))
-              .select("path", F.xxhash64("text").alias("text_key"), F.posexplode(units).alias("unit", "line"))
-              .withColumn("line", F.lower("line"))
-              .where(_holds_any(F.col("line"), telling))
-              .select("path", "text_key", "unit", F.split("line", _SEPARATORS).alias("words")))
+    weights = spark.createDataFrame(list(weight.items()), "word string, weight double")
+
+    licence_file = F.col("path").rlike(LICENCE_FILE)
+    if whole:
+        parts = files.where(licence_file & F.col("text").isNotNull()).withColumn("parts", F.array("text"))
+    else:
+        telling = sorted(w for w in telling if not any(v in w for v in telling - {w}))
+        runs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("lines")), lambda n: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(WRAPPED), F.size("lines") - n + 1)),
+            lambda size: F.array_join(F.slice("lines", n, size), "\n"))))
+        paragraphs = F.split("text", r"\n(?:[^\p{L}\p{N}\n]*\n)+")
+        parts = (files.where(F.col("path").isNotNull() & _holds_any(F.lower("text"), telling))
+                 .withColumn("lines", F.split("text", "\n"))
+                 .withColumn("parts", F.array_distinct(F.concat(
+                     runs, paragraphs, F.when(licence_file, F.array("text")).otherwise(F.array().cast("array<string>"))))))
+    worded = (parts.select("path", F.xxhash64("text").alias("text_key"), F.posexplode("parts").alias("unit", "part"))
+              .withColumn("part", F.lower("part")))
+    if not whole:
+        worded = worded.where(_holds_any(F.col("part"), telling))
+    worded = worded.select("path", "text_key", "unit", F.split("part", _SEPARATORS).alias("words"))
     unit = ["path", "text_key", "unit"]
     words = written(worded.select(*unit, F.explode("words").alias("word")).where("word <> ''")
              .groupBy(*unit, "word").agg(F.count("*").alias("times"))
-             .withColumn("value", F.col("times") * F.coalesce(F.try_element_at(weights, F.col("word")), F.lit(unknown))),
+             .join(F.broadcast(weights), "word", "left")
+             .withColumn("value", F.col("times") * F.coalesce("weight", F.lit(unknown))),
                     "notices")
     norms = words.groupBy(*unit).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     return (words.join(F.broadcast(template_words), "word")
             .groupBy(*unit, "template", "licence").agg(F.sum(F.col("value") * F.col("share")).alias("dot"))
             .join(norms, unit)
-            .select("path", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"), "licence")
-            .where(F.col("similarity") >= min_cosine)
-            .groupBy("path").agg(F.min_by(F.struct("licence", "similarity"),
-                                          F.struct(-F.col("similarity"), F.col("licence"))).alias("best")))
+            .select("path", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"), "licence", F.lit(whole).alias("whole"))
+            .where(F.col("similarity") >= min_cosine))

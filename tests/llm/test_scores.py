@@ -130,3 +130,21 @@ def test_licences_come_from_notices_and_nearest_directories(spark):
         "lib/x/y/c.py": ("GPL-3.0", "lib/x"), "lib/x/d.py": ("Apache-2.0", None), "libx/e.py": ("MIT", ""),
         "f.py": ("MIT", ""), None: (None, None)}
     assert licences.scan(files.limit(0)).count() == 0
+
+
+def test_real_licence_files_and_wrapped_headers_are_recognised(spark):
+    # The copyright holder is made up.
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 Jo Example. All rights reserved.\n\n" + text)
+            for name, text in licences.full_texts()]
+    header = """#!/bin/sh
+# Copyright (C) 2020 Jo Example
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+echo done"""
+    rows.append(("GPL-3.0/src/run.sh", header))
+    result = licences.scan(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert len(result) == len(rows) > 10
+    assert {r["path"]: r["licence"] for r in result} == {path: path.split("/")[0] for path, _ in rows}
+    assert all(r["inherited_from"] is None for r in result)
