@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +12,15 @@ from subscription_analytics.llm import (
     language_model,
     line_dedup,
     quality,
+    resampling,
+    sharding,
     simhash,
     token_archive,
     toxicity,
     vector_dedup,
+    whitening,
 )
-from subscription_analytics.llm.shared import fold, new_path
+from subscription_analytics.llm.shared import fold, new_path, written
 
 #: Ends each document in the token archive.
 END_ID = 2
@@ -93,6 +97,48 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("held_out", held_out)
 
 
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to 24 shards along a curve through language, source and length, and report each one's place."""
+    shards = sharding.write_shards(documents(spark, data_dir), new_path(spark, "shards"),
+                                   ["lang", "source", "n_chars"], "doc_id", shards=24)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return shards.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 16) -> DataFrame:
+    """Each embedding's first whitened components, on a grid of 64ths, with the measures that verify them.
+
+    The grid makes sums exact. Every distinct vector counts once in the fit, so copies don't bend the components.
+    """
+    grid = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = written(whitening.usable(spark.read.parquet(f"{data_dir}/embeddings.parquet")).select("vec_id", grid.alias("x")),
+                      "grid-vectors")
+    distinct = written(vectors.select("x").distinct(), "distinct-vectors")
+    model = whitening.fit(distinct, "x")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    covariance = whitening.moments(whitening.whiten(distinct, model, components, "x"), "whitened")[2]
+    error = abs(covariance - np.eye(len(covariance))).max(initial=0)
+    # Null where the exact square sum of a very large table is beyond 64 bits.
+    apart = F.zip_with("x", F.lit([int(s) for s in model.sums]), lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.count), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    shares = F.lit([float(v / model.total_variance) for v in model.variances[:components]])
+    return (whitening.whiten(vectors.withColumn("deviation", deviation), model, components, "x")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+                    F.col("value").alias("whitened"), F.element_at(shares, F.col("at") + 1).alias("explained"),
+                    F.lit(float(error)).alias("identity_error")))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents of 20 words or more, worded as the benchmark is."""
+    return resampling.resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"),
+                               percent=25, min_words=20, seed=7)
+
+
 def _judged(scored: DataFrame, held_out: Column, *more: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"), *more)
