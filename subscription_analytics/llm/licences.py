@@ -20,41 +20,55 @@ from pyspark.sql import functions as F
 
 from subscription_analytics.llm.shared import written
 
-_GNU = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+_GNU = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
         "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any "
         "later version.")
+_GNU_LICENCES = [("GPL-2.0", "General Public", "2"), ("GPL-3.0", "General Public", "3"),
+                 ("LGPL-2.0", "Library General Public", "2"), ("LGPL-2.1", "Lesser General Public", "2.1"),
+                 ("LGPL-3.0", "Lesser General Public", "3"), ("AGPL-3.0", "Affero General Public", "3")]
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 #: Licence and wording of notices inside files. A licence may have several wordings.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction."),
+    ("MIT", "This project is licensed under the terms of the MIT license."),
+    ("ISC", "This project is licensed under the terms of the ISC license."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("Proprietary", "All rights reserved."),
-    ("GPL-2.0", _GNU.format("General", "2")),
-    ("GPL-3.0", _GNU.format("General", "3")),
-    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
-    ("LGPL-2.1", _GNU.format("Lesser General", "2.1")),
-    ("LGPL-3.0", _GNU.format("Lesser General", "3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("GFDL-1.3", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.3 or any later version published by the Free Software Foundation."),
+    ("Proprietary", "All rights reserved."),
+    *[(licence, _GNU.format(kind, name, version)) for licence, name, version in _GNU_LICENCES for kind in ("program", "library")],
+    *[(licence, f"This work is licensed under the GNU {name} License, version {version}.")
+      for licence, name, version in _GNU_LICENCES],
+    *[(licence, f"GNU {name} License Version {version}") for licence, name, version in _GNU_LICENCES],
+    *[(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short in _CREATIVE_COMMONS],
+    *[(f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+      for short, name in _CREATIVE_COMMONS.items()],
 ]
 MIN_COSINE = 0.75
-#: Notices may be wrapped over so many lines among other text; a paragraph of its own may have any length.
-WRAPPED = 8
+#: Full texts of up to so many words are also looked for inside other files.
+SHORT_TEXT = 300
+#: Notices of up to so many words name a version, which then has to be the same.
+SHORT_NOTICE = 60
+#: A notice is looked for around so many of its template's rarest words.
+ANCHORS = 2
 #: Files that speak for their directory.
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|notice)(\.(txt|md|rst))?$"
+#: How a file names its licence by identifier, alone or with others.
+IDENTIFIER = r"SPDX-License-Identifier:[ \t]*\(?([\w.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[\w.+-]+)*)"
 
 #: Words too common in any English text to tell a licence; they weigh less.
 COMMON = {"a", "all", "and", "any", "are", "by", "for", "in", "is", "of", "or", "that", "the", "this", "to", "under", "with"}
+#: Words that make another licence of an otherwise equal name. A notice must have those of its template and no others.
+NAME_PARTS = {"affero", "lesser", "nc", "nd", "noncommercial", "noderivatives", "sa", "sharealike"}
+#: In this many words from its start, a full text has given its name.
+TITLE = 12
 
 _SEPARATORS = r"[^a-z0-9.]+|\.+(?![0-9])"
+#: "v2.0", "2.0" and "2" are one version.
+_VERSION = r"\bv(?=[0-9])|(?<=[0-9])\.0(?!\.?[0-9])"
 
 
 @cache
@@ -68,26 +82,30 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None,
          min_cosine: float = MIN_COSINE) -> DataFrame:
     """Add ``licence``, ``similarity`` and ``inherited_from`` to every row of ``files`` (``path, text``).
 
-    Every line, run of lines or paragraph of a file may be its notice; a licence
-    file is also compared as a whole, with the full texts too unless ``templates``
-    are given. The best match of at least ``min_cosine`` counts, the first licence
-    in alphabetical order among equals. A full text goes before a notice inside
-    it, and any licence before a mere reservation of rights. ``inherited_from`` is the directory
-    whose licence file decided, "" for the top, and null for a notice of the
-    file's own. A file without either has three nulls, as has one with a null
-    path and no notice. Null text has no notice. Rows that repeat a path share
-    the best notice among them. Input columns named like the three results are
-    replaced.
+    A notice may stand anywhere in a file and be wrapped over any lines: it is as
+    many words around a rare word of a template as the template has. Unless
+    ``templates`` are given, short licences are also looked for in full, licence
+    files are compared with full texts as a whole, and an SPDX identifier is taken
+    as it stands. The best match of at least ``min_cosine`` counts, the first
+    licence in alphabetical order among equals. An identifier goes first, then a
+    whole full text, then a notice, and last a mere reservation of rights.
+    ``inherited_from`` is the directory whose licence file decided, "" for the
+    top, and null for a notice of the file's own. A file without either has three
+    nulls, as has one with a null path. Null and empty text has no notice; very
+    long text is searched to its end. Rows that repeat a path share the best
+    notice among them. Input columns named like the three results are replaced.
     """
     results = ["licence", "similarity", "inherited_from"]
     columns = [c for c in files.columns if c not in results]
-    texts = files.select("path", F.col("text").cast("string"))
-    found = _notices(texts, templates or TEMPLATES, min_cosine)
-    if not templates:
-        found = found.union(_notices(texts, full_texts(), min_cosine, whole=True))
-    order = F.struct(F.when(F.col("licence") == "Proprietary", 2).when(F.col("whole"), 0).otherwise(1),
+    texts = files.select("path", F.col("text").cast("string")).where("path IS NOT NULL AND text IS NOT NULL")
+    if templates:
+        found = _notices(texts, templates, min_cosine)
+    else:
+        short = [(name, text) for name, text in full_texts() if len(_words(text)) <= SHORT_TEXT]
+        found = _notices(texts, TEMPLATES + short, min_cosine).union(_whole_files(texts, min_cosine)).union(_identifiers(texts))
+    order = F.struct(F.when(F.col("licence") == "Proprietary", 9).otherwise(F.col("rank")),
                      -F.col("similarity"), F.col("licence"))
-    own = found.groupBy("path").agg(F.min_by(F.struct("licence", "similarity"), order).alias("best"))
+    own = written(found.groupBy("path").agg(F.min_by(F.struct("licence", "similarity"), order).alias("best")), "notices")
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     holders = (own.where(F.col("path").rlike(LICENCE_FILE))
                .groupBy(directory.alias("holder")).agg(F.max("best").alias("best")))
@@ -108,64 +126,95 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None,
 
 
 def _words(text: str) -> list[str]:
-    return [w for w in re.split(_SEPARATORS, text.lower()) if w]
+    return [w for w in re.split(_SEPARATORS, re.sub(_VERSION, "", text.lower())) if w]
+
+
+def _word_array(text: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), _VERSION, ""), _SEPARATORS), "")
+
+
+def _identifiers(files: DataFrame) -> DataFrame:
+    """Licences that files name by identifier: ``path, similarity, licence, rank``. "GPL-3.0-or-later" counts as "GPL-3.0"."""
+    named = F.regexp_replace(F.regexp_extract("text", IDENTIFIER, 1), r"-only\b|-or-later\b|\+", "")
+    return (files.where(F.col("text").contains("SPDX-License-Identifier:"))
+            .select("path", F.lit(1.0).alias("similarity"), named.alias("licence"), F.lit(0).alias("rank")).where("licence <> ''"))
+
+
+def _notices(files: DataFrame, templates: list[tuple[str, str]], min_cosine: float) -> DataFrame:
+    """Templates that some words of a file match: ``path, similarity, licence, rank``."""
+    weights = _weights(templates)
+    anchors = []
+    for number, (_, text) in enumerate(templates):
+        words = _words(text)
+        rare = sorted(set(words) - COMMON, key=lambda w: (-weights[w], -len(w), w))[:ANCHORS]
+        must = set(words) & NAME_PARTS
+        if len(words) <= SHORT_NOTICE:
+            must |= {w for w in words if w[0].isdigit()}
+        anchors += [(w, number, words.index(w), len(words), sorted(must)) for w in rare]
+    windows = files.sparkSession.createDataFrame(
+        anchors, "anchor string, template int, before int, length int, must array<string>")
+    # What a word can be the anchor of decides how much of the text around it is kept.
+    reach = {w: (max(a[2] for a in anchors if a[0] == w), max(a[3] - a[2] for a in anchors if a[0] == w))
+             for w in sorted({a[0] for a in anchors})}
+    longest_before = F.create_map(*[F.lit(x) for w, (before, _) in reach.items() for x in (w, before)])
+    longest_after = F.create_map(*[F.lit(x) for w, (_, after) in reach.items() for x in (w, after)])
+
+    def around(word: Column, at: Column) -> Column:
+        begin = F.greatest(at - longest_before[word], F.lit(0))
+        return F.when(word.isin(*reach), F.struct(
+            word.alias("anchor"), (at - begin).alias("at"),
+            F.slice("words", begin + 1, at - begin + longest_after[word]).alias("words")))
+
+    parts = [w for w in reach if not any(v in w for v in reach if v != w)]
+    hits = (files.where(_holds_any(F.lower("text"), parts)).select("path", _word_array(F.col("text")).alias("words"))
+            .select("path", F.explode(F.filter(F.transform("words", around), lambda hit: hit.isNotNull())).alias("hit")))
+    begin = F.greatest(F.col("hit.at") - F.col("before"), F.lit(0))
+    units = (hits.join(F.broadcast(windows), F.col("hit.anchor") == F.col("anchor"))
+             .select("path", "template", "must", F.slice("hit.words", begin + 1, F.col("length")).alias("words"))
+             .where((F.size(F.array_except("must", "words")) == 0) & (F.size(F.array_except(
+                 F.array_intersect("words", F.lit(sorted(NAME_PARTS))), "must")) == 0)))
+    return _similar(units, templates, weights, min_cosine).withColumn("rank", F.lit(2))
+
+
+def _whole_files(files: DataFrame, min_cosine: float) -> DataFrame:
+    """Full texts that licence files match as a whole and by name: ``path, similarity, licence, rank``."""
+    templates = full_texts()
+    names = files.sparkSession.createDataFrame(
+        [(n, sorted(NAME_PARTS & set(_words(text)[:TITLE]))) for n, (_, text) in enumerate(templates)],
+        "template int, name array<string>")
+    named = F.array_sort(F.array_intersect(F.slice("words", 1, TITLE), F.lit(sorted(NAME_PARTS))))
+    units = (files.where(F.col("path").rlike(LICENCE_FILE)).select("path", _word_array(F.col("text")).alias("words"))
+             .withColumn("name", named).join(F.broadcast(names), "name").select("path", "template", "words"))
+    return _similar(units, templates, _weights(templates), min_cosine).withColumn("rank", F.lit(1))
+
+
+def _weights(templates: list[tuple[str, str]]) -> dict[str, float]:
+    """Inverse document frequency of the templates' words."""
+    frequency = Counter(w for _, text in templates for w in set(_words(text)))
+    return {w: (1 + math.log((1 + len(templates)) / (1 + n))) * (0.3 if w in COMMON else 1) for w, n in frequency.items()}
+
+
+def _similar(units: DataFrame, templates: list[tuple[str, str]], weights: dict[str, float], min_cosine: float) -> DataFrame:
+    """Cosine of each unit's ``words`` and its ``template``, from ``min_cosine`` on: ``path, similarity, licence``."""
+    vectors = []
+    for number, (_, text) in enumerate(templates):
+        vector = {w: n * weights[w] for w, n in Counter(_words(text)).items()}
+        norm = math.sqrt(sum(x * x for x in vector.values()))
+        vectors += [(number, w, x / norm) for w, x in vector.items()]
+    spark = units.sparkSession
+    shares = spark.createDataFrame(vectors, "template int, word string, share double")
+    weight = spark.createDataFrame(list(weights.items()), "word string, weight double")
+    licences = spark.createDataFrame([(n, name) for n, (name, _) in enumerate(templates)], "template int, licence string")
+    unit = ["path", "template", "unit"]
+    counts = (units.select("path", "template", F.xxhash64("words").alias("unit"), F.explode("words").alias("word"))
+              .groupBy(*unit, "word").agg(F.count("*").alias("times")))
+    value = F.col("times") * F.coalesce("weight", F.lit(1 + math.log(1 + len(templates))))
+    return (counts.join(F.broadcast(weight), "word", "left").join(F.broadcast(shares), ["template", "word"], "left")
+            .groupBy(*unit).agg((F.sum(value * F.coalesce("share", F.lit(0.0))) / F.sqrt(F.sum(value * value))).alias("cosine"))
+            .join(F.broadcast(licences), "template")
+            .select("path", F.round("cosine", 9).alias("similarity"), "licence").where(F.col("similarity") >= min_cosine))
 
 
 def _holds_any(text: Column, parts: list[str]) -> Column:
     """Whether ``text`` contains one of the parts. The lambda has it computed once."""
     return F.exists(F.array(text), lambda t: reduce(or_, [t.contains(part) for part in parts]))
-
-
-def _notices(files: DataFrame, templates: list[tuple[str, str]], min_cosine: float, whole: bool = False) -> DataFrame:
-    """Templates that a part of a file matches, or with ``whole`` a whole licence file: ``path, similarity, licence, whole``."""
-    frequency = Counter(w for _, text in templates for w in set(_words(text)))
-    weight = {w: (1 + math.log((1 + len(templates)) / (1 + n))) * (0.3 if w in COMMON else 1)
-              for w, n in frequency.items()}
-    unknown = 1 + math.log(1 + len(templates))
-    vectors, telling = [], set()
-    for number, (licence, text) in enumerate(templates):
-        vector = {w: n * weight[w] for w, n in Counter(_words(text)).items()}
-        norm = math.sqrt(sum(x * x for x in vector.values()))
-        vectors += [(number, licence, w, x / norm) for w, x in vector.items()]
-        # A match needs one of these words: the others cannot reach the cosine by themselves.
-        # Long ones come first, as they are rare inside ordinary words, and common ones last.
-        left = 1.0
-        for w, x in sorted(vector.items(), key=lambda item: (item[0] in COMMON, -len(item[0]), item[0])):
-            if left < min_cosine ** 2 - 1e-9:
-                break
-            telling.add(w)
-            left -= (x / norm) ** 2
-    spark = files.sparkSession
-    template_words = spark.createDataFrame(vectors, "template int, licence string, word string, share double")
-    weights = spark.createDataFrame(list(weight.items()), "word string, weight double")
-
-    licence_file = F.col("path").rlike(LICENCE_FILE)
-    if whole:
-        parts = files.where(licence_file & F.col("text").isNotNull()).withColumn("parts", F.array("text"))
-    else:
-        telling = sorted(w for w in telling if not any(v in w for v in telling - {w}))
-        runs = F.flatten(F.transform(F.sequence(F.lit(1), F.size("lines")), lambda n: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(WRAPPED), F.size("lines") - n + 1)),
-            lambda size: F.array_join(F.slice("lines", n, size), "\n"))))
-        paragraphs = F.split("text", r"\n(?:[^\p{L}\p{N}\n]*\n)+")
-        parts = (files.where(F.col("path").isNotNull() & _holds_any(F.lower("text"), telling))
-                 .withColumn("lines", F.split("text", "\n"))
-                 .withColumn("parts", F.array_distinct(F.concat(
-                     runs, paragraphs, F.when(licence_file, F.array("text")).otherwise(F.array().cast("array<string>"))))))
-    worded = (parts.select("path", F.xxhash64("text").alias("text_key"), F.posexplode("parts").alias("unit", "part"))
-              .withColumn("part", F.lower("part")))
-    if not whole:
-        worded = worded.where(_holds_any(F.col("part"), telling))
-    worded = worded.select("path", "text_key", "unit", F.split("part", _SEPARATORS).alias("words"))
-    unit = ["path", "text_key", "unit"]
-    words = written(worded.select(*unit, F.explode("words").alias("word")).where("word <> ''")
-             .groupBy(*unit, "word").agg(F.count("*").alias("times"))
-             .join(F.broadcast(weights), "word", "left")
-             .withColumn("value", F.col("times") * F.coalesce("weight", F.lit(unknown))),
-                    "notices")
-    norms = words.groupBy(*unit).agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    return (words.join(F.broadcast(template_words), "word")
-            .groupBy(*unit, "template", "licence").agg(F.sum(F.col("value") * F.col("share")).alias("dot"))
-            .join(norms, unit)
-            .select("path", F.round(F.col("dot") / F.col("norm"), 9).alias("similarity"), "licence", F.lit(whole).alias("whole"))
-            .where(F.col("similarity") >= min_cosine))

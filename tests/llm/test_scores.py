@@ -148,3 +148,43 @@ echo done"""
     assert len(result) == len(rows) > 10
     assert {r["path"]: r["licence"] for r in result} == {path: path.split("/")[0] for path, _ in rows}
     assert all(r["inherited_from"] is None for r in result)
+
+
+def test_close_licences_are_told_apart(spark):
+    # Holders, files and code are made up.
+    texts = dict(licences.full_texts())
+    gnu = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version. */ int x;"""
+    cases = [
+        (gnu.format("Affero General Public", "3"), "AGPL-3.0"), (gnu.format("General Public", "2"), "GPL-2.0"),
+        (gnu.format("Lesser General Public", "2.1"), "LGPL-2.1"), (gnu.format("General Public", "7"), None),
+        ("x = 1\n// SPDX-License-Identifier: MIT\n", "MIT"), ("# SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-2-Clause)", "GPL-2.0 OR BSD-2-Clause"),
+        ("# SPDX-License-Identifier:", None), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"), ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("\n".join("# " + line for line in texts["BSD-2-Clause"].splitlines()) + "\nimport os", "BSD-2-Clause"),
+        ("\n".join("# " + line for line in texts["BSD-3-Clause"].splitlines()) + "\nimport os", "BSD-3-Clause"),
+        ("word " * 300_000 + "Released under the\nMIT License. " + "word " * 300_000, "MIT"), ("", None), ("permits summits released", None)]
+    rows = [(f"f{k}/a.c", text) for k, (text, _) in enumerate(cases)]
+    whole = {
+        "BSD-2-Clause": texts["BSD-2-Clause"].replace("COPYRIGHT HOLDER", "EXAMPLE PROJECT"),
+        "BSD-3-Clause": texts["BSD-3-Clause"].replace("the copyright holder", "Example Ltd").replace("COPYRIGHT HOLDERS", "AUTHOR"),
+        "ISC": "ISC License\n\nCopyright (c) 2020, Jo Example <jo@example.org>\n\n" + texts["ISC"],
+        "AGPL-3.0": texts["GPL-3.0"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC", 1),
+        "MIT": texts["MIT"].replace("free of charge", "gratis")}
+    rows += [(f"{name}/LICENSE", "\n" + text) for name, text in whole.items()]
+    found = {r["path"]: r["licence"] for r in licences.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {f"f{k}/a.c": licence for k, (_, licence) in enumerate(cases)} | {f"{name}/LICENSE": name for name in whole}
+
+
+def test_notice_similarity_is_the_cosine_of_tf_idf(spark):
+    templates = [("A", "grant rare alpha words words"), ("B", "beta words of the treaty")]
+    files = spark.createDataFrame([("x", "so grant rare alpha alpha words, end")], "path string, text string")
+    found = licences.scan(files, templates, 0.5).first()
+
+    def vector(text):
+        return {w: n * (1 + math.log(3 / (1 + sum(w in t.split() for _, t in templates)))) for w, n in Counter(text.split()).items()}
+
+    a, b = vector("grant rare alpha alpha words"), vector(templates[0][1])
+    cosine = sum(x * b.get(w, 0) for w, x in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+    assert found["licence"] == "A" and found["similarity"] == pytest.approx(cosine, abs=1e-8)
