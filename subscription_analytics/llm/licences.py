@@ -52,7 +52,7 @@ MIN_COSINE = 0.75
 SHORT_TEXT = 300
 #: Notices of up to so many words name a version, which then has to be the same.
 SHORT_NOTICE = 60
-#: A notice is looked for around so many of its template's rarest words.
+#: A notice is looked for around so many of its template's longest words, which are rare in other text.
 ANCHORS = 2
 #: Files that speak for their directory.
 LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|notice)(\.(txt|md|rst))?$"
@@ -83,7 +83,7 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None,
     """Add ``licence``, ``similarity`` and ``inherited_from`` to every row of ``files`` (``path, text``).
 
     A notice may stand anywhere in a file and be wrapped over any lines: it is as
-    many words around a rare word of a template as the template has. Unless
+    many words around a long word of a template as the template has. Unless
     ``templates`` are given, short licences are also looked for in full, licence
     files are compared with full texts as a whole, and an SPDX identifier is taken
     as it stands. The best match of at least ``min_cosine`` counts, the first
@@ -146,7 +146,7 @@ def _notices(files: DataFrame, templates: list[tuple[str, str]], min_cosine: flo
     anchors = []
     for number, (_, text) in enumerate(templates):
         words = _words(text)
-        rare = sorted(set(words) - COMMON, key=lambda w: (-weights[w], -len(w), w))[:ANCHORS]
+        rare = sorted(set(words) - COMMON, key=lambda w: (-len(w), w))[:ANCHORS]
         must = set(words) & NAME_PARTS
         if len(words) <= SHORT_NOTICE:
             must |= {w for w in words if w[0].isdigit()}
