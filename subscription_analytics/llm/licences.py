@@ -206,7 +206,9 @@ def _similar(units: DataFrame, templates: list[tuple[str, str]], weights: dict[s
     weight = spark.createDataFrame(list(weights.items()), "word string, weight double")
     licences = spark.createDataFrame([(n, name) for n, (name, _) in enumerate(templates)], "template int, licence string")
     unit = ["path", "template", "unit"]
-    counts = (units.select("path", "template", F.xxhash64("words").alias("unit"), F.explode("words").alias("word"))
+    # The hash comes first by itself: beside the explode it would be taken again for every word.
+    counts = (units.select("path", "template", F.xxhash64("words").alias("unit"), "words")
+              .select(*unit, F.explode("words").alias("word"))
               .groupBy(*unit, "word").agg(F.count("*").alias("times")))
     value = F.col("times") * F.coalesce("weight", F.lit(1 + math.log(1 + len(templates))))
     return (counts.join(F.broadcast(weight), "word", "left").join(F.broadcast(shares), ["template", "word"], "left")
