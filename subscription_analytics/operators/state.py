@@ -15,6 +15,8 @@ that one is only deleted when two newer ones are complete.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,37 +49,49 @@ def _versions(spark: SparkSession, target: str) -> list[tuple[int, str, bool]]:
     return [(n, path, fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))) for n, path in sorted(paths.items())]
 
 
+def newest_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete version of the table at ``target``, if there is one."""
+    return max((path for _, path, done in _versions(spark, target) if done), default=None)
+
+
+def write_version(table: DataFrame, target: str, label: str) -> None:
+    """Write ``table`` as the next version at ``target``; ``label`` (letters and digits) ends its folder's name.
+
+    Versions that earlier processes wrote are left in place.
+    """
+    versions = _versions(table.sparkSession, target)
+    path = f"{target}/version-{versions[-1][0] + 1 if versions else 0:09d}-{label}"
+    table.write.parquet(path)
+    _written.add(path)
+    for old in _written.intersection([path for _, path, done in versions if done][:-1]):
+        hadoop_path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+        hadoop_path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        _written.discard(old)
+
+
 def read_state(spark: SparkSession, target: str) -> DataFrame:
     """The newest complete version of the current-state table at ``target``."""
-    complete = [path for _, path, done in _versions(spark, target) if done]
-    if not complete:
+    newest = newest_version(spark, target)
+    if not newest:
         raise FileNotFoundError(f"no complete version of the current state at {target}")
-    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(complete[-1])
+    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(newest)
 
 
-def upsert_current_state(updates: DataFrame, target: str, batch: str = "") -> None:
+def upsert_current_state(updates: DataFrame, target: str, batch: str = "",
+                         keep: Callable[[DataFrame], DataFrame] = latest_records) -> None:
     """Merge subscriber records into the current-state table at ``target``.
 
     Rows without a platform or user id are ignored.  ``batch`` (letters and
     digits) names the updates; a batch that the newest version already holds is
-    not merged again.  Versions that earlier processes wrote are left in place.
+    not merged again.  ``keep`` picks the records that stay in the table.
     """
-    spark = updates.sparkSession
-    versions = _versions(spark, target)
-    complete = [path for _, path, done in versions if done]
-    if batch and complete and complete[-1].endswith(f"-{batch}"):
+    newest = newest_version(updates.sparkSession, target)
+    if batch and newest and newest.endswith(f"-{batch}"):
         return
     merged = updates.select(*STATE_COLUMNS)
-    if complete:
-        merged = merged.unionByName(spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(complete[-1]))
-    number = versions[-1][0] + 1 if versions else 0
-    path = f"{target}/version-{number:09d}-{batch or 'merge'}"
-    latest_records(merged).write.parquet(path)
-    _written.add(path)
-    for old in _written.intersection(complete[:-1]):
-        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-        _written.discard(old)
+    if newest:
+        merged = merged.unionByName(updates.sparkSession.read.schema(SUBSCRIBERS_SCHEMA).parquet(newest))
+    write_version(keep(merged), target, batch or "merge")
 
 
 # Reference SQL (DuckDB): the latest record of each (platform, user_id), ties

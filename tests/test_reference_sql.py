@@ -10,14 +10,18 @@ from collections import Counter
 import duckdb
 import pytest
 
-from subscription_analytics.jobs import landing, merged_company, reports, streams
+from subscription_analytics.jobs import landing, lifetimes, merged_company, reports, streams
 from subscription_analytics.operators import (
+    accounts,
     audience,
     billing,
+    bundles,
     content,
     customers,
     engagement,
+    history,
     quality,
+    reach,
     revenue,
     state,
     titles,
@@ -26,7 +30,7 @@ from subscription_analytics.operators import (
 )
 from subscription_analytics.sources import loaders
 from subscription_analytics.sources.tables import FURTHER_SCHEMAS, SCHEMAS
-from subscription_analytics.streaming import aggregates
+from subscription_analytics.streaming import aggregates, silence
 
 CASES = [
     (reports.total_users, audience.TOTAL_USERS_SQL),
@@ -111,6 +115,16 @@ CASES = [
     (streams.stream_signup_counts, aggregates.STREAM_SIGNUP_COUNTS_SQL),
     (streams.stream_device_minutes, aggregates.STREAM_DEVICE_MINUTES_SQL),
     (streams.stream_distinct_viewers, aggregates.STREAM_DISTINCT_VIEWERS_SQL),
+    (lifetimes.clean_subscribers, accounts.CLEAN_SUBSCRIBERS_SQL),
+    (lifetimes.plan_survival, accounts.PLAN_SURVIVAL_SQL),
+    (lifetimes.upgrade_effect, accounts.UPGRADE_EFFECT_SQL),
+    (lifetimes.subscriber_value, accounts.SUBSCRIBER_VALUE_SQL),
+    (lifetimes.platform_gap, accounts.PLATFORM_GAP_SQL),
+    (lifetimes.audience_reach, reach.AUDIENCE_REACH_SQL),
+    (lifetimes.subscriber_history, history.SUBSCRIBER_HISTORY_SQL),
+    (lifetimes.charges_as_known, history.CHARGES_AS_KNOWN_SQL),
+    (lifetimes.title_bundles, bundles.TITLE_BUNDLES_SQL),
+    (lifetimes.silent_viewer_alerts, silence.SILENT_VIEWER_ALERTS_SQL),
 ]
 
 # The twelve original comparisons also run on the smallest regular tables.
