@@ -1,11 +1,15 @@
 """Text quality by positive-unlabelled learning.
 
-Documents known to be good and a sample of unlabelled web text train a small
-network on the shape of a text: its characters, repetition and word lengths.
-Unlabelled text holds good documents too, so its share of them, the class
-prior, is taken out of the risk, and the risk of calling it bad is kept from
-falling below zero (Kiryo et al., 2017, "Positive-Unlabeled Learning with
-Non-Negative Risk Estimator").
+Documents known to be good and all unlabelled text train a small network on the
+shape of a text: its characters, repetition and word lengths. Unlabelled text
+holds good documents too, so its share of them, the class prior, is taken out of
+the risk, and the risk of calling it bad is kept from falling below zero (Kiryo
+et al., 2017, "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
+The prior is estimated without bad examples, from how much of either kind scores
+high (Garg et al., 2021, "Mixture Proportion Estimation and PU Learning").
+
+Each task trains on its own part of the unlabelled text; the networks are
+averaged between rounds.
 """
 
 from __future__ import annotations
@@ -18,13 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscription_analytics.llm.shared import Adam, labelled_sample, sigmoid, with_text_results
+from subscription_analytics.llm.shared import Adam, labelled_sample, sigmoid, with_text_results, written
 
-#: At most so many good documents, and as many unlabelled ones, are used for fitting.
+#: At most so many good documents are used for fitting.
 SAMPLE = 8000
 HIDDEN = 12
-STEPS = 1500
+#: Rounds of training, each followed by averaging, and the least steps of a task in each.
+ROUNDS = 4
+STEPS = 400
 BATCH = 512
+#: Scores are counted in so many steps to estimate the prior.
+SCORE_STEPS = 1000
 
 #: Bytes counted one by one.
 _MARKS = np.frombuffer(b"!#$%&*|.,;:?-_/\\<>{}()[]=+@\"'~^`\n ", np.uint8)
@@ -61,23 +69,20 @@ class QualityModel:
         return hidden, hidden @ w2 + b2[0]
 
     @classmethod
-    def fit(cls, good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-        """Minimise the non-negative risk with logistic loss.
-
-        Without good or without unlabelled examples every text scores ``prior``.
-        """
+    def untrained(cls, centre: np.ndarray, scale: np.ndarray, prior: float) -> QualityModel:
+        """A model that scores every text ``prior``."""
+        n = len(centre)
+        return cls(centre, scale, [np.random.default_rng(0).normal(0, n ** -0.5, (n, HIDDEN)), np.zeros(HIDDEN),
+                                   np.zeros(HIDDEN), np.array([np.log(prior / (1 - prior))])])
+
+    def trained(self, good: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
+        """The model after minimising the non-negative risk with logistic loss on these examples."""
         rng = np.random.default_rng(0)
-        both = np.concatenate([good, unlabelled])
-        centre, scale = (both.mean(0), both.std(0) + 1e-3) if len(both) else (0.0, 1.0)
-        n = good.shape[1]
-        weights = [rng.normal(0, n ** -0.5, (n, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN),
-                   np.array([np.log(prior / (1 - prior))])]
-        model = cls(centre, scale, weights)
-        if not len(good) or not len(unlabelled):
-            return model
+        model = QualityModel(self.centre, self.scale, [w.copy() for w in self.weights])
+        weights = model.weights
         good, unlabelled = model._standard(good), model._standard(unlabelled)
         adam = Adam(weights, 0.01)
-        for _ in range(STEPS):
+        for _ in range(max(STEPS, len(unlabelled) // BATCH)):
             p, u = (x[rng.integers(0, len(x), BATCH)] for x in (good, unlabelled))
             x = np.concatenate([p, u])
             hidden, logit = model._forward(x)
@@ -97,26 +102,84 @@ class QualityModel:
 def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE) -> QualityModel:
     """Fit on the documents that meet ``training``, a condition on doc_id.
 
-    Trusted positives are the labelled documents with ``quality`` 1, of at most
-    ``sample`` labelled ones. Unlabelled text is a sample of as many training
-    documents, whatever their labels. The class prior is the share of 1 among
-    the training labels, kept between 0.02 and 0.98; one half without labels.
+    Trusted positives are at most ``sample`` documents with ``quality`` 1. All
+    training documents serve as unlabelled text, whatever their labels. Without
+    good documents or without any, every text scores one half.
+    """
+    good = _matrix(_with_shape(labelled_sample(docs, labels.where("quality = 1"), "quality", training, sample)).toArrow())
+    # Dealt out anew, so that each task trains on a mixture, however the documents are sorted.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shapes = written(_with_shape(docs.where(training)).repartition(tasks), "shapes")
+    sides = [F.struct(F.avg(F.get("shape", F.lit(k))), F.stddev_pop(F.get("shape", F.lit(k)))) for k in range(good.shape[1])]
+    spread = shapes.agg(F.array(*sides)).first()[0]
+    if spread[0][0] is None:
+        spread = [(0.0, 1.0)] * good.shape[1]
+    centre, scale = np.array(spread).T
+    start = QualityModel.untrained(centre, scale + 1e-3, 0.5)
+    if not len(good) or shapes.isEmpty():
+        return start
+    seen, unseen = (good[::2], good[1::2]) if len(good) > 1 else (good, good)
+    prior = estimate_prior(shapes, unseen, _train(shapes, seen, start, 0.5))
+    return _train(shapes, good, QualityModel.untrained(centre, scale + 1e-3, prior), prior)
+
+
+def _train(shapes: DataFrame, good: np.ndarray, model: QualityModel, prior: float) -> QualityModel:
+    """Rounds in which each task goes on from the average of all tasks' weights, by their rows."""
+    for _ in range(ROUNDS):
+        def run(batches, model=model):
+            unlabelled = np.concatenate([np.zeros((0, good.shape[1])), *map(_matrix, batches)])
+            if len(unlabelled):
+                flat = np.concatenate([w.ravel() for w in model.trained(good, unlabelled, prior).weights])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(flat)), pa.int32()), pa.array(flat * len(unlabelled)),
+                     pa.array([len(unlabelled)] * len(flat), pa.int64())], ["cell", "value", "n"])
+
+        cells = (shapes.mapInArrow(run, "cell int, value double, n long").groupBy("cell")
+                 .agg((F.sum("value") / F.sum("n")).alias("value")).collect())
+        flat = np.array([r["value"] for r in sorted(cells)])
+        ends = np.cumsum([w.size for w in model.weights])[:-1]
+        model = QualityModel(model.centre, model.scale,
+                             [part.reshape(w.shape) for part, w in zip(np.split(flat, ends), model.weights)])
+    return model
+
+
+def estimate_prior(shapes: DataFrame, good: np.ndarray, model: QualityModel) -> float:
+    """Share of good texts among the unlabelled ones, kept between 0.02 and 0.98.
+
+    ``good`` are examples that ``model`` was not trained on. Above any score,
+    unlabelled text holds at least its share of good text, so the least ratio of
+    the two bounds it. What chance may add counts against scores that few reach.
     """
-    good = labelled_sample(docs, labels.where("quality = 1"), "quality", training, sample)
-    web = docs.where(training).select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(sample)
-    unlabelled = docs.select("doc_id", "text").join(F.broadcast(web), "doc_id")
-    share = labels.where(training).agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    prior = min(max(0.5 if share is None else share, 0.02), 0.98)
-    return QualityModel.fit(_shapes(good), _shapes(unlabelled), prior)
+    def run(batches):
+        for batch in batches:
+            counts = _score_counts(model.score(_matrix(batch)))
+            yield pa.RecordBatch.from_arrays([pa.array(range(SCORE_STEPS), pa.int32()), pa.array(counts)], ["step", "n"])
+
+    counted = shapes.mapInArrow(run, "step int, n long").groupBy("step").agg(F.sum("n").alias("n")).collect()
+    unlabelled = np.array([r["n"] for r in sorted(counted)])[::-1].cumsum()
+    known = _score_counts(model.score(good))[::-1].cumsum()
+    of_all, of_good = unlabelled / unlabelled[-1], known / max(len(good), 1)
+    chance = (1 + len(good)) ** -0.5 + unlabelled[-1] ** -0.5
+    best = np.argmin((of_all + chance) / np.maximum(of_good, 1e-9))
+    return float(np.clip(of_all[best] / max(of_good[best], 1e-9), 0.02, 0.98))
+
 
+def _score_counts(scores: np.ndarray) -> np.ndarray:
+    return np.bincount((scores * SCORE_STEPS).astype(int).clip(0, SCORE_STEPS - 1), minlength=SCORE_STEPS)
 
-def _shapes(docs: DataFrame) -> np.ndarray:
-    """The shapes of a bounded sample of texts."""
+
+def _with_shape(docs: DataFrame) -> DataFrame:
+    """The texts' shapes in one array column."""
     def prepare():
         return lambda texts: [pa.array([shape(t) for t in texts], pa.list_(pa.float64()))]
 
-    rows = with_text_results(docs, [T.StructField("shape", T.ArrayType(T.DoubleType()))], prepare, keep=[]).collect()
-    return np.array([r["shape"] for r in rows]).reshape(len(rows), len(shape(b"")))
+    return with_text_results(docs, [T.StructField("shape", T.ArrayType(T.DoubleType()))], prepare, keep=[])
+
+
+def _matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
+    column = batch.column(0)
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(shape(b"")))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -34,6 +34,21 @@ def test_classifiers_take_odd_rows_and_few_labels(spark, docs_of, module, label)
     assert module.score(docs.limit(0), model).count() == 0
 
 
+def test_quality_prior_and_unlabelled_texts(spark, docs_of):
+    # Made-up prose and junk. No bad example is labelled, and only 30 good ones are.
+    rng = random.Random(3)
+    prose = [" ".join(rng.choices(["the", "river", "was", "quiet,", "and", "morning", "came."], k=40)) for _ in range(600)]
+    junk = ["$$ 1 {} <> " * rng.randint(2, 20) for _ in range(1400)]
+    docs, labels = docs_of(enumerate(prose + junk)), spark.createDataFrame([(k, 1) for k in range(30)], "doc_id long, quality int")
+    model = quality.fit(docs, labels, F.lit(True))
+    scores = {r["doc_id"]: r["score"] for r in quality.score(docs, model).collect()}
+    assert min(scores[k] for k in range(600)) > 0.5 > max(scores[k] for k in range(600, 2000))
+    good, shapes = (quality._with_shape(d) for d in (docs.where("doc_id BETWEEN 100 AND 400"), docs))
+    assert abs(quality.estimate_prior(shapes, quality._matrix(good.toArrow()), model) - 0.3) < 0.05
+    other = quality.fit(docs.where("doc_id < 1900"), labels, F.lit(True))
+    assert any((a != b).any() for a, b in zip(model.weights, other.weights))
+
+
 def test_language_model_counts_and_probabilities(spark, docs_of):
     rng = random.Random(0)
     texts = {k: " ".join(rng.choice(["The", "cat", "sat", "on", "mat x", "r%d" % rng.randint(0, 60)])
