@@ -8,6 +8,7 @@ is kept, and a logistic unit weighs them.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Sequence
 
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscription_analytics.llm.decontamination import words_of
-from subscription_analytics.llm.shared import Adam, labelled_sample, sigmoid, with_text_results
+from subscription_analytics.llm.shared import Adam, labelled_sample, sigmoid, with_text_results, written
 
 #: At most so many labelled documents are used for fitting.
 SAMPLE = 12_000
+#: And at most so many words of theirs, at eight bytes each in the driver.
+MOST_WORDS = 10_000_000
 WIDTHS = (1, 2, 3)
 FILTERS = 6
 DIMENSIONS = 6
@@ -141,17 +144,29 @@ class ToxicityModel:
                 self.vectors[0] = 0
 
 
-def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE, words: int = MOST_WORDS) -> ToxicityModel:
     """Fit on at most ``sample`` labelled documents that meet ``training``, a condition on doc_id.
 
+    Together they have at most ``words`` words, which bounds the driver's memory;
+    documents of over a hundredth of that are left out of the fit.
+
     One in five of them is kept back to set each language's threshold: the one
     with the best F1 there, or 0.5 for a language without toxic examples.
     """
     def prepare():
         return lambda texts: [pa.array([hashes(words_of(t)).tobytes() for t in texts], pa.binary())]
 
-    rows = with_text_results(labelled_sample(docs, labels, "toxic", training, sample),
-                             [T.StructField("hashed", T.BinaryType())], prepare, keep=["lang", "y"]).collect()
+    hashed = written(with_text_results(labelled_sample(docs, labels, "toxic", training, sample),
+                                       [T.StructField("hashed", T.BinaryType())], prepare, keep=["lang", "y"])
+                     .select("*", F.xxhash64("hashed", "y").alias("order"), (F.length("hashed") / 8).alias("size"))
+                     .where(F.col("size") <= words / 100), "hashed-texts")
+    taken = -math.inf
+    for order, size in sorted(hashed.select("order", "size").collect()):
+        words -= size
+        if words < 0:
+            break
+        taken = order
+    rows = hashed.where(F.col("order") <= taken).select("hashed", "lang", "y").collect() if taken > -math.inf else []
     rows.sort(key=lambda r: (zlib.crc32(r["hashed"]), r["y"]))
     texts = [np.frombuffer(r["hashed"], np.uint32).reshape(-1, 2) for r in rows]
     toxic = np.array([r["y"] for r in rows], int)

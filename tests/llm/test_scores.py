@@ -34,6 +34,15 @@ def test_classifiers_take_odd_rows_and_few_labels(spark, docs_of, module, label)
     assert module.score(docs.limit(0), model).count() == 0
 
 
+def test_toxicity_fit_collects_a_bounded_number_of_words(spark, docs_of, monkeypatch):
+    docs = docs_of([(k, "word " * (40 if k else 3000)) for k in range(200)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
+    sizes, fit = [], toxicity.ToxicityModel.fit
+    monkeypatch.setattr(toxicity.ToxicityModel, "fit", lambda texts, toxic: sizes.extend(map(len, texts)) or fit(texts, toxic))
+    toxicity.fit(docs, labels, F.lit(True), words=4000)
+    assert 2000 < sum(sizes) <= 4000 and max(sizes) == 40
+
+
 def test_quality_prior_and_unlabelled_texts(spark, docs_of):
     # Made-up prose and junk. No bad example is labelled, and only 30 good ones are.
     rng = random.Random(3)
