@@ -50,10 +50,3 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 def new_run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A folder of its own for one run of ``job``, so that earlier results stay as they are."""
     return f"{job_dir(spark, job, data_dir)}/run-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if none is set yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_root(spark)}/_checkpoints")
