@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscription_analytics.llm.order import numbered, range_starts
+from subscription_analytics.llm.order import PARTITION_BIT, numbered, range_starts
 
 #: Each column is cut into two to this power ranges.
 BITS = 5
@@ -56,7 +56,7 @@ def write_shards(rows: DataFrame, path: str, dimensions: Sequence[str], key: str
 
 def _read(stored: DataFrame, columns: list[str]) -> DataFrame:
     starts = range_starts(stored.select("shard", "__place"), "shard").withColumnRenamed("shard", "__shard")
-    here = (F.col("shard") == F.col("__shard")) & (F.shiftright("__place", 33) == F.col("__range"))
+    here = (F.col("shard") == F.col("__shard")) & (F.shiftright("__place", PARTITION_BIT) == F.col("__range"))
     return stored.join(F.broadcast(starts), here).select(
         *[F.col(f"`{c}`") for c in columns], "shard", (F.col("__place") - F.col("__shift")).alias("slot"))
 
