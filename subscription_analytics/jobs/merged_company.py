@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscription_analytics.operators import billing, customers, titles
+from subscription_analytics.operators import merged_ids as ids
 from subscription_analytics.plans.catalogue import PlanCatalogue
-from subscription_analytics.sources.tables import SCHEMAS, read_platform_databases, read_table
-from subscription_analytics.storage import new_run_dir
+from subscription_analytics.sources.tables import FURTHER_SCHEMAS, SCHEMAS, read_platform_databases, read_table
+from subscription_analytics.storage import job_dir, new_run_dir
 
 
 def merged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,22 @@ def title_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.recommend_titles(seen.where("NOT held_back"), read_table(spark, data_dir, "contents"))
 
 
+def merged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all tables with the merged service's keys; return every account and title with its key.
+
+    Keys are kept for later runs on the same folder, which add keys for new ids only.
+    """
+    target = new_run_dir(spark, "merged_ids", data_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in (SCHEMAS | FURTHER_SCHEMAS) if name != "plan_catalogue"}
+    found = _saved(ids.ids_in_use(tables), f"{target}/ids_in_use")
+    keys = ids.extend_keys(found, f"{job_dir(spark, 'merged_ids', data_dir)}/keys")
+    # Written by itself so that Spark sees how small it is and broadcasts it.
+    rehashed = _saved(keys.where("attempt > 0"), f"{target}/rehashed")
+    for name, table in tables.items():
+        ids.with_new_ids(table, rehashed).write.parquet(f"{target}/{name}.parquet")
+    return _saved(found.join(keys, [*ids.ID]).select(*ids.ID, "new_id", "table_rows"), f"{target}/ids")
+
+
 def stack_platform_databases(spark: SparkSession, databases: dict[str, str], target: str) -> dict[str, DataFrame]:
     """Stack the tables of the platforms' databases, write each to ``target`` and return them by name."""
     return {name: _saved(table, f"{target}/{name}.parquet").select(*SCHEMAS[name].fieldNames())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subscription_analytics.operators import (
@@ -12,6 +14,7 @@ from subscription_analytics.operators import (
     models,
     quality,
     revenue,
+    rhythm,
     titles,
     transitions,
     viewers,
@@ -19,6 +22,9 @@ from subscription_analytics.operators import (
 from subscription_analytics.plans.catalogue import PlanCatalogue
 from subscription_analytics.sources.tables import read_table, read_tables
 
+#: Streaks are current if they last until then.
+LAST_VIEWING_DAY = date(2024, 11, 30)
+
 
 def _subs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
@@ -336,6 +342,14 @@ def daily_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.daily_active_viewers(_title_views(spark, data_dir))
 
 
+def viewing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rhythm.viewing_streaks(_title_views(spark, data_dir), LAST_VIEWING_DAY)
+
+
+def unusual_viewing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rhythm.unusual_viewing_days(_title_views(spark, data_dir))
+
+
 def viewing_before_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.viewing_before_inactivity(_subs(spark, data_dir), _title_views(spark, data_dir))
 

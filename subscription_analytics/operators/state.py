@@ -7,17 +7,20 @@ associative and commutative: merging batches in any split or order gives the
 same table, an older record never overwrites a newer one, and Spark can
 partially aggregate before shuffling.
 
-The current-state table is a folder of versions.  A merge writes the whole
-merged table to a new version, which readers take once its writer has marked it
-complete.  A merge that stops halfway leaves the version before it in force, and
-that one is only deleted when two newer ones are complete.
+The current-state table is cut into pieces by a hash of the key, and kept as a
+folder of versions.  A merge writes only the pieces that its records fall in to a
+new version; every other piece stays where it was last written.  A merge that touches
+all pieces cuts the table anew to suit its size.  Readers take a version once its
+writer has marked it complete, so a merge that stops halfway leaves the table as
+it was.  What a merge replaces is only deleted by the merge
+after it, so that running readers can finish.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscription_analytics.sources.tables import SUBSCRIBERS_SCHEMA
@@ -25,6 +28,9 @@ from subscription_analytics.sources.tables import SUBSCRIBERS_SCHEMA
 KEY = ("platform", "user_id")
 STATE_COLUMNS = tuple(f.name for f in SUBSCRIBERS_SCHEMA.fields)
 
+#: About as many records as a piece of the table holds.
+PIECE_RECORDS = 5_000_000
+
 # Versions that this process wrote; it deletes no others.
 _written: set[str] = set()
 
@@ -39,14 +45,26 @@ def latest_records(subscribers: DataFrame) -> DataFrame:
             .select(*STATE_COLUMNS))
 
 
+def _open(spark: SparkSession, path: str):
+    """Hadoop file system and path object of ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _open(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, folder = _open(spark, path)
+    fs.delete(folder, True)
+
+
 def _versions(spark: SparkSession, target: str) -> list[tuple[int, str, bool]]:
     """Number, folder and completeness of each version at ``target``, the oldest first."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
-    paths = {int(name.split("-")[1]): f"{target}/{name}" for name in names if name.startswith("version-")}
-    return [(n, path, fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))) for n, path in sorted(paths.items())]
+    paths = {int(name.split("-")[1]): f"{target}/{name}" for name in _names(spark, target) if name.startswith("version-")}
+    return [(n, path, "_SUCCESS" in _names(spark, path)) for n, path in sorted(paths.items())]
 
 
 def newest_version(spark: SparkSession, target: str) -> str | None:
@@ -54,44 +72,100 @@ def newest_version(spark: SparkSession, target: str) -> str | None:
     return max((path for _, path, done in _versions(spark, target) if done), default=None)
 
 
+def _next_version(spark: SparkSession, target: str, label: str) -> str:
+    versions = _versions(spark, target)
+    return f"{target}/version-{versions[-1][0] + 1 if versions else 0:09d}-{label}"
+
+
 def write_version(table: DataFrame, target: str, label: str) -> None:
-    """Write ``table`` as the next version at ``target``; ``label`` (letters and digits) ends its folder's name.
+    """Write the whole of ``table`` as the next version at ``target``; ``label`` (letters and digits) ends its folder's name.
 
     Versions that earlier processes wrote are left in place.
     """
-    versions = _versions(table.sparkSession, target)
-    path = f"{target}/version-{versions[-1][0] + 1 if versions else 0:09d}-{label}"
+    spark = table.sparkSession
+    complete = [path for _, path, done in _versions(spark, target) if done]
+    path = _next_version(spark, target, label)
     table.write.parquet(path)
     _written.add(path)
-    for old in _written.intersection([path for _, path, done in versions if done][:-1]):
-        hadoop_path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-        hadoop_path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    for old in _written.intersection(complete[:-1]):
+        _delete(spark, old)
         _written.discard(old)
 
 
+def _pieces(spark: SparkSession, target: str) -> dict[str, str]:
+    """Where each piece of the table at ``target`` was last written, by the name of its folder."""
+    found: dict[str, str] = {}
+    for path in [path for _, path, done in _versions(spark, target) if done]:
+        written = {name: f"{path}/{name}" for name in _names(spark, path) if name.startswith("piece=")}
+        cut_anew = {_number(name) for name in written} != {_number(name) for name in found}
+        found = written if written and cut_anew else found | written
+    return found
+
+
+def _number(piece: str) -> int:
+    """Into how many pieces the table was cut when ``piece`` was written."""
+    return int(piece.rsplit("-", 1)[1])
+
+
+def _piece(pieces: int) -> Column:
+    return F.format_string(f"%d-of-{pieces}", F.pmod(F.xxhash64(*KEY), F.lit(pieces)))
+
+
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], SUBSCRIBERS_SCHEMA)
+    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(*folders)
+
+
 def read_state(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version of the current-state table at ``target``."""
-    newest = newest_version(spark, target)
-    if not newest:
+    """The current-state table at ``target`` as of its newest complete version."""
+    if not newest_version(spark, target):
         raise FileNotFoundError(f"no complete version of the current state at {target}")
-    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(newest)
+    return _read(spark, list(_pieces(spark, target).values()))
 
 
 def upsert_current_state(updates: DataFrame, target: str, batch: str = "",
-                         keep: Callable[[DataFrame], DataFrame] = latest_records) -> None:
+                         keep: Callable[[DataFrame], DataFrame] = latest_records, piece_records: int = PIECE_RECORDS) -> None:
     """Merge subscriber records into the current-state table at ``target``.
 
     Rows without a platform or user id are ignored.  ``batch`` (letters and
     digits) names the updates; a batch that the newest version already holds is
     not merged again.  ``keep`` picks the records that stay in the table.
+    A merge that writes the whole table cuts it into pieces of about ``piece_records``.
     """
-    newest = newest_version(updates.sparkSession, target)
+    spark = updates.sparkSession
+    newest = newest_version(spark, target)
     if batch and newest and newest.endswith(f"-{batch}"):
         return
-    merged = updates.select(*STATE_COLUMNS)
-    if newest:
-        merged = merged.unionByName(updates.sparkSession.read.schema(SUBSCRIBERS_SCHEMA).parquet(newest))
-    write_version(keep(merged), target, batch or "merge")
+    before = _pieces(spark, target)
+    merged = updates.select(*STATE_COLUMNS).where(F.col("platform").isNotNull() & F.col("user_id").isNotNull())
+    touched = set()
+    if before:
+        number = _number(next(iter(before)))
+        touched = {f"piece={r[0]}" for r in merged.select(_piece(number)).distinct().collect()}
+        merged = merged.unionByName(_read(spark, [before[name] for name in sorted(touched & before.keys())]))
+    if touched >= before.keys():
+        number = 1 + merged.count() // piece_records
+    path = _next_version(spark, target, batch or "merge")
+    table = keep(merged).withColumn("piece", _piece(number))
+    if number > 1:
+        table = table.hint("rebalance", F.col("piece"))
+    table.write.partitionBy("piece").parquet(path)
+    _written.add(path)
+    _delete_replaced(spark, target, {*before.values(), *_pieces(spark, target).values()})
+
+
+def _delete_replaced(spark: SparkSession, target: str, in_use: set[str]) -> None:
+    """Delete the pieces that this process wrote and neither this merge nor the one before it left in use."""
+    complete = [path for _, path, done in _versions(spark, target) if done]
+    for version in _written.intersection(complete[:-2]):
+        written = [f"{version}/{name}" for name in _names(spark, version) if name.startswith("piece=")]
+        if in_use.isdisjoint(written):
+            _delete(spark, version)
+            _written.discard(version)
+        else:
+            for piece in set(written) - in_use:
+                _delete(spark, piece)
 
 
 # Reference SQL (DuckDB): the latest record of each (platform, user_id), ties

@@ -121,7 +121,7 @@ def hold_back_latest(title_views: DataFrame) -> DataFrame:
                     ((F.col("titles") > 1) & (F.col("content_id") == F.col("last.content_id"))).alias("held_back")))
 
 
-def recommend_titles(seen: DataFrame, contents: DataFrame, count: int = 10) -> DataFrame:
+def recommend_titles(seen: DataFrame, contents: DataFrame, count: int = 10, copies: int = 64) -> DataFrame:
     """The ``count`` best unseen titles for every viewer of two titles or more.
 
     ``seen`` holds what viewers are known to have watched, as rows of
@@ -131,7 +131,8 @@ def recommend_titles(seen: DataFrame, contents: DataFrame, count: int = 10) -> D
     watch, then those that most viewers of the platform do, then others it
     lists.  Of any ranking, the first ``count`` plus as many as the viewer has
     seen are enough to find ``count`` unseen ones, so each viewer looks up only
-    those places.
+    those places.  ``copies`` is over how many join keys the viewers who look up
+    one place are spread.
     """
     genres = (contents.where("content_id IS NOT NULL")
               .select("platform", "content_id", F.struct("language", "content_type").alias("taste")).distinct())
@@ -153,7 +154,10 @@ def recommend_titles(seen: DataFrame, contents: DataFrame, count: int = 10) -> D
                .where(F.col("place") <= deepest))
     wanted = viewers.where("titles > 1").select(*KEY, F.explode(F.array_compact(F.array("taste", F.lit("")))).alias("taste"), "n").select(
         *KEY, "taste", F.explode(F.sequence(F.lit(1), F.col("n").cast("int") + count)).alias("place"))
-    choices = (wanted.join(ranking, ["platform", "taste", "place"])
+    # Every viewer wants the first places, so each place is joined in several copies that share its viewers.
+    ranking = ranking.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    wanted = wanted.withColumn("copy", F.pmod(F.xxhash64("user_id"), F.lit(copies)).cast("int"))
+    choices = (wanted.join(ranking, ["platform", "taste", "place", "copy"])
                .groupBy(*KEY, "content_id").agg(F.min(F.struct((F.col("taste") == "").alias("general"), "place")).alias("order"))
                .join(seen.select(*KEY, "content_id"), [*KEY, "content_id"], "left_anti"))
     rank = F.row_number().over(Window.partitionBy(*KEY).orderBy("order"))

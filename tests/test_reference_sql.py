@@ -23,6 +23,7 @@ from subscription_analytics.operators import (
     quality,
     reach,
     revenue,
+    rhythm,
     state,
     titles,
     transitions,
@@ -99,6 +100,8 @@ CASES = [
     (reports.content_demand, titles.CONTENT_DEMAND_SQL),
     (reports.daily_active_viewers, titles.DAILY_ACTIVE_VIEWERS_SQL),
     (reports.viewing_before_inactivity, titles.VIEWING_BEFORE_INACTIVITY_SQL),
+    (reports.viewing_streaks, rhythm.VIEWING_STREAKS_SQL),
+    (reports.unusual_viewing_days, rhythm.UNUSUAL_VIEWING_DAYS_SQL),
     (reports.overlap_profile, customers.OVERLAP_PROFILE_SQL),
     (reports.audience_overlap, customers.AUDIENCE_OVERLAP_SQL),
     (reports.merged_price_list, customers.MERGED_PRICE_LIST_SQL),

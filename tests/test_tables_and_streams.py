@@ -142,6 +142,34 @@ def test_half_written_version_is_passed_over(spark, data_root, scratch):
     assert sorted(os.listdir(target)) == ["version-000000000-one", "version-000000001-two", "version-000000002-two"]
 
 
+def test_merge_writes_only_the_pieces_it_changes(spark, data_root, scratch):
+    subs = read_table(spark, f"{data_root}/odd", "subscribers").where("user_id IS NOT NULL AND platform IS NOT NULL")
+    target = f"{scratch}/state"
+    upsert_current_state(subs, target, piece_records=3000)
+    newer = subs.limit(2).withColumn("loaded_at", F.lit("2030-01-01").cast("timestamp")).persist()
+    for _ in range(4):
+        upsert_current_state(newer, target)
+        version = max(os.listdir(target))
+        assert 1 <= len([n for n in os.listdir(f"{target}/{version}") if n.startswith("piece=")]) <= 2
+    assert bag(read_state(spark, target)) == bag(latest_records(subs.unionByName(newer)))
+    # The first version, with the pieces left as they were, and the last two.
+    assert len(os.listdir(target)) == 3
+    upsert_current_state(subs.limit(0), target, batch="empty")
+    assert bag(read_state(spark, target)) == bag(latest_records(subs.unionByName(newer)))
+    # A merge into every piece cuts the table anew, here into one.
+    upsert_current_state(subs, target)
+    assert [n for n in os.listdir(f"{target}/{max(os.listdir(target))}") if n.startswith("piece=")] == ["piece=0-of-1"]
+    assert bag(read_state(spark, target)) == bag(latest_records(subs.unionByName(newer)))
+
+
+def test_empty_current_state(spark, data_root, scratch):
+    subs = read_table(spark, f"{data_root}/odd", "subscribers")
+    upsert_current_state(subs.limit(0), f"{scratch}/state")
+    assert read_state(spark, f"{scratch}/state").count() == 0
+    upsert_current_state(subs, f"{scratch}/state")
+    assert bag(read_state(spark, f"{scratch}/state")) == bag(latest_records(subs))
+
+
 @pytest.mark.parametrize("job, name", [
     (streams.subscriber_stream_upsert, "subscribers"), (streams.viewing_stream_ingest, "content_consumption"),
     (streams.stream_signup_counts, "subscribers"), (streams.stream_device_minutes, "content_consumption"),
