@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +198,36 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary"))
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: Iterable[int]) -> DataFrame:
+    """The documents of an archive with one of the given ids: ``doc_id, n_tokens, ids``, with ``ids`` as in ``read_archive``.
+
+    Only blocks that hold such a document are read with their ids, and its bounds
+    are looked up one by one. A repeated doc_id gives a row each time it is stored,
+    an unknown one none. ``doc_ids`` are passed to every task, so give a handful;
+    for large sets join with ``read_archive``.
+    """
+    wanted = {int(i) for i in doc_ids}
+    blocks = spark.read.schema(_BLOCKS).parquet(path)
+    holds = F.exists("doc_ids", lambda i: i.isin(wanted)) if wanted else F.lit(False)
+    places = [(r["part"], r["block"]) for r in blocks.where(holds).select("part", "block").collect()]
+    # Parts and blocks are plain columns, so Parquet skips the pages of all other blocks.
+    near = blocks.where(F.col("part").isin({p for p, _ in places}) & F.col("block").isin({b for _, b in places}) & holds
+                        if places else F.lit(False))
+
+    def documents(batches: Iterator[pa.RecordBatch]):
+        for batch in slices(batches, 1):
+            for row in batch.to_pylist():
+                bounds = EliasFano(row["low_width"], row["low"], row["high"], row["samples"])
+                for place in [i for i, doc_id in enumerate(row["doc_ids"]) if doc_id in wanted]:
+                    begin, end, width = bounds[place], bounds[place + 1], row["width"]
+                    ids = np.frombuffer(row["ids"][begin * width:end * width], f"<u{width}").astype("<u4").tobytes()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([row["doc_ids"][place]], pa.int64()), pa.array([end - begin], pa.int64()),
+                         pa.array([ids], pa.binary())], names=["doc_id", "n_tokens", "ids"])
+
+    return near.mapInArrow(documents, "doc_id long, n_tokens long, ids binary")
+
+
 _NAMES = [field.split()[0] for field in _BLOCKS.split(", ")]
 _ARROW = [{"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}[
     field.split()[1]] for field in _BLOCKS.split(", ")]

@@ -73,6 +73,10 @@ def test_archive_holds_what_the_tokenizer_gives(spark, docs_of, block_ids):
     path = shared.new_path(spark, "tokens")
     token_archive.write_archive(docs_of(rows).repartition(5), definition, 2, path, block_ids)
     found = {r["doc_id"]: r for r in token_archive.read_archive(spark, path).collect()}
+    some = [0, 3, 27, 30, 10 ** 9]
+    picked = {r["doc_id"]: tuple(r) for r in token_archive.read_documents(spark, path, some).collect()}
+    assert picked == {i: (i, found[i]["n_tokens"], found[i]["ids"]) for i in some[:-1]}
+    assert token_archive.read_documents(spark, path, []).count() == 0
     start = 0
     for doc_id, text in sorted(rows):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
