@@ -96,7 +96,10 @@ def _pieces(spark: SparkSession, target: str) -> dict[str, str]:
     """Where each piece of the table at ``target`` was last written, by the name of its folder."""
     found: dict[str, str] = {}
     for path in [path for _, path, done in _versions(spark, target) if done]:
-        written = {name: f"{path}/{name}" for name in _names(spark, path) if name.startswith("piece=")}
+        names = _names(spark, path)
+        written = {name: f"{path}/{name}" for name in names if name.startswith("piece=")}
+        if any(name.startswith("part-") for name in names):  # written whole, before tables were cut into pieces
+            written = {"piece=0-of-1": path}
         cut_anew = {_number(name) for name in written} != {_number(name) for name in found}
         found = written if written and cut_anew else found | written
     return found

@@ -162,6 +162,14 @@ def test_merge_writes_only_the_pieces_it_changes(spark, data_root, scratch):
     assert bag(read_state(spark, target)) == bag(latest_records(subs.unionByName(newer)))
 
 
+def test_state_written_whole_is_merged_into(spark, data_root, scratch):
+    early, late = read_table(spark, f"{data_root}/odd", "subscribers").randomSplit([1.0, 1.0], seed=3)
+    latest_records(early).write.parquet(f"{scratch}/state/version-000000000-old")
+    assert bag(read_state(spark, f"{scratch}/state")) == bag(latest_records(early))
+    upsert_current_state(late, f"{scratch}/state")
+    assert bag(read_state(spark, f"{scratch}/state")) == bag(latest_records(early.unionByName(late)))
+
+
 def test_empty_current_state(spark, data_root, scratch):
     subs = read_table(spark, f"{data_root}/odd", "subscribers")
     upsert_current_state(subs.limit(0), f"{scratch}/state")
