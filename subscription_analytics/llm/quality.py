@@ -8,12 +8,13 @@ et al., 2017, "Positive-Unlabeled Learning with Non-Negative Risk Estimator").
 The prior is estimated without bad examples, from how much of either kind scores
 high (Garg et al., 2021, "Mixture Proportion Estimation and PU Learning").
 
-Each task trains on its own part of the unlabelled text; the networks are
-averaged between rounds.
+All good documents take part. Each task trains on its own part of both kinds;
+the networks are averaged between rounds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from operator import eq
 
 import numpy as np
@@ -22,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subscription_analytics.llm.shared import Adam, labelled_sample, sigmoid, with_text_results, written
+from subscription_analytics.llm.shared import Adam, sigmoid, with_text_results, written
 
-#: At most so many good documents are used for fitting.
-SAMPLE = 8000
+#: Each task has about so many good documents or more; where they are fewer, several tasks share them.
+TASK_GOOD = 500
 HIDDEN = 12
 #: Rounds of training, each followed by averaging, and the least steps of a task in each.
 ROUNDS = 4
@@ -99,42 +100,64 @@ class QualityModel:
         return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, training: Column, sample: int = SAMPLE) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, training: Column) -> QualityModel:
     """Fit on the documents that meet ``training``, a condition on doc_id.
 
-    Trusted positives are at most ``sample`` documents with ``quality`` 1. All
-    training documents serve as unlabelled text, whatever their labels. Without
-    good documents or without any, every text scores one half.
+    Trusted positives are all of them with ``quality`` 1. All training documents
+    serve as unlabelled text, whatever their labels. Without good documents or
+    without any, every text scores one half.
     """
-    good = _matrix(_with_shape(labelled_sample(docs, labels.where("quality = 1"), "quality", training, sample)).toArrow())
-    # Dealt out anew, so that each task trains on a mixture, however the documents are sorted.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shapes = written(_with_shape(docs.where(training)).repartition(tasks), "shapes")
-    sides = [F.struct(F.avg(F.get("shape", F.lit(k))), F.stddev_pop(F.get("shape", F.lit(k)))) for k in range(good.shape[1])]
+    shapes = written(_with_shape(docs.where(training), ["doc_id"]), "shapes")
+    # Copies of a text fall into the same half.
+    good = written(shapes.join(labels.where((F.col("quality") == 1) & training).select("doc_id"), "doc_id")
+                   .select("shape", F.pmod(F.xxhash64("shape"), F.lit(2)).cast("int").alias("half")), "good-shapes")
+    sides = [F.struct(F.avg(F.get("shape", F.lit(k))), F.stddev_pop(F.get("shape", F.lit(k)))) for k in range(len(shape(b"")))]
     spread = shapes.agg(F.array(*sides)).first()[0]
     if spread[0][0] is None:
-        spread = [(0.0, 1.0)] * good.shape[1]
+        spread = [(0.0, 1.0)] * len(sides)
     centre, scale = np.array(spread).T
     start = QualityModel.untrained(centre, scale + 1e-3, 0.5)
-    if not len(good) or shapes.isEmpty():
+    in_half = {r["half"]: r["count"] for r in good.groupBy("half").count().collect()}
+    if not in_half:
         return start
-    seen, unseen = (good[::2], good[1::2]) if len(good) > 1 else (good, good)
-    prior = estimate_prior(shapes, unseen, _train(shapes, seen, start, 0.5))
-    return _train(shapes, good, QualityModel.untrained(centre, scale + 1e-3, prior), prior)
+    dealt = _dealt(shapes, good, sum(in_half.values()))
+    seen, unseen = ([0], good.where("half = 1")) if len(in_half) > 1 else ([0, 1], good)
+    prior = estimate_prior(shapes, unseen, _train(dealt, seen, start, 0.5))
+    return _train(dealt, [0, 1], QualityModel.untrained(centre, scale + 1e-3, prior), prior)
 
 
-def _train(shapes: DataFrame, good: np.ndarray, model: QualityModel, prior: float) -> QualityModel:
-    """Rounds in which each task goes on from the average of all tasks' weights, by their rows."""
+def _dealt(shapes: DataFrame, good: DataFrame, n_good: int) -> DataFrame:
+    """Both kinds dealt out, so that each task trains on a mixture, however the documents are sorted.
+
+    ``half`` is null for unlabelled text.
+    """
+    tasks = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(tasks, -(-TASK_GOOD * tasks // n_good))
+    task = F.pmod(F.monotonically_increasing_id(), F.lit(tasks))
+    shared = (good.select("shape", "half", task.alias("first"))
+              .select("shape", "half", F.explode(F.sequence("first", F.col("first") + F.lit(shares - 1))).alias("task")))
+    return written(shapes.select("shape", F.lit(None).cast("int").alias("half"), task.alias("task")).union(shared)
+                   .repartitionById(tasks, F.pmod("task", F.lit(tasks)).cast("int")).select("shape", "half"), "dealt-shapes")
+
+
+def _train(dealt: DataFrame, halves: list[int], model: QualityModel, prior: float) -> QualityModel:
+    """Rounds in which each task goes on from the average of all tasks' weights, by their rows.
+
+    Good texts are those of the given ``halves``.
+    """
     for _ in range(ROUNDS):
         def run(batches, model=model):
-            unlabelled = np.concatenate([np.zeros((0, good.shape[1])), *map(_matrix, batches)])
-            if len(unlabelled):
+            parts = [(np.zeros((0, len(model.centre))), np.zeros(0))]
+            parts += [(_matrix(b), b.column("half").fill_null(-1).to_numpy(zero_copy_only=False)) for b in batches]
+            rows, half = map(np.concatenate, zip(*parts))
+            good, unlabelled = rows[np.isin(half, halves)], rows[half == -1]
+            if len(good) and len(unlabelled):
                 flat = np.concatenate([w.ravel() for w in model.trained(good, unlabelled, prior).weights])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(len(flat)), pa.int32()), pa.array(flat * len(unlabelled)),
                      pa.array([len(unlabelled)] * len(flat), pa.int64())], ["cell", "value", "n"])
 
-        cells = (shapes.mapInArrow(run, "cell int, value double, n long").groupBy("cell")
+        cells = (dealt.mapInArrow(run, "cell int, value double, n long").groupBy("cell")
                  .agg((F.sum("value") / F.sum("n")).alias("value")).collect())
         flat = np.array([r["value"] for r in sorted(cells)])
         ends = np.cumsum([w.size for w in model.weights])[:-1]
@@ -143,7 +166,7 @@ def _train(shapes: DataFrame, good: np.ndarray, model: QualityModel, prior: floa
     return model
 
 
-def estimate_prior(shapes: DataFrame, good: np.ndarray, model: QualityModel) -> float:
+def estimate_prior(shapes: DataFrame, good: DataFrame | np.ndarray, model: QualityModel) -> float:
     """Share of good texts among the unlabelled ones, kept between 0.02 and 0.98.
 
     ``good`` are examples that ``model`` was not trained on. Above any score,
@@ -155,11 +178,14 @@ def estimate_prior(shapes: DataFrame, good: np.ndarray, model: QualityModel) ->
             counts = _score_counts(model.score(_matrix(batch)))
             yield pa.RecordBatch.from_arrays([pa.array(range(SCORE_STEPS), pa.int32()), pa.array(counts)], ["step", "n"])
 
-    counted = shapes.mapInArrow(run, "step int, n long").groupBy("step").agg(F.sum("n").alias("n")).collect()
-    unlabelled = np.array([r["n"] for r in sorted(counted)])[::-1].cumsum()
-    known = _score_counts(model.score(good))[::-1].cumsum()
-    of_all, of_good = unlabelled / unlabelled[-1], known / max(len(good), 1)
-    chance = (1 + len(good)) ** -0.5 + unlabelled[-1] ** -0.5
+    def counted(rows: DataFrame) -> np.ndarray:
+        steps = rows.select("shape").mapInArrow(run, "step int, n long").groupBy("step").agg(F.sum("n").alias("n"))
+        return np.array([r["n"] for r in sorted(steps.collect())])
+
+    unlabelled = counted(shapes)[::-1].cumsum()
+    known = (_score_counts(model.score(good)) if isinstance(good, np.ndarray) else counted(good))[::-1].cumsum()
+    of_all, of_good = unlabelled / unlabelled[-1], known / max(known[-1], 1)
+    chance = (1 + known[-1]) ** -0.5 + unlabelled[-1] ** -0.5
     best = np.argmin((of_all + chance) / np.maximum(of_good, 1e-9))
     return float(np.clip(of_all[best] / max(of_good[best], 1e-9), 0.02, 0.98))
 
@@ -168,16 +194,16 @@ def _score_counts(scores: np.ndarray) -> np.ndarray:
     return np.bincount((scores * SCORE_STEPS).astype(int).clip(0, SCORE_STEPS - 1), minlength=SCORE_STEPS)
 
 
-def _with_shape(docs: DataFrame) -> DataFrame:
-    """The texts' shapes in one array column."""
+def _with_shape(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The texts' shapes in one array column, after the columns to ``keep``."""
     def prepare():
         return lambda texts: [pa.array([shape(t) for t in texts], pa.list_(pa.float64()))]
 
-    return with_text_results(docs, [T.StructField("shape", T.ArrayType(T.DoubleType()))], prepare, keep=[])
+    return with_text_results(docs, [T.StructField("shape", T.ArrayType(T.DoubleType()))], prepare, keep=keep)
 
 
 def _matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    column = batch.column(0)
+    column = batch.column("shape")
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(shape(b"")))
 

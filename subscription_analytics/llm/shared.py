@@ -99,20 +99,6 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, size: int) -> DataFrame:
-    """Texts and labels of at most ``size`` labelled documents for fitting: ``text, lang, y``.
-
-    ``training`` is a condition on doc_id. Documents are taken in hash order, so
-    the sample is the same on every run and has the classes in their natural shares.
-    """
-    chosen = (labels.where(F.col(label).isNotNull() & training)
-              .select("doc_id", F.col(label).cast("int").alias("y"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "y").limit(size))
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
-    return (docs.select("doc_id", F.col("text").cast("string"), lang.alias("lang"))
-            .join(F.broadcast(chosen), "doc_id").select("text", "lang", "y"))
-
-
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 

@@ -35,12 +35,32 @@ def test_classifiers_take_odd_rows_and_few_labels(spark, docs_of, module, label)
 
 
 def test_toxicity_fit_collects_a_bounded_number_of_words(spark, docs_of, monkeypatch):
-    docs = docs_of([(k, "word " * (40 if k else 3000)) for k in range(200)])
+    docs = docs_of([(k, f"w{k} " + "word " * (40 if k else 300_000)) for k in range(200)])
     labels = spark.createDataFrame([(k, k % 2) for k in range(200)], "doc_id long, toxic int")
-    sizes, fit = [], toxicity.ToxicityModel.fit
-    monkeypatch.setattr(toxicity.ToxicityModel, "fit", lambda texts, toxic: sizes.extend(map(len, texts)) or fit(texts, toxic))
-    toxicity.fit(docs, labels, F.lit(True), words=4000)
-    assert 2000 < sum(sizes) <= 4000 and max(sizes) == 40
+    counts, begin, kept = [], toxicity.ToxicityModel.untrained, []
+    monkeypatch.setattr(toxicity.ToxicityModel, "untrained", lambda *of: counts.append(of) or begin(*of))
+    thresholds = toxicity._thresholds
+    monkeypatch.setattr(toxicity, "_thresholds", lambda rows, model: kept.append(rows.count()) or thresholds(rows, model))
+    toxicity.fit(docs, labels, F.lit(True))
+    buckets, n, hits, share = counts[0]
+    # Every text counts, the long one too, yet the driver gets one row for each bucket, not the words.
+    assert len(buckets) <= 202 and n.max() + kept[0] == 200 and 0 < kept[0] < 80
+
+
+def test_classifiers_learn_from_every_label(spark, docs_of):
+    # Made-up texts. More labels than any former limit; the telling word stands in the last few only.
+    n = 13_000
+    docs = docs_of([(k, "calm words here" if k < n - 60 or k % 2 else "calm grrr here") for k in range(n)])
+    labels = spark.createDataFrame([(k, int(k >= n - 60 and k % 2 == 0)) for k in range(n)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, F.lit(True))
+    assert model.rows(toxicity.hashes([b"grrr"])).all()
+    counted = []
+    good = labels.select("doc_id", F.lit(1).alias("quality"))
+    with pytest.MonkeyPatch.context() as patch:
+        dealt = quality._dealt
+        patch.setattr(quality, "_dealt", lambda *of: counted.append(of[2]) or dealt(*of))
+        quality.fit(docs, good, F.lit(True))
+    assert counted == [n]
 
 
 def test_quality_prior_and_unlabelled_texts(spark, docs_of):
