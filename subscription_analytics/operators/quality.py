@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import utc_date
+from subscription_analytics.functions.pieces import in_pieces
 from subscription_analytics.plans.catalogue import PlanCatalogue
 from subscription_analytics.sources.tables import SCHEMAS
 
@@ -49,7 +50,8 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
     Each column is counted by value on its own, so Parquet reads and Spark
     shuffles one column at a time and common values collapse before the
-    shuffle. Only the count of distinct rows compares whole rows.
+    shuffle. Only the count of distinct rows compares whole rows, in pieces of
+    bounded size.
     """
     def by_value(column: str) -> DataFrame:
         counts = df.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
@@ -57,7 +59,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
                           F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
                           F.count("value").alias("distinct_values"), F.lit(0).alias("distinct_rows"))
 
-    whole = df.distinct().agg(F.lit(None).cast("string").alias("column_name"), *[
+    whole = in_pieces(df, *df.columns).distinct().agg(F.lit(None).cast("string").alias("column_name"), *[
         F.lit(0).alias(c) for c in ("row_count", "nulls", "distinct_values")], F.count("*").alias("distinct_rows"))
     # One row per column and one for the table, whose count goes to all of them.
     distinct_rows = F.sum("distinct_rows").over(Window.partitionBy())

@@ -4,6 +4,9 @@ from datetime import date
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from subscription_analytics.functions import pieces
 from subscription_analytics.operators import audience, content, engagement, quality, revenue, transitions
 from subscription_analytics.plans.catalogue import PlanCatalogue
 from tests import fixtures as fx
@@ -365,6 +368,16 @@ def test_record_rules(spark, catalogue):
         (A, "null_subscription_date", 1, 1), (A, "null_user_id", 1, 0), (A, "unknown_plan", 1, 1)]
 
 
+def test_table_profile_compares_rows_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_ROWS", 100)
+    table = spark.range(4000).select((F.col("id") % 2000).alias("a"), F.lit("x").alias("b")).coalesce(1)
+    profile = quality.profile_table("t", table)
+    assert sorted(tuple(r) for r in profile.collect()) == [("t", "a", 4000, 0, 2000, 2000), ("t", "b", 4000, 0, 1, 2000)]
+    # Forty pieces, and none of them first gathered whole rows of the single split.
+    assert "REPARTITION_BY_NUM" in profile._jdf.queryExecution().toString()
+    assert pieces.in_pieces(table, "a", "b").rdd.getNumPartitions() == 40
+
+
 def test_table_profile(spark):
     assert rows(quality.table_profile({"contents": fx.contents(spark)})) == [
         ("contents", "content_id", 7, 0, 3, 1), ("contents", "content_type", 7, 0, 3, 1),
