@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subscription_analytics.functions.pieces import in_pieces
 from subscription_analytics.operators.calendar import month_index, month_range, month_start, parse_month
 from subscription_analytics.operators.state import KEY, SUBSCRIBER_CURRENT_STATE_SQL, latest_records
 from subscription_analytics.plans.catalogue import PlanCatalogue
@@ -24,7 +25,8 @@ def account_months(subscribers: DataFrame, charges: DataFrame, catalogue: PlanCa
     are no rows.
     """
     first, last = parse_month(first_month), parse_month(last_month)
-    priced = catalogue.with_price(latest_records(subscribers), "subscription_plan", "old_price")
+    known = subscribers.where("platform IS NOT NULL AND user_id IS NOT NULL")
+    priced = catalogue.with_price(latest_records(in_pieces(known, *KEY)), "subscription_plan", "old_price")
     priced = catalogue.with_price(priced, "new_subscription_plan", "new_price")
     begin = F.greatest(month_index(F.col("subscription_date")), F.lit(first))
     end = F.least(F.coalesce(month_index(F.col("last_active_date")) - 1, F.lit(last)), F.lit(last))
@@ -34,7 +36,7 @@ def account_months(subscribers: DataFrame, charges: DataFrame, catalogue: PlanCa
            .select(*KEY, "month", F.when(changed, F.col("new_price")).otherwise(F.col("old_price")).alias("list"),
                    F.lit(0).cast("long").alias("billed")))
     month = month_index(F.col("charge_date"))
-    billed = (charges.where(_complete() & month.between(first, last))
+    billed = (in_pieces(charges.where(_complete() & month.between(first, last)), "charge_id")
               .groupBy("charge_id").agg(F.max(F.struct(*KEY, month.alias("month"), "amount")).alias("c"))
               .select("c.platform", "c.user_id", "c.month", F.lit(0).cast("long").alias("list"), "c.amount"))
     finding = (F.when(F.col("billed") == F.col("list"), "matched").when(F.col("list") == 0, "not_due")

@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from subscription_analytics.functions import pieces
 from subscription_analytics.jobs import merged_company
 from subscription_analytics.operators import billing, customers, titles
 from subscription_analytics.plans.catalogue import PlanCatalogue
@@ -87,6 +88,17 @@ def test_shared_ids_keep_their_note(spark):
     assert "two different people" in profile.schema["shared_ids"].metadata["comment"]
 
 
+def test_billing_sorts_charges_and_records_in_pieces(spark, catalogue, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_ROWS", 10)
+    subscribers = fx.subscribers(spark, [(A, f"U{k}", None, None, "2024-01-05", "Basic", None, None, None) for k in range(50)])
+    charges = spark.createDataFrame([(k, A, f"U{k % 50}", date(2024, 1, 5), 69) for k in range(50)] * 2,
+                                    "charge_id long, platform string, user_id string, charge_date date, amount long")
+    months = billing.account_months(subscribers, charges, catalogue, "2024-01", "2024-01")
+    assert [r["finding"] for r in months.collect()] == ["matched"] * 50
+    plan = months._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
+
+
 def test_billing_findings(spark, catalogue):
     subscribers = fx.subscribers(spark, [
         (A, "U1", None, None, "2024-01-05", "Basic", None, None, None),
