@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from subscription_analytics.functions import pieces
