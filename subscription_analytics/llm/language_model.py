@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ TASK_STEPS = 250
 #: Tokens that a task shuffles at a time.
 _SHUFFLED = 1 << 18
 _HELD = 400_000
+#: Tokens scored at a time, few enough for a processor's cache.
+_SCORED = 1 << 12
 RARE, END = 0, 1
 
 #: What a task finds out about each text; ``words`` and ``times`` are those whose counts are still to be joined.
@@ -57,45 +60,56 @@ class LogBilinear:
     """Class probabilities given the two classes before.
 
     The score of class ``w`` after ``h2, h1`` is ``(C1 q[h1] + C2 q[h2]) . r[w] + b[w]``.
-    ``b`` is the last column of ``r``.
+    ``b`` is the last column of ``r``; ``c`` holds C1 above C2.
     """
 
     def __init__(self, shares: np.ndarray):
         rng = np.random.default_rng(0)
         n = len(shares)
         self.q, self.r = (rng.normal(0, 0.1, (n, DIMENSIONS)).astype(np.float32) for _ in range(2))
-        self.c1, self.c2 = (np.eye(DIMENSIONS, dtype=np.float32) * scale for scale in (1.0, 0.5))
+        self.c = np.concatenate([np.eye(DIMENSIONS, dtype=np.float32) * scale for scale in (1.0, 0.5)])
         self.r = np.column_stack((self.r, np.log(shares).astype(np.float32)))
         self.shares = shares
 
     @property
     def weights(self) -> list[np.ndarray]:
-        return [self.q, self.r, self.c1, self.c2]
+        return [self.q, self.r, self.c]
+
+    def contexts(self, start: int = 0, stop: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """What these classes add to the context as the last class, and as the one before."""
+        return self.q[start:stop] @ self.c[:DIMENSIONS], self.q[start:stop] @ self.c[DIMENSIONS:]
 
     def fit(self, texts: list[np.ndarray], adam: Adam, rng: np.random.Generator, passes: int = 1) -> int:
         """Tell each true next class from ``NOISE`` classes drawn by frequency. Every token is a target once a pass.
 
         ``adam`` updates ``weights``. Returns the number of tokens.
         """
-        padded = np.concatenate([np.concatenate(([END, END], t)) for t in texts])
-        targets = np.concatenate([np.r_[False, False, np.ones(len(t), bool)] for t in texts]).nonzero()[0]
+        padded = np.concatenate([part for t in texts for part in ([END, END], t)]).astype(np.int64)
+        is_target = np.ones(len(padded), bool)
+        starts = np.cumsum([0, *[len(t) + 2 for t in texts[:-1]]])
+        is_target[starts] = is_target[starts + 1] = False
+        targets = is_target.nonzero()[0]
         noise_log, up_to = np.log(NOISE * self.shares).astype(np.float32), np.cumsum(self.shares)
         order = np.concatenate([rng.permutation(targets) for _ in range(passes)])
+        # Each batch overwrites the arrays of the one before.
+        contexts, chances = np.ones((BATCH, DIMENSIONS + 1), np.float32), np.empty((BATCH, NOISE), np.float32)
+        gradients = [np.empty(w.shape, np.float32) for w in self.weights]
         for start in range(0, len(order), BATCH):
             at = order[start:start + BATCH]
-            w, h1, h2 = padded[at], padded[at - 1], padded[at - 2]
+            size, context = np.float32(len(at)), contexts[:len(at)]
+            w, history = padded.take(at), padded.take(np.stack((at - 1, at - 2), 1)).ravel()
             noise = np.minimum(np.searchsorted(up_to, rng.random(NOISE), "right"), len(up_to) - 1)
-            q1, q2, r_true, r_noise = self.q[h1], self.q[h2], self.r[w], self.r[noise]
-            r_true[:, -1] -= noise_log[w]
-            r_noise[:, -1] -= noise_log[noise]
-            context = np.column_stack((q1 @ self.c1 + q2 @ self.c2, np.ones(len(at), np.float32)))
-            true = (_chance(np.einsum("ij,ij->i", context, -r_true)) - 1)[:, None] / np.float32(len(at))
-            false = _chance(context @ -r_noise.T)
-            back = true * r_true[:, :-1] + false @ (r_noise[:, :-1] / np.float32(len(at)))
-            adam.step([_summed(len(self.q), np.concatenate((h1, h2)), np.concatenate((back @ self.c1.T, back @ self.c2.T))),
-                       _summed(len(self.r), np.concatenate((w, noise)),
-                               np.concatenate((true * context, false.T @ (context / np.float32(len(at)))))),
-                       q1.T @ back, q2.T @ back])
+            q, r_true, r_noise = self.q.take(history, 0).reshape(len(at), -1), self.r.take(w, 0), self.r.take(noise, 0)
+            r_true[:, -1] -= noise_log.take(w)
+            r_noise[:, -1] -= noise_log.take(noise)
+            context[:, :-1] = q @ self.c
+            true = (_chance(-np.einsum("ij,ij->i", context, r_true)) - 1)[:, None] / size
+            false = _chance(np.matmul(context, -r_noise.T, out=chances[:len(at)]))
+            back = true * r_true[:, :-1] + false @ (r_noise[:, :-1] / size)
+            _sum_rows(gradients[0], (history, back @ self.c.T))
+            _sum_rows(gradients[1], (w, true * context), (noise, false.T @ (context / size)))
+            np.matmul(q.T, back, out=gradients[2])
+            adam.step(gradients)
         return len(targets)
 
     def normaliser(self, rows: int = 1024) -> np.ndarray:
@@ -103,9 +117,9 @@ class LogBilinear:
         n, r, b = len(self.r), self.r[:, :-1], self.r[:, -1]
         result = np.empty((n, n), np.float32)
         for i in range(0, n, rows):
-            last, top_last = _exponentials(self.q[i:i + rows] @ self.c1 @ r.T + b)
+            last, top_last = _exponentials(self.contexts(i, i + rows)[0] @ r.T + b)
             for j in range(0, n, rows):
-                before, top_before = _exponentials(self.q[j:j + rows] @ self.c2 @ r.T)
+                before, top_before = _exponentials(self.contexts(j, j + rows)[1] @ r.T)
                 result[i:i + rows, j:j + rows] = np.log(last @ before.T) + top_last + top_before.T
         return result
 
@@ -124,14 +138,13 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _summed(n: int, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """An array of ``n`` rows, each the sum of those of ``rows`` whose place in ``at`` it is."""
-    order = np.argsort(at, kind="stable")
-    at = at[order]
-    starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    result = np.zeros((n, rows.shape[1]), np.float32)
-    result[at[starts]] = np.add.reduceat(rows[order], starts, axis=0)
-    return result
+def _sum_rows(result: np.ndarray, *parts: tuple[np.ndarray, np.ndarray]) -> None:
+    """Make each row of ``result`` the sum of the rows given for its place. A part is places and one row for each."""
+    result[:] = 0
+    width = result.shape[1]
+    for at, rows in parts:
+        # Single numbers are added several times faster than rows.
+        np.add.at(result.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel())
 
 
 def class_count(total: int) -> int:
@@ -176,32 +189,48 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
     if total:
         _train(model, written(_class_numbers(train, numbers), "classes"), total)
 
-    table = {word: k for k, (word, _) in enumerate(top)}
-    logs = np.log10([n + 1.0 for _, n in top])
-    last, before, nexts, bias = model.q @ model.c1, model.q @ model.c2, model.r[:, :-1], model.r[:, -1]
+    # Places of the frequent words in the arrays below; then come the end of a text and all other words.
+    table = {word: k for k, (word, _) in enumerate(top)} | {None: len(top)}
+    other_words, texts_at_once = len(top) + 1, 64
+    logs = np.log10([*[n + 1.0 for _, n in top], n_texts + 1, 1])
+    classes_of = np.array([*range(2, len(own) + 2), *[RARE] * (len(top) - len(own)), END, RARE])
+    base_log = np.log10(total + kinds + 1)
+    within = np.where(classes_of == RARE, logs - np.log10(shared_tokens + shared_kinds + 1), 0)
+    (last, before), nexts, bias = model.contexts(), model.r[:, :-1].copy(), model.r[:, -1].copy()
     normaliser = read.sparkSession.sparkContext.broadcast(model.normaliser())
-    end_log, base_log = np.log10(n_texts + 1), np.log10(total + kinds + 1)
-    shared_log = np.log10(shared_tokens + shared_kinds + 1)
+
+    def neural(number: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each class in texts that lie end to end. A text follows ends only."""
+        h1, h2 = np.append(END, number[:-1]), np.append([END, END], number[:-2])[:len(number)]
+        h2[starts] = END
+        result = np.empty(len(number))
+        for at in range(0, len(number), _SCORED):
+            w, a, b = (x[at:at + _SCORED] for x in (number, h1, h2))
+            context = last.take(a, 0)
+            context += before.take(b, 0)
+            result[at:at + _SCORED] = np.einsum("ij,ij->i", context, nexts.take(w, 0)) + bias.take(w) - normaliser.value[a, b]
+        return result
 
     def score(batches: Iterator[pa.RecordBatch]):
-        part, row, normal = TaskContext.get().partitionId() << 33, 0, normaliser.value
-        for batch in slices(batches):
-            results = []
+        row = TaskContext.get().partitionId() << 33
+        for batch in slices(batches, texts_at_once):
+            words, starts = [], []
             for text in utf8(batch, "text"):
-                words = tokens(text)
-                at = np.fromiter((table.get(w, -1) for w in words), np.int64, len(words))
-                found = at[at >= 0]
-                other = Counter(w for w, k in zip(words, at.tolist()) if k < 0)
-                number = np.append(np.where((at >= 0) & (at < len(own)), at + 2, RARE), END)
-                h1, h2 = np.append(END, number[:-1]), np.append([END, END], number[:-2])[:len(number)]
-                scores = np.einsum("ij,ij->i", last[h1] + before[h2], nexts[number]) + bias[number]
-                neural = (scores - normal[h1, h2]).sum(dtype=float) / math.log(10)
-                within = logs[found[found >= len(own)]].sum() - shared_log * (number == RARE).sum()
-                results.append((part + row, len(number), len(found) + (n_texts > 0),
-                                logs[found].sum() + end_log - base_log * len(number), neural + within,
-                                list(other), list(other.values())))
-                row += 1
-            columns = zip(*results) if results else [[]] * len(_RESULTS)
+                starts.append(len(words))
+                words += tokens(text)
+                words.append(None)
+            if not starts:
+                continue
+            at = np.fromiter(map(table.get, words, repeat(other_words)), np.int64, len(words))
+            rare = at == other_words
+            others = [Counter(compress(words[a:b], rare[a:b].tolist())) for a, b in pairwise([*starts, len(words)])]
+            n_tokens = np.diff([*starts, len(words)])
+            columns = (np.arange(row, row + len(starts)), n_tokens,
+                       np.add.reduceat(~rare, starts, dtype=np.int64) - (n_texts == 0),
+                       np.add.reduceat(logs.take(at), starts) - base_log * n_tokens,
+                       np.add.reduceat(neural(classes_of.take(at), np.array(starts)) / math.log(10) + within.take(at), starts),
+                       [list(x) for x in others], [list(x.values()) for x in others])
+            row += len(starts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *[pa.array(x, kind) for x, kind in zip(columns, _RESULTS.values())]],
                 names=["doc_id", *_RESULTS])
@@ -245,7 +274,7 @@ def _class_numbers(texts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]):
         row = 0
         for batch in slices(batches):
-            coded = [np.array([*[numbers.get(w, RARE) for w in tokens(t)], END], kind).tobytes()
+            coded = [np.array([*map(numbers.get, tokens(t), repeat(RARE)), END], kind).tobytes()
                      for t in utf8(batch, "text")]
             turns = np.arange(row, row + len(coded)) % ROUNDS
             row += len(coded)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -108,12 +109,22 @@ class Adam:
 
     def __init__(self, weights: list[np.ndarray], rate: float):
         self.weights, self.rate, self.steps = weights, rate, 0
-        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
+        self.moments = [(np.zeros_like(w), np.zeros_like(w), np.empty_like(w)) for w in weights]
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:
         self.steps += 1
-        rate = self.rate * np.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
-        for w, g, (m, v) in zip(self.weights, gradients, self.moments):
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            w -= rate * m / (np.sqrt(v) + 1e-8)
+        rate = self.rate * math.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
+        for w, g, (m, v, change) in zip(self.weights, gradients, self.moments):
+            # In place and in the weights' own type: most of the time would go into new arrays.
+            np.subtract(g, m, out=change)
+            change *= 0.1
+            m += change
+            np.multiply(g, g, out=change)
+            change -= v
+            change *= 0.001
+            v += change
+            np.sqrt(v, out=change)
+            change += 1e-8
+            np.divide(m, change, out=change)
+            change *= rate
+            w -= change

@@ -3,12 +3,15 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from subscription_analytics.llm import decontamination, language_model, licences, quality, queries, toxicity
+from subscription_analytics.llm.shared import Adam
 
 
 @pytest.mark.parametrize("job, label, folds", [(queries.toxicity_scores, "toxic", (4, 2)),
@@ -125,6 +128,27 @@ def test_language_model_learns_word_order_from_every_document(spark, docs_of):
     assert scores[-1] > scores[-2] + 2
 
 
+def test_scores_do_not_depend_on_the_texts_around(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(language_model, "_SCORED", 7)
+    rng = random.Random(5)
+    texts = [(k, " ".join(rng.choices("a b c d e".split(), k=rng.randint(0, 9)))) for k in range(150)]
+    tried = [(-1, "a b c"), (-2, ""), (-3, "e a"), (-4, "never seen"), (-5, "b")]
+    one, other = ({r["doc_id"]: r["score"] for r in language_model.score_documents(
+        docs_of(texts + order), F.col("doc_id") >= 0, frequent=4, classes=5).where("doc_id < 0").collect()}
+        for order in (tried, tried[::-1]))
+    assert len(one) == 5 and one == pytest.approx(other, rel=1e-5)
+
+
+def test_optimiser_steps_make_no_new_arrays():
+    weights = [np.ones((1000, 64), np.float32)]
+    adam, gradients = Adam(weights, 0.01), [np.full((1000, 64), 0.5, np.float32)]
+    tracemalloc.start()
+    adam.step(gradients)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(weights[0], 0.99) and most < weights[0].nbytes / 4
+
+
 def test_classes_follow_the_size_of_the_corpus():
     sizes = [language_model.class_count(10 ** k) for k in range(4, 11)]
     assert all(1.5 < b / a < 1.7 for a, b in zip(sizes, sizes[1:]))
