@@ -14,4 +14,9 @@ def in_pieces(df: DataFrame, *keys: str) -> DataFrame:
     Grouping by these keys then needs no further shuffle, and no task first
     gathers all groups of a large file split. Meant for keys that few rows share.
     """
-    return df.repartition(max(1, -(-df.count() // PIECE_ROWS)), *keys)
+    return df.repartition(piece_count(df), *keys)
+
+
+def piece_count(df: DataFrame) -> int:
+    """How many pieces of about ``PIECE_ROWS`` rows ``df`` makes."""
+    return max(1, -(-df.count() // PIECE_ROWS))

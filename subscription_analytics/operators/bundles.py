@@ -8,6 +8,11 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subscription_analytics.functions.pieces import piece_count
+
+#: Viewers' frequent pairs lie in so many times the pieces of the viewing rows.
+_PAIR_PIECES = 4
+
 
 def title_bundles(views: DataFrame, contents: DataFrame, min_viewers: int) -> DataFrame:
     """Every pair and triple of a platform's titles that ``min_viewers`` viewers have watched, with its lift over chance.
@@ -23,15 +28,12 @@ def title_bundles(views: DataFrame, contents: DataFrame, min_viewers: int) -> Da
     titles = seen.groupBy("platform", "content_id").agg(F.count("*").alias("watched")).where(F.col("watched") >= min_viewers)
     frequent = seen.join(titles.select("platform", "content_id"), ["platform", "content_id"])
 
-    def also(name: str) -> DataFrame:
-        return frequent.withColumnRenamed("content_id", name)
-
-    viewer = ["platform", "user_id"]
-    watched_two = also("t1").join(also("t2"), viewer).where("t1 < t2")
+    viewer, pieces = ["platform", "user_id"], piece_count(views)
+    watched_two = _pairs(frequent.repartition(pieces, *viewer), viewer, "content_id", "t1", "t2")
     pairs = _counted(watched_two, ["t1", "t2"], min_viewers)
     kept = watched_two.join(pairs.drop("viewers"), ["platform", "t1", "t2"])
     # Two frequent pairs with the same first title; their other titles must be a frequent pair too.
-    watched_three = (kept.join(kept.withColumnRenamed("t2", "t3"), [*viewer, "t1"]).where("t2 < t3")
+    watched_three = (_pairs(kept.repartition(_PAIR_PIECES * pieces, *viewer), [*viewer, "t1"], "t2", "t2", "t3")
                      .join(pairs.select("platform", F.col("t1").alias("t2"), F.col("t2").alias("t3")), ["platform", "t2", "t3"],
                            "left_semi"))
     triples = _counted(watched_three, ["t1", "t2", "t3"], min_viewers)
@@ -50,6 +52,13 @@ def title_bundles(views: DataFrame, contents: DataFrame, min_viewers: int) -> Da
                     (share("viewers") / chance).alias("lift")))
 
 
+def _pairs(seen: DataFrame, keys: list[str], title: str, first: str, second: str) -> DataFrame:
+    """Every two titles with equal ``keys``, in order. Only the list of a key's titles is held, never its pairs."""
+    return (seen.groupBy(*keys).agg(F.sort_array(F.collect_list(title)).alias("titles"))
+            .select(*keys, "titles", F.posexplode("titles").alias("place", first))
+            .select(*keys, first, F.explode(F.slice("titles", F.col("place") + 2, F.size("titles"))).alias(second)))
+
+
 def _counted(sets: DataFrame, titles: list[str], min_viewers: int) -> DataFrame:
     return sets.groupBy("platform", *titles).agg(F.count("*").alias("viewers")).where(F.col("viewers") >= min_viewers)
 

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from subscription_analytics.functions import pieces
 from subscription_analytics.jobs import lifetimes
 from subscription_analytics.operators import accounts, bundles, history, reach
 from subscription_analytics.plans.catalogue import PlanCatalogue
@@ -153,6 +154,17 @@ def test_bundles_equal_brute_force(spark, views):
     assert len(want) > 5 and {r["bundle"]: (r["titles"], r["viewers"], r["lift"]) for r in got} == want
 
 
+def test_bundles_deal_viewers_out_by_the_size_of_the_viewing(spark, views, monkeypatch):
+    rows, table = views
+    contents = spark.createDataFrame([(f"C{k}", A, "Hindi", "Movie") for k in range(6)], CONTENTS_SCHEMA)
+    whole = {tuple(r) for r in bundles.title_bundles(table(rows), contents, 8).collect()}
+    monkeypatch.setattr(pieces, "PIECE_ROWS", 10)
+    dealt = bundles.title_bundles(table(rows), contents, 8)
+    assert {tuple(r) for r in dealt.collect()} == whole
+    plan = dealt._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [platform" in plan and f", {-(-len(rows) // 10)}" in plan
+
+
 def test_silence_alerts_survive_restarts_and_late_rows(spark, views, tmp_path):
     rows, table = views
     rows = sorted(rows, key=lambda r: str(r[3]))
