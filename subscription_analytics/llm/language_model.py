@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress, pairwise, repeat
 
 import numpy as np
@@ -56,6 +56,31 @@ def tokens(text: bytes) -> list[bytes]:
     return text.translate(ASCII_LOWER).split()
 
 
+class InPlaceAdam(Adam):
+    """Adam's update rule without new arrays, which take most of its time where weights are many."""
+
+    def __init__(self, weights: list[np.ndarray], rate: float):
+        super().__init__(weights, rate)
+        self.changes = [np.empty_like(w) for w in weights]
+
+    def step(self, gradients: Sequence[np.ndarray]) -> None:
+        self.steps += 1
+        rate = self.rate * math.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
+        for w, g, (m, v), change in zip(self.weights, gradients, self.moments, self.changes):
+            np.subtract(g, m, out=change)
+            change *= 0.1
+            m += change
+            np.multiply(g, g, out=change)
+            change -= v
+            change *= 0.001
+            v += change
+            np.sqrt(v, out=change)
+            change += 1e-8
+            np.divide(m, change, out=change)
+            change *= rate
+            w -= change
+
+
 class LogBilinear:
     """Class probabilities given the two classes before.
 
@@ -297,7 +322,7 @@ def _train(model: LogBilinear, coded: DataFrame, total: int) -> None:
         rate = 0.01 * 0.3 ** turn
 
         def train(batches: Iterator[pa.RecordBatch], turn: int = turn, rate: float = rate):
-            adam, trained, held, size = Adam(model.weights, rate), 0, [], 0
+            adam, trained, held, size = InPlaceAdam(model.weights, rate), 0, [], 0
             rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
             for batch in slices(batches):
                 for text in batch.column("classes").to_pylist():

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscription_analytics.llm import decontamination, language_model, licences, quality, queries, toxicity
-from subscription_analytics.llm.shared import Adam
 
 
 @pytest.mark.parametrize("job, label, folds", [(queries.toxicity_scores, "toxic", (4, 2)),
@@ -141,7 +140,7 @@ def test_scores_do_not_depend_on_the_texts_around(spark, docs_of, monkeypatch):
 
 def test_optimiser_steps_make_no_new_arrays():
     weights = [np.ones((1000, 64), np.float32)]
-    adam, gradients = Adam(weights, 0.01), [np.full((1000, 64), 0.5, np.float32)]
+    adam, gradients = language_model.InPlaceAdam(weights, 0.01), [np.full((1000, 64), 0.5, np.float32)]
     tracemalloc.start()
     adam.step(gradients)
     most = tracemalloc.get_traced_memory()[1]
