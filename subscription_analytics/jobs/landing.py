@@ -6,6 +6,10 @@ on the same input replaces its earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -70,6 +74,12 @@ REPORT_ANALYSES = (
 )
 
 
+def side_by_side(spark: SparkSession, run: Callable, items: Iterable, jobs: int = 4) -> list:
+    """``run`` for each item, several at a time, so that one job's last tasks leave no executor idle."""
+    with ThreadPoolExecutor(jobs) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(run), items))
+
+
 def merger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the four tables, run the twelve comparisons on all landed rows, write each result.
 
@@ -79,8 +89,9 @@ def merger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per written output table: its name, location and rows.
     """
     root = job_dir(spark, "merger_report", data_dir)
-    subs, views, titles = (loaders.load_all_rows(spark, data_dir, name, f"{root}/landed/{name}")
-                           for name in ("subscribers", "content_consumption", "contents"))
+    subs, views, titles = side_by_side(
+        spark, lambda name: loaders.load_all_rows(spark, data_dir, name, f"{root}/landed/{name}"),
+        ("subscribers", "content_consumption", "contents"))
     catalogue = PlanCatalogue.validated(
         loaders.load_plan_catalogue(spark, data_dir, f"{root}/landed/plan_catalogue"))
     results = {
@@ -97,11 +108,12 @@ def merger_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_revenue": revenue.total_revenue(subs, catalogue),
         "monthly_revenue": revenue.monthly_revenue(subs, catalogue),
     }
-    manifest = []
-    for name in REPORT_ANALYSES:
+
+    def write(name: str) -> tuple[str, str, int]:
         path = f"{root}/{name}"
         results[name].write.mode("overwrite").parquet(path)
-        manifest.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
     schema = T.StructType([T.StructField("analysis", T.StringType()), T.StructField("path", T.StringType()),
                            T.StructField("rows", T.LongType())])
-    return spark.createDataFrame(manifest, schema)
+    return spark.createDataFrame(side_by_side(spark, write, REPORT_ANALYSES), schema)

@@ -4,6 +4,7 @@ import os
 import random
 import shutil
 import tempfile
+import threading
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -210,6 +211,16 @@ def test_daily_view_volume_counts_utc_days(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_jobs_run_side_by_side_and_keep_their_order(spark):
+    both = threading.Barrier(2)
+
+    def rows(k):
+        both.wait(60)
+        return spark.range(k).count()
+
+    assert landing.side_by_side(spark, rows, (3, 1)) == [3, 1]
+
+
 def test_merger_report_equals_the_single_analyses(spark, data_root):
     data_dir = f"{data_root}/odd"
     written = landing.merger_report(spark, data_dir).collect()
