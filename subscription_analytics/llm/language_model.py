@@ -14,19 +14,18 @@ token's log-probability is a short dot product and a lookup.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import compress, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from subscription_analytics.llm.shared import ASCII_LOWER, Adam, slices, utf8, written
+from subscription_analytics.llm.shared import Adam, slices, written
 
 #: The most frequent words, whose counts every task holds. Other words' counts are joined.
 FREQUENT = 60_000
@@ -41,44 +40,74 @@ STEPS = 1500
 TASK_STEPS = 250
 #: Tokens that a task shuffles at a time.
 _SHUFFLED = 1 << 18
+#: Different words whose counts a task holds before it passes them on.
 _HELD = 400_000
-#: Tokens scored at a time, few enough for a processor's cache.
+#: Texts taken at a time, and how many bytes of them when split into words or scored.
+_TEXTS = 2048
+_SPLIT_BYTES = 1 << 23
+_SCORED_BYTES = 1 << 20
+#: Weights updated and tokens scored at a time, few enough for a processor's cache.
+_UPDATED = 1 << 14
 _SCORED = 1 << 12
 RARE, END = 0, 1
 
-#: What a task finds out about each text; ``words`` and ``times`` are those whose counts are still to be joined.
-_RESULTS = {"row": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(),
-            "neural": pa.float64(), "words": pa.list_(pa.string()), "times": pa.list_(pa.int64())}
+#: An encoded text: the places of its tokens among the frequent words, and the other words, whose counts are joined.
+#: ``turn`` is the round that trains on it, -1 if none does.
+_ENCODING = {"row": pa.int64(), "turn": pa.int32(), "places": pa.binary(),
+             "words": pa.list_(pa.string()), "times": pa.list_(pa.int64())}
+_RESULTS = {"row": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "neural": pa.float64()}
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, A-Z lower-cased. Each text has one more token, its end."""
-    return text.translate(ASCII_LOWER).split()
+def pieces(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a column has at most ``size`` bytes, or one row, as arrays made from it are larger."""
+    for batch in batches:
+        at = 0
+        while at < batch.num_rows:
+            rows = _TEXTS
+            while rows > 1 and batch.column(column).slice(at, rows).nbytes > size:
+                rows //= 2
+            yield batch.slice(at, rows)
+            at += rows
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Words between ASCII white space, A-Z lower-cased. Null has none.
+
+    Returns each word's text, its place among the different words, and those.
+    They may hold an empty string, which is no word and stands at no place returned.
+    """
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+    words = parts.flatten().dictionary_encode()
+    text, at = np.repeat(np.arange(len(texts)), parts.value_lengths().to_numpy()), words.indices.to_numpy()
+    # White space at either end of a text leaves an empty string there.
+    is_word = at != words.dictionary.index("").as_py()
+    return text[is_word], at[is_word], words.dictionary
 
 
 class InPlaceAdam(Adam):
-    """Adam's update rule without new arrays, which take most of its time where weights are many."""
+    """Adam's update rule without new arrays, in pieces that fit a cache. Gradients are overwritten.
 
-    def __init__(self, weights: list[np.ndarray], rate: float):
-        super().__init__(weights, rate)
-        self.changes = [np.empty_like(w) for w in weights]
+    The moments are sums: 10 and 1,000 times the usual means.
+    """
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:
         self.steps += 1
-        rate = self.rate * math.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps)
-        for w, g, (m, v), change in zip(self.weights, gradients, self.moments, self.changes):
-            np.subtract(g, m, out=change)
-            change *= 0.1
-            m += change
-            np.multiply(g, g, out=change)
-            change -= v
-            change *= 0.001
-            v += change
-            np.sqrt(v, out=change)
-            change += 1e-8
-            np.divide(m, change, out=change)
-            change *= rate
-            w -= change
+        scale = math.sqrt(0.001)
+        rate = self.rate * math.sqrt(1 - 0.999 ** self.steps) / (1 - 0.9 ** self.steps) * 0.1 / scale
+        for weights, gradient, moments in zip(self.weights, gradients, self.moments):
+            arrays = [x.reshape(-1) for x in (weights, gradient, *moments)]
+            for at in range(0, weights.size, _UPDATED):
+                w, g, m, v = (x[at:at + _UPDATED] for x in arrays)
+                m *= 0.9
+                m += g
+                g *= g
+                v *= 0.999
+                v += g
+                np.sqrt(v, out=g)
+                g += 1e-8 / scale
+                np.divide(m, g, out=g)
+                g *= rate
+                w -= g
 
 
 class LogBilinear:
@@ -109,30 +138,50 @@ class LogBilinear:
 
         ``adam`` updates ``weights``. Returns the number of tokens.
         """
+        n = len(self.shares)
         padded = np.concatenate([part for t in texts for part in ([END, END], t)]).astype(np.int64)
         is_target = np.ones(len(padded), bool)
         starts = np.cumsum([0, *[len(t) + 2 for t in texts[:-1]]])
         is_target[starts] = is_target[starts + 1] = False
         targets = is_target.nonzero()[0]
+        # One number for each target and the two classes before it.
+        trigrams = (padded[targets - 1] * n + padded[targets - 2]) * n + padded[targets]
         noise_log, up_to = np.log(NOISE * self.shares).astype(np.float32), np.cumsum(self.shares)
-        order = np.concatenate([rng.permutation(targets) for _ in range(passes)])
+        order = np.concatenate([rng.permutation(trigrams) for _ in range(passes)])
         # Each batch overwrites the arrays of the one before.
-        contexts, chances = np.ones((BATCH, DIMENSIONS + 1), np.float32), np.empty((BATCH, NOISE), np.float32)
+        contexts, chances = np.ones((BATCH, DIMENSIONS + 1), np.float32), np.empty(BATCH * NOISE, np.float32)
         gradients = [np.empty(w.shape, np.float32) for w in self.weights]
         for start in range(0, len(order), BATCH):
-            at = order[start:start + BATCH]
-            size, context = np.float32(len(at)), contexts[:len(at)]
-            w, history = padded.take(at), padded.take(np.stack((at - 1, at - 2), 1)).ravel()
-            noise = np.minimum(np.searchsorted(up_to, rng.random(NOISE), "right"), len(up_to) - 1)
-            q, r_true, r_noise = self.q.take(history, 0).reshape(len(at), -1), self.r.take(w, 0), self.r.take(noise, 0)
+            batch = order[start:start + BATCH]
+            noise = np.minimum(np.searchsorted(up_to, rng.random(NOISE), "right"), n - 1)
+            # Few words make up most of a text: what comes repeatedly is computed once and weighted.
+            found, times = np.unique(batch, return_counts=True)
+            noise, drawn = np.unique(noise, return_counts=True)
+            before, w = np.divmod(found, n)
+            is_first = np.append(True, before[1:] != before[:-1])
+            first, again, place = is_first.nonzero()[0], (~is_first).nonzero()[0], np.cumsum(is_first) - 1
+            history = np.stack(np.divmod(before[first], n), 1).ravel()
+            times, drawn = (times / len(batch)).astype(np.float32), drawn.astype(np.float32)[:, None]
+            share = np.add.reduceat(times, first)[:, None]
+
+            q, r_true, r_noise = self.q.take(history, 0).reshape(len(first), -1), self.r.take(w, 0), self.r.take(noise, 0)
             r_true[:, -1] -= noise_log.take(w)
             r_noise[:, -1] -= noise_log.take(noise)
-            context[:, :-1] = q @ self.c
-            true = (_chance(-np.einsum("ij,ij->i", context, r_true)) - 1)[:, None] / size
-            false = _chance(np.matmul(context, -r_noise.T, out=chances[:len(at)]))
-            back = true * r_true[:, :-1] + false @ (r_noise[:, :-1] / size)
-            _sum_rows(gradients[0], (history, back @ self.c.T))
-            _sum_rows(gradients[1], (w, true * context), (noise, false.T @ (context / size)))
+            context = contexts[:len(first)]
+            np.matmul(q, self.c, out=context[:, :-1])
+            own = context.take(place, 0)
+            true = ((_chance(-np.einsum("ij,ij->i", own, r_true)) - 1) * times)[:, None]
+            false = _chance(np.matmul(context, -r_noise.T, out=chances[:len(first) * len(noise)].reshape(len(first), -1)))
+            back = false @ (r_noise[:, :-1] * drawn)
+            back *= share
+            r_true *= true
+            back += r_true[first, :-1]
+            _add_rows(back, place[again], r_true[again, :-1])
+            for gradient in gradients[:2]:
+                gradient[:] = 0
+            _add_rows(gradients[0], history, back @ self.c.T)
+            _add_rows(gradients[1], w, true * own)
+            gradients[1][noise] += false.T @ (context * share) * drawn
             np.matmul(q.T, back, out=gradients[2])
             adam.step(gradients)
         return len(targets)
@@ -163,13 +212,11 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _sum_rows(result: np.ndarray, *parts: tuple[np.ndarray, np.ndarray]) -> None:
-    """Make each row of ``result`` the sum of the rows given for its place. A part is places and one row for each."""
-    result[:] = 0
+def _add_rows(result: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``result`` at its place; places may repeat."""
     width = result.shape[1]
-    for at, rows in parts:
-        # Single numbers are added several times faster than rows.
-        np.add.at(result.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    # Single numbers are added several times faster than rows.
+    np.add.at(result.reshape(-1), (at[:, None] * width + np.arange(width)).ravel(), rows.ravel())
 
 
 def class_count(total: int) -> int:
@@ -202,23 +249,21 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
     n_texts = train.count()
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = total + n_texts, kinds + (n_texts > 0)
-    top = [(r["word"].encode(), r["n"]) for r in
-           counts.orderBy(F.desc("n"), "word").limit(frequent).toLocalIterator()]
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    frequent_words, top = top["word"].combine_chunks(), top["n"].to_numpy()
 
     own = top[:(classes or class_count(total)) - 2]
-    shared_tokens = total - n_texts - sum(n for _, n in own)
+    shared_tokens = total - n_texts - int(own.sum())
     shared_kinds = kinds - (n_texts > 0) - len(own)
-    sizes = np.array([shared_tokens, n_texts, *[n for _, n in own]], float) + 1
+    sizes = np.array([shared_tokens, n_texts, *own], float) + 1
     model = LogBilinear(sizes / sizes.sum())
-    numbers = {word: k + 2 for k, (word, _) in enumerate(own)}
+    # The frequent words come first in these arrays, then the end of a text and all other words.
+    classes_of = np.array([*range(2, len(own) + 2), *[RARE] * (len(top) - len(own)), END, RARE])
+    logs = np.log10([*(top + 1.0), n_texts + 1, 1])
+    coded = written(_encoded(read.withColumn("learns", F.coalesce(training, F.lit(False))), frequent_words), "encoded")
     if total:
-        _train(model, written(_class_numbers(train, numbers), "classes"), total)
+        _train(model, coded, classes_of, total)
 
-    # Places of the frequent words in the arrays below; then come the end of a text and all other words.
-    table = {word: k for k, (word, _) in enumerate(top)} | {None: len(top)}
-    other_words, texts_at_once = len(top) + 1, 64
-    logs = np.log10([*[n + 1.0 for _, n in top], n_texts + 1, 1])
-    classes_of = np.array([*range(2, len(own) + 2), *[RARE] * (len(top) - len(own)), END, RARE])
     base_log = np.log10(total + kinds + 1)
     within = np.where(classes_of == RARE, logs - np.log10(shared_tokens + shared_kinds + 1), 0)
     (last, before), nexts, bias = model.contexts(), model.r[:, :-1].copy(), model.r[:, -1].copy()
@@ -228,96 +273,114 @@ def score_documents(docs: DataFrame, training: Column, frequent: int = FREQUENT,
         """Natural log-probability of each class in texts that lie end to end. A text follows ends only."""
         h1, h2 = np.append(END, number[:-1]), np.append([END, END], number[:-2])[:len(number)]
         h2[starts] = END
-        result = np.empty(len(number))
+        result, normal = np.empty(len(number)), normaliser.value.reshape(-1)
         for at in range(0, len(number), _SCORED):
             w, a, b = (x[at:at + _SCORED] for x in (number, h1, h2))
             context = last.take(a, 0)
             context += before.take(b, 0)
-            result[at:at + _SCORED] = np.einsum("ij,ij->i", context, nexts.take(w, 0)) + bias.take(w) - normaliser.value[a, b]
+            scores = np.einsum("ij,ij->i", context, nexts.take(w, 0)) + bias.take(w)
+            result[at:at + _SCORED] = scores - normal.take(a * len(bias) + b)
         return result
 
     def score(batches: Iterator[pa.RecordBatch]):
-        row = TaskContext.get().partitionId() << 33
-        for batch in slices(batches, texts_at_once):
-            words, starts = [], []
-            for text in utf8(batch, "text"):
-                starts.append(len(words))
-                words += tokens(text)
-                words.append(None)
-            if not starts:
-                continue
-            at = np.fromiter(map(table.get, words, repeat(other_words)), np.int64, len(words))
-            rare = at == other_words
-            others = [Counter(compress(words[a:b], rare[a:b].tolist())) for a, b in pairwise([*starts, len(words)])]
-            n_tokens = np.diff([*starts, len(words)])
-            columns = (np.arange(row, row + len(starts)), n_tokens,
-                       np.add.reduceat(~rare, starts, dtype=np.int64) - (n_texts == 0),
+        kind = _number_type(len(logs))
+        for batch in pieces(batches, "places", _SCORED_BYTES):
+            coded = batch.column("places").to_pylist()
+            at = np.frombuffer(b"".join(coded), kind).astype(np.int64)
+            n_tokens = np.array([len(x) // kind.itemsize for x in coded])
+            starts = np.cumsum(n_tokens) - n_tokens
+            columns = (batch.column("row"), n_tokens,
+                       np.add.reduceat(at != len(logs) - 1, starts, dtype=np.int64) - (n_texts == 0),
                        np.add.reduceat(logs.take(at), starts) - base_log * n_tokens,
-                       np.add.reduceat(neural(classes_of.take(at), np.array(starts)) / math.log(10) + within.take(at), starts),
-                       [list(x) for x in others], [list(x.values()) for x in others])
-            row += len(starts)
+                       np.add.reduceat(neural(classes_of.take(at), starts) / math.log(10) + within.take(at), starts))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *[pa.array(x, kind) for x, kind in zip(columns, _RESULTS.values())]],
+                [batch.column("doc_id"), *[pa.array(x, of) for x, of in zip(columns, _RESULTS.values())]],
                 names=["doc_id", *_RESULTS])
 
-    schema = T.StructType([read.schema["doc_id"], *from_arrow_schema(pa.schema(_RESULTS))])
-    scored = written(read.mapInArrow(score, schema), "scored")
-    rare = (scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
+    scored = coded.select("doc_id", "row", "places").mapInArrow(score, _schema(read, _RESULTS))
+    rare = (coded.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
             .select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
             .join(counts, "word")
             .groupBy("row").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log")))
-    return (scored.drop("words", "times").join(rare, "row", "left").na.fill(0, ["known", "log"])
+    return (scored.join(rare, "row", "left").na.fill(0, ["known", "log"])
             .select("doc_id", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.col("log")).alias("base_score"),
                     (F.col("neural") + F.col("log")).alias("score")))
 
 
+def _schema(texts: DataFrame, fields: dict[str, pa.DataType]) -> T.StructType:
+    """``doc_id`` as the texts have it, and these fields."""
+    return T.StructType([texts.schema["doc_id"], *from_arrow_schema(pa.schema(fields))])
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """How often each word stands in the texts: ``word, n``. Tasks add up before the shuffle."""
     def count(batches: Iterator[pa.RecordBatch]):
-        counts: Counter[bytes] = Counter()
-        for batch in slices(batches):
-            for text in utf8(batch, "text"):
-                counts.update(tokens(text))
-                if len(counts) > _HELD:
-                    yield flush(counts)
-        yield flush(counts)
-
-    def flush(counts: Counter[bytes]) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
-                                           names=["word", "n"])
-        counts.clear()
-        return batch
+        held, size = [], 0
+        for batch in pieces(batches, "text", _SPLIT_BYTES):
+            _, at, words = split_words(batch.column("text"))
+            held.append(pa.table({"word": words, "n": np.bincount(at, minlength=len(words))}))
+            size += len(words)
+            if size > 2 * _HELD:
+                held = [added(held)]
+                size = len(held[0])
+                if size > _HELD:
+                    yield from held.pop().to_batches()
+                    size = 0
+        if held:
+            yield from added(held).to_batches()
+
+    def added(counts: list[pa.Table]) -> pa.Table:
+        return (pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+                .select(["word", "n_sum"]).rename_columns(["word", "n"]))
+
+    return (texts.select("text").mapInArrow(count, "word string, n long").where("word != ''")
+            .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def _encoded(texts: DataFrame, frequent: pa.Array) -> DataFrame:
+    """``doc_id`` and the encoding of each text, its end included. Those with ``learns`` take turns in the rounds."""
+    end, other = len(frequent), len(frequent) + 1
+    kind = _number_type(other + 1)
 
-    return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]):
+        row, learnt = TaskContext.get().partitionId() << 33, 0
+        for batch in pieces(batches, "text", _SPLIT_BYTES):
+            n = batch.num_rows
+            text, at, words = split_words(batch.column("text"))
+            places = pc.index_in(words, value_set=frequent).fill_null(other).to_numpy().take(at)
+            stops = np.cumsum(np.bincount(text, minlength=n))
+            coded = np.insert(places, stops, end).astype(kind)
+            offsets = np.append(0, (stops + np.arange(1, n + 1)) * kind.itemsize).astype(np.int32)
 
+            is_other = places == other
+            found, times = np.unique(text[is_other] * len(words) + at[is_other], return_counts=True)
+            of, word = np.divmod(found, len(words))
+            lists = pa.array(np.searchsorted(of, np.arange(n + 1)), pa.int32())
 
-def _class_numbers(texts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """Each text's classes, its end included, as unsigned integers, and the round that trains on it."""
-    kind = _number_type(len(numbers) + 2)
+            learns = batch.column("learns").to_numpy(zero_copy_only=False)
+            turns = np.where(learns, (learnt + np.cumsum(learns) - 1) % ROUNDS, -1)
+            columns = (pa.array(np.arange(row, row + n)), pa.array(turns, pa.int32()),
+                       pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(coded)]),
+                       *(pa.ListArray.from_arrays(lists, x) for x in (words.take(pa.array(word)), pa.array(times))))
+            row, learnt = row + n, learnt + int(learns.sum())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *_ENCODING])
 
-    def run(batches: Iterator[pa.RecordBatch]):
-        row = 0
-        for batch in slices(batches):
-            coded = [np.array([*map(numbers.get, tokens(t), repeat(RARE)), END], kind).tobytes()
-                     for t in utf8(batch, "text")]
-            turns = np.arange(row, row + len(coded)) % ROUNDS
-            row += len(coded)
-            yield pa.RecordBatch.from_arrays([pa.array(turns, pa.int32()), pa.array(coded, pa.binary())],
-                                             names=["turn", "classes"])
+    return texts.mapInArrow(run, _schema(texts, _ENCODING))
 
-    return texts.select("text").mapInArrow(run, "turn int, classes binary")
 
+def _number_type(kinds: int) -> np.dtype:
+    return np.dtype(np.uint16 if kinds <= 1 << 16 else np.uint32)
 
-def _number_type(classes: int) -> np.dtype:
-    return np.dtype(np.uint16 if classes <= 1 << 16 else np.uint32)
 
+def _train(model: LogBilinear, coded: DataFrame, classes_of: np.ndarray, total: int) -> None:
+    """Fit the model to all texts that have a turn.
 
-def _train(model: LogBilinear, coded: DataFrame, total: int) -> None:
-    """Fit the model to all texts: tasks train side by side, and each round starts from the mean of their weights."""
+    Tasks train side by side, and each round starts from the mean of their weights.
+    """
     passes = math.ceil(STEPS * BATCH / total)
     tasks = 1 + total * passes // (ROUNDS * BATCH * TASK_STEPS)
-    kind = _number_type(len(model.r))
+    kind = _number_type(len(classes_of))
     for turn in range(ROUNDS):
         rate = 0.01 * 0.3 ** turn
 
@@ -325,8 +388,8 @@ def _train(model: LogBilinear, coded: DataFrame, total: int) -> None:
             adam, trained, held, size = InPlaceAdam(model.weights, rate), 0, [], 0
             rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
             for batch in slices(batches):
-                for text in batch.column("classes").to_pylist():
-                    held.append(np.frombuffer(text, kind).astype(np.int64))
+                for text in batch.column("places").to_pylist():
+                    held.append(classes_of.take(np.frombuffer(text, kind)))
                     size += len(held[-1])
                     if size >= _SHUFFLED:
                         trained += model.fit(held, adam, rng, passes)
@@ -338,7 +401,7 @@ def _train(model: LogBilinear, coded: DataFrame, total: int) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array([trained], pa.int64()), pa.array([weights], pa.binary())],
                                                  names=["trained", "weights"])
 
-        results = written(coded.where(F.col("turn") == turn).select("classes").coalesce(tasks)
+        results = written(coded.where(F.col("turn") == turn).select("places").coalesce(tasks)
                           .mapInArrow(train, "trained long, weights binary"), "weights")
         mean, seen = 0.0, 0
         for trained, weights in results.toLocalIterator():

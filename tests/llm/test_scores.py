@@ -5,8 +5,10 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +150,68 @@ def test_optimiser_steps_make_no_new_arrays():
     assert np.allclose(weights[0], 0.99) and most < weights[0].nbytes / 4
 
 
+def test_training_computes_repeated_words_once(monkeypatch):
+    sizes, chance = [], language_model._chance
+    monkeypatch.setattr(language_model, "_chance", lambda x: sizes.append(x.size) or chance(x))
+    model = language_model.LogBilinear(np.full(4, 0.25))
+    text = np.array([2, 3] * 2000)
+    assert model.fit([text], language_model.InPlaceAdam(model.weights, 0.01), np.random.default_rng(0)) == len(text)
+    # Four classes make 16 pairs before a word, each told from 4 noise classes.
+    assert max(sizes) <= 64
+
+
+def test_training_gradients_match_those_summed_token_by_token():
+    n, text = 6, np.array([2, 3, 2, 2, 5, 0, 0, 0, 4, 2, 3, 2, 0, 0, 1])
+    model = language_model.LogBilinear(np.array([0.4, 0.05, 0.25, 0.1, 0.1, 0.1]))
+    got = []
+    model.fit([text], SimpleNamespace(step=lambda gradients: got.extend(g.copy() for g in gradients)), np.random.default_rng(4))
+
+    rng = np.random.default_rng(4)
+    rng.permutation(len(text))
+    noise = np.searchsorted(np.cumsum(model.shares), rng.random(language_model.NOISE), "right")
+    q, r, c = (w.astype(float) for w in model.weights)
+    expected = [np.zeros_like(w) for w in (q, r, c)]
+    for k, word in enumerate(text):
+        h1, h2 = [1, 1, *text][k + 1], [1, 1, *text][k]
+        both = np.concatenate((q[h1], q[h2]))
+        context = np.append(both @ c, 1)
+        back = np.zeros(len(context))
+        for w, label in [(word, 1), *((w, 0) for w in noise)]:
+            score = context @ r[w] - np.log(language_model.NOISE * model.shares[w])
+            error = (1 / (1 + np.exp(-score)) - label) / len(text)
+            expected[1][w] += error * context
+            back += error * r[w]
+        expected[0][h1] += c[:len(q[0])] @ back[:-1]
+        expected[0][h2] += c[len(q[0]):] @ back[:-1]
+        expected[2] += np.outer(both, back[:-1])
+    assert len(got) == 3 and n == len(q)
+    assert all(np.allclose(a, b, rtol=1e-3, atol=1e-6) for a, b in zip(got, expected))
+
+
+def test_words_stand_between_ascii_white_space_only():
+    texts = ["", None, " \t", "  A b\x0bA\x0cC\r\n", "\u00c4B\u00a0c\x1cD \u2003e", "a"]
+    text, at, words = language_model.split_words(pa.array(["left out", *texts]).slice(1))
+    found = [[w for t, w in zip(text, words.take(pa.array(at)).to_pylist()) if t == k] for k in range(len(texts))]
+    lower = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in texts]
+    assert found == [re.findall(r"[^\x20\x09-\x0D]+", t) for t in lower]
+
+
+def test_long_texts_are_taken_in_smaller_pieces():
+    batch = pa.record_batch({"text": ["a" * 10] * 40 + ["b" * 5000, None, "c"]})
+    cut = list(language_model.pieces(iter([batch]), "text", 500))
+    assert pa.Table.from_batches(cut).equals(pa.Table.from_batches([batch]))
+    assert len(cut) < 15 and all(x.num_rows == 1 or x.nbytes <= 500 for x in cut)
+
+
+def test_word_counts_passed_on_in_parts_add_up(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(language_model, "_HELD", 5)
+    monkeypatch.setattr(language_model, "_TEXTS", 3)
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("a b c d e f g h i j".split(), k=rng.randint(0, 6))) for _ in range(60)]
+    counts = {r["word"]: r["n"] for r in language_model._word_counts(docs_of(enumerate(texts))).collect()}
+    assert counts == Counter(" ".join(texts).split())
+
+
 def test_classes_follow_the_size_of_the_corpus():
     sizes = [language_model.class_count(10 ** k) for k in range(4, 11)]
     assert all(1.5 < b / a < 1.7 for a, b in zip(sizes, sizes[1:]))
