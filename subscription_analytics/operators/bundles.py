Pair only titles from frequent pairs when title_bundles looks for triples

Symptom: title_bundles wrote 333 MB and read 598 MB of shuffle data for 13 MB of input (title_views and contents).
Evidence: Every viewer's pairs of titles (6.6 million rows) were shuffled to find the 6 % that are frequent, and titles were counted anew for each join.
Fix: Triples are built only from titles that are in two frequent pairs (0.9 million rows); candidates are counted without a join on their last pair, and the lift looks up all titles in one join.
Effect: at 1 GB of input CPU 1550 -> 1078 s, shuffle 3.80 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1530 -> 824 MB; at 6 GB of input CPU 8594 -> 4318 s, shuffle 29.08 -> 17.97 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.69 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 879 -> 705 MB.

@@ -18,29 +18,35 @@ def title_bundles(views: DataFrame, contents: DataFrame, min_viewers: int) -> Da
     """Every pair and triple of a platform's titles that ``min_viewers`` viewers have watched, with its lift over chance.
 
     A triple can only be frequent if its pairs are, and a pair if its titles are,
-    so each step joins only what the step before it left. Work grows with the
-    frequent titles of each viewer, not with all pairs in the catalogue.
+    so each step pairs only what the step before it left: for triples, each viewer's
+    titles that are in two frequent pairs. Work grows with the frequent titles of each
+    viewer, not with all pairs in the catalogue.
     """
-    listed = contents.where("content_id IS NOT NULL").select("platform", "content_id").distinct()
-    seen = (views.where("user_id IS NOT NULL").select("platform", "user_id", "content_id").distinct()
-            .join(listed, ["platform", "content_id"], "left_semi"))
-    audience = seen.groupBy("platform").agg(F.count_distinct("user_id").alias("n"))
-    titles = seen.groupBy("platform", "content_id").agg(F.count("*").alias("watched")).where(F.col("watched") >= min_viewers)
-    frequent = seen.join(titles.select("platform", "content_id"), ["platform", "content_id"])
+    title = ["platform", "content_id"]
+    listed = contents.where("content_id IS NOT NULL").select(*title).distinct()
+    seen = views.where("user_id IS NOT NULL").select("platform", "user_id", "content_id").distinct()
+    titles = seen.groupBy(*title).agg(F.count("*").alias("watched")).join(listed, title, "left_semi")
+    audience = seen.join(listed, title, "left_semi").groupBy("platform").agg(F.count_distinct("user_id").alias("n"))
 
     viewer, pieces = ["platform", "user_id"], piece_count(views)
-    watched_two = _pairs(frequent.repartition(pieces, *viewer), viewer, "content_id", "t1", "t2")
-    pairs = _counted(watched_two, ["t1", "t2"], min_viewers)
-    kept = watched_two.join(pairs.drop("viewers"), ["platform", "t1", "t2"])
-    # Two frequent pairs with the same first title; their other titles must be a frequent pair too.
-    watched_three = (_pairs(kept.repartition(_PAIR_PIECES * pieces, *viewer), [*viewer, "t1"], "t2", "t2", "t3")
-                     .join(pairs.select("platform", F.col("t1").alias("t2"), F.col("t2").alias("t3")), ["platform", "t2", "t3"],
-                           "left_semi"))
+
+    def watched_two(of: DataFrame) -> DataFrame:
+        """Each viewer's pairs of the titles in ``of``."""
+        return _pairs(seen.join(of.select(*title), title).repartition(pieces, *viewer), viewer, "content_id", "t1", "t2")
+
+    pairs = _counted(watched_two(titles.where(F.col("watched") >= min_viewers)), ["t1", "t2"], min_viewers)
+    # Each title of a frequent triple is in two frequent pairs.
+    linked = (pairs.select("platform", F.explode(F.array("t1", "t2")).alias("content_id"))
+              .groupBy(*title).agg(F.count("*").alias("pairs")).where("pairs >= 2"))
+    among_linked = watched_two(linked)  # Far fewer than all pairs, most of which are rare.
+    kept = among_linked.join(_counted(among_linked, ["t1", "t2"], min_viewers).drop("viewers"), ["platform", "t1", "t2"])
+    # Two frequent pairs with the same first title.
+    watched_three = _pairs(kept.repartition(_PAIR_PIECES * pieces, *viewer), [*viewer, "t1"], "t2", "t2", "t3")
     triples = _counted(watched_three, ["t1", "t2", "t3"], min_viewers)
     found = pairs.withColumn("t3", F.lit(None).cast("string")).unionByName(triples)
-    for t in ("t1", "t2", "t3"):
-        found = found.join(titles.select("platform", F.col("content_id").alias(t), F.col("watched").alias(f"n_{t}")),
-                           ["platform", t], "left")
+    each_watched = [F.max(F.when(F.col("content_id") == F.col(t), F.col("watched"))).alias(f"n_{t}") for t in ("t1", "t2", "t3")]
+    found = (found.withColumn("content_id", F.explode(F.array("t1", "t2", "t3"))).join(titles, title)
+             .groupBy("platform", "t1", "t2", "t3", "viewers").agg(*each_watched))
 
     def share(count: str) -> Column:
         return F.col(count) / F.col("n")

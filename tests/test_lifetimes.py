@@ -1,6 +1,7 @@
 """Hand-worked cases and laws of the account, reach, history, bundle and silence analyses. All rows are made up."""
 
 import random
+import re
 import shutil
 from datetime import date, datetime, timedelta
 
@@ -165,6 +166,44 @@ def test_bundles_deal_viewers_out_by_the_size_of_the_viewing(spark, views, monke
     assert "RepartitionByExpression [platform" in plan and f", {-(-len(rows) // 10)}" in plan
 
 
+def _shuffled(df):
+    """Run ``df`` and return the columns and the rows of each of its shuffles."""
+    df.collect()
+    found, nodes = {}, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            columns = tuple(re.sub(r"#.*", "", c) for c in node.output().mkString("|").split("|"))
+            found[node.id()] = columns, node.metrics().apply("shuffleRecordsWritten").value()
+        inner = "executedPlan" if node.nodeName() == "AdaptiveSparkPlan" else "plan" if "QueryStage" in node.nodeName() else None
+        children = node.children()
+        nodes += [getattr(node, inner)()] if inner else [children.apply(k) for k in range(children.size())]
+    return list(found.values())
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_bundles_move_viewers_pairs_only_of_titles_in_two_frequent_pairs(spark, no_broadcast):
+    # Ten viewers share C0 to C2. Of ten others, each has C3 and C4, and one of C5 to C9 that two viewers watch.
+    rows = [(f"U{k}", A, f"C{t}", DAY, 1) for k in range(10) for t in (0, 1, 2)]
+    rows += [(f"V{k}", A, f"C{t}", DAY, 1) for k in range(10) for t in (3, 4, 5 + k // 2)]
+    rows += [("U1", A, "C1", _days(1), 1), (None, A, "C1", DAY, 1), ("U1", A, None, DAY, 1), ("U1", None, "C1", DAY, 1)]
+    contents = spark.createDataFrame([(f"C{t}", A, "Hindi", "Movie") for t in range(10)] + [(None, A, None, None)], CONTENTS_SCHEMA)
+    got = bundles.title_bundles(spark.createDataFrame(rows, TITLE_VIEWS_SCHEMA), contents, 2)
+    want = {f"C{a} + C{b}": 10 for a, b in ((0, 1), (0, 2), (1, 2), (3, 4))} | {"C0 + C1 + C2": 10}
+    want |= {f"C{a} + C{t}": 2 for a in (3, 4) for t in range(5, 10)} | {f"C3 + C4 + C{t}": 2 for t in range(5, 10)}
+    assert {r["bundle"]: r["viewers"] for r in got.collect()} == want
+    got = bundles.title_bundles(spark.createDataFrame(rows, TITLE_VIEWS_SCHEMA), contents, 10)
+    assert {r["bundle"]: (r["viewers"], r["lift"]) for r in got.collect()} == {
+        b: (10, pytest.approx(4.0 if b.count("C") == 3 else 2.0)) for b in ("C0 + C1", "C0 + C2", "C1 + C2", "C0 + C1 + C2", "C3 + C4")}
+    assert {n for columns, n in _shuffled(got) if {"user_id", "t1", "t2"} <= {*columns}} == {30}
+
+
 def test_silence_alerts_survive_restarts_and_late_rows(spark, views, tmp_path):
     rows, table = views
     rows = sorted(rows, key=lambda r: str(r[3]))
