Drop copies of charges after dealing them out in subscriber_value

Symptom: subscriber_value spilled 385 MB over 500 MB of charges and subscribers, read in splits of 128 MB with 3 GB of memory for six tasks.
Evidence: All spill came from the stage that reads charges: each task sorted its whole file split by charge_id to drop copies, though few lie in the same split.
Fix: Charges outside the observed months are left out first, and the rest are dealt out by charge_id before copies are dropped, so a task sorts only its own share.
Effect: at 1 GB of input CPU 644 -> 649 s, shuffle 2.12 -> 2.01 GB, spill 0.12 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 906 -> 772 MB; at 6 GB of input CPU 2821 -> 2596 s, shuffle 13.06 -> 12.42 GB, spill 1.25 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 940 -> 805 MB; with hot keys, at 1 GB of input CPU 607 -> 619 s, shuffle 1.98 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 772 -> 638 MB.

@@ -125,10 +125,13 @@ def subscriber_value(accounts: DataFrame, charges: DataFrame, first_month: date,
     observed = (cohort.groupBy("platform", "subscription_plan", "signup").agg(F.count("*").alias("n"))
                 .select("platform", "subscription_plan", "n", F.lit(0).cast("long").alias("amount"),
                         F.explode(F.sequence(F.lit(0), last - F.col("signup"))).alias("months_since")))
-    billed = (charges.where("user_id IS NOT NULL AND charge_date IS NOT NULL AND amount IS NOT NULL")
-              .dropDuplicates(["charge_id"])
-              .groupBy("platform", "user_id", month_number(F.col("charge_date")).alias("month")).agg(F.sum("amount").alias("amount"))
-              .join(cohort, ["platform", "user_id"]).where((F.col("month") >= F.col("signup")) & (F.col("month") <= last))
+    month = month_number(F.col("charge_date"))
+    charged = charges.where(F.expr("user_id IS NOT NULL AND amount IS NOT NULL")
+                            & month.between(first_month.year * 12 + first_month.month, last))
+    # Dealt out by charge first: to drop copies within a file split, a task would have to sort all of it.
+    billed = (charged.repartition("charge_id").dropDuplicates(["charge_id"])
+              .groupBy("platform", "user_id", month.alias("month")).agg(F.sum("amount").alias("amount"))
+              .join(cohort, ["platform", "user_id"]).where(F.col("month") >= F.col("signup"))
               .select("platform", "subscription_plan", F.lit(0).cast("long").alias("n"), "amount",
                       (F.col("month") - F.col("signup")).alias("months_since")))
     months = (observed.unionByName(billed).groupBy("platform", "subscription_plan", "months_since")

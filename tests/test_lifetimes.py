@@ -86,6 +86,17 @@ def test_value_counts_observed_months_only(spark, subscribers):
     assert [tuple(r)[2:] for r in got.orderBy("months_since").collect()] == [(0, 3, 120, 40.0, 40.0), (1, 2, 40, 20.0, 60.0)]
 
 
+def test_value_drops_copies_of_charges_only_once_they_are_dealt_out(spark, subscribers):
+    clean = accounts.clean_subscribers(subscribers([_record("U1"), _record(None), _record("U2", plan=None)]))
+    charges = [(1, A, "U1", DAY, 100), (2, A, "U1", DAY, None), (3, A, "U1", None, 9), (4, None, "U1", DAY, 9), (5, A, "U2", DAY, 3),
+               (6, A, "U1", date(2023, 12, 31), 9), (7, A, "U1", date(2024, 3, 1), 9)] * 2
+    got = accounts.subscriber_value(clean, spark.createDataFrame(charges, CHARGES_SCHEMA), DAY, date(2024, 2, 1))
+    assert {tuple(r)[1:5] for r in got.collect()} == {("Basic", 0, 1, 100), ("Basic", 1, 1, 0), (None, 0, 1, 3), (None, 1, 1, 0)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    dealt_by_charge = re.search(r"Exchange hashpartitioning\(charge_id.*\n(.*)", plan)
+    assert "Aggregate" not in dealt_by_charge[1] and "Sort" not in dealt_by_charge[1]
+
+
 def test_history_is_the_same_for_batches_in_any_order(subscribers, tmp_path):
     rows = [_record("U1", 1), _record("U1", 5), _record("U1", 3, plan="Free"), _record("U1", 3, plan="Basic", age=None),
             _record("U1", 9, left=_days(8)), _record("U2", 2), _record("U2", 2), _record(None, 2), _record("U1", 11, left=_days(8))]
