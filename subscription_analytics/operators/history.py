Read account versions once in charges_as_known

Symptom: charges_as_known wrote 257 MB and read 339 MB of shuffle data for 36 MB of charges and subscribers.
Evidence: Subscriber records were shuffled by account and load and again by account, and the versions were built twice: for the record known on the day of a charge and for the one in force now.
Fix: Records are dealt out by account once, and each version also carries the account's newest record, so one join gives both amounts. subscriber_history uses the same versions and saves a shuffle too.
Effect: at 1 GB of input CPU 705 -> 546 s, shuffle 2.74 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2928 -> 2362 s, shuffle 16.88 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.18 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 690 -> 585 s, shuffle 2.72 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 776 -> 673 MB.

@@ -28,7 +28,8 @@ def account_versions(records: DataFrame) -> DataFrame:
     account = Window.partitionBy(*KEY).orderBy("loaded_at")
     values = F.struct(*VALUES)
     before = F.lag(values).over(account)
-    versions = (one_per_load(records).withColumn("new", before.isNull() | ~before.eqNullSafe(values)).where("new")
+    # Records are dealt out by account once, for the choice of one per load and for both windows.
+    versions = (one_per_load(records.repartition(*KEY)).withColumn("new", before.isNull() | ~before.eqNullSafe(values)).where("new")
                 .withColumnRenamed("loaded_at", "valid_from"))
     following = F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("valid_from"))
     return versions.select(*KEY, *VALUES, "valid_from", following.alias("valid_to"))
@@ -37,15 +38,18 @@ def account_versions(records: DataFrame) -> DataFrame:
 def charges_as_known(charges: DataFrame, versions: DataFrame, catalogue: PlanCatalogue) -> DataFrame:
     """Each charge with the amount due by the record known at the end of its day and by the one in force now.
 
-    An as-of join: the versions of an account follow each other without gaps, so a
-    charge meets one at most. A charge without a record has null amounts.
+    An as-of join: the versions of an account follow each other without gaps, and its
+    first one also takes the charges before it, so a charge meets one at most. That row
+    has the record now in force too. A charge without a record has null amounts.
     """
     priced = catalogue.with_price(catalogue.with_price(versions, "subscription_plan", "old_price"),
                                   "new_subscription_plan", "new_price")
     record = F.struct("subscription_date", "last_active_date", "plan_change_date",
                       F.when(F.col("new_subscription_plan").isNotNull(), F.col("new_price")).alias("new_price"), "old_price")
-    known = priced.select(*KEY, utc_date("valid_from").alias("from_day"), utc_date("valid_to").alias("to_day"), record.alias("record"))
-    now = known.where("to_day IS NULL").select(*KEY, F.col("record").alias("now"))
+    account = Window.partitionBy(*KEY).orderBy("valid_from")
+    newest = F.last(record).over(account.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    known = priced.select(*KEY, utc_date("valid_from").alias("from_day"), utc_date("valid_to").alias("to_day"), record.alias("record"),
+                          (F.row_number().over(account) == 1).alias("is_first"), newest.alias("now"))
     day = F.col("charge_date")
 
     def due(name: str) -> Column:
@@ -57,10 +61,10 @@ def charges_as_known(charges: DataFrame, versions: DataFrame, catalogue: PlanCat
             running, F.when(changed, field["new_price"]).otherwise(field["old_price"])).otherwise(0)).cast("long")
 
     once = charges.dropDuplicates(["charge_id"]).alias("c")
-    then = known.alias("k")
+    begun = F.col("k.from_day") <= day
     in_force = ((F.col("c.platform") == F.col("k.platform")) & (F.col("c.user_id") == F.col("k.user_id"))
-                & (F.col("k.from_day") <= day) & (F.col("k.to_day").isNull() | (F.col("k.to_day") > day)))
-    return (once.join(then, in_force, "left").select("c.*", F.col("k.record").alias("then")).join(now, list(KEY), "left")
+                & (F.col("k.is_first") | begun) & (F.col("k.to_day").isNull() | (F.col("k.to_day") > day)))
+    return (once.join(known.alias("k"), in_force, "left").select("c.*", F.when(begun, F.col("k.record")).alias("then"), "k.now")
             .select("charge_id", "platform", "user_id", "charge_date", "amount", due("then").alias("due_then"),
                     due("now").alias("due_now")))
 

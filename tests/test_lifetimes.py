@@ -43,6 +43,28 @@ def _days(n):
     return DAY + timedelta(days=n)
 
 
+def _shuffled(df):
+    """Run ``df`` and return the columns and the rows of each of its shuffles."""
+    df.collect()
+    found, nodes = {}, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            columns = tuple(re.sub(r"#.*", "", c) for c in node.output().mkString("|").split("|"))
+            found[node.id()] = columns, node.metrics().apply("shuffleRecordsWritten").value()
+        inner = "executedPlan" if node.nodeName() == "AdaptiveSparkPlan" else "plan" if "QueryStage" in node.nodeName() else None
+        children = node.children()
+        nodes += [getattr(node, inner)()] if inner else [children.apply(k) for k in range(children.size())]
+    return list(found.values())
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_clean_records(subscribers):
     rows = [_record("U1", plan=" pre\tMIUM", age="45 +", tier="tier1"), _record("U1", plan=" pre\tMIUM", age="45 +", tier="tier1"),
             _record("U2", signup=date(1970, 1, 1), changed=_days(3), left=date(1970, 1, 1), plan="Prémium"),
@@ -125,6 +147,21 @@ def test_charges_meet_the_record_of_their_day(spark, subscribers, catalogue):
         (1, None, 69), (2, 0, 69), (3, 129, 129), (4, 0, 129), (5, 0, 0), (6, None, None), (7, None, None), (8, None, None)]
 
 
+def test_charges_read_the_records_once(spark, subscribers, catalogue, no_broadcast):
+    # U1 has two versions that begin on one day; one record was loaded at no known time, and one belongs to nobody.
+    later = (*_record("U1", 6, plan="Premium")[:-1], datetime(2024, 1, 6, 9))
+    records = [_record("U1", 6, plan="Free"), later, (*_record("U2")[:-1], None), _record("U3", 3), (*_record("U3", plan="Premium")[:-1], None),
+               _record(None, 1)]
+    charges = [(1, A, "U1", _days(4), 1), (2, A, "U1", _days(5), 1), (3, A, "U2", _days(5), 1), (4, A, "U3", _days(1), 1),
+               (5, A, "U3", _days(2), 1), (6, A, "U3", None, 1), (7, A, None, DAY, 1), (8, None, "U1", DAY, 1), (9, A, "U2", None, 1)]
+    got = history.charges_as_known(spark.createDataFrame(charges * 2, CHARGES_SCHEMA), history.account_versions(subscribers(records * 2)),
+                                   catalogue)
+    moved = [columns for columns, _ in _shuffled(got) if "loaded_at" in columns]
+    assert {r["charge_id"]: (r["due_then"], r["due_now"]) for r in got.collect()} == {
+        1: (None, 129), 2: (129, 129), 3: (None, 69), 4: (None, 69), 5: (69, 69), **dict.fromkeys((6, 7, 8, 9), (None, None))}
+    assert got.count() == 9 and len(moved) == 1
+
+
 @pytest.fixture(scope="module")
 def views(spark):
     rng = random.Random(1)
@@ -177,28 +214,6 @@ def test_bundles_deal_viewers_out_by_the_size_of_the_viewing(spark, views, monke
     assert "RepartitionByExpression [platform" in plan and f", {-(-len(rows) // 10)}" in plan
 
 
-def _shuffled(df):
-    """Run ``df`` and return the columns and the rows of each of its shuffles."""
-    df.collect()
-    found, nodes = {}, [df._jdf.queryExecution().executedPlan()]
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            columns = tuple(re.sub(r"#.*", "", c) for c in node.output().mkString("|").split("|"))
-            found[node.id()] = columns, node.metrics().apply("shuffleRecordsWritten").value()
-        inner = "executedPlan" if node.nodeName() == "AdaptiveSparkPlan" else "plan" if "QueryStage" in node.nodeName() else None
-        children = node.children()
-        nodes += [getattr(node, inner)()] if inner else [children.apply(k) for k in range(children.size())]
-    return list(found.values())
-
-
-@pytest.fixture
-def no_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_bundles_move_viewers_pairs_only_of_titles_in_two_frequent_pairs(spark, no_broadcast):
     # Ten viewers share C0 to C2. Of ten others, each has C3 and C4, and one of C5 to C9 that two viewers watch.
     rows = [(f"U{k}", A, f"C{t}", DAY, 1) for k in range(10) for t in (0, 1, 2)]
